@@ -49,7 +49,7 @@ def pick_timestamp(v: Column, paths=settings.TIME_PATHS) -> Column:
 
 def is_json_object(body: Column) -> Column:
     """Whether the text is one complete JSON object."""
-    t = F.trim(body, " \t\n\r")
+    t = F.trim(body, F.lit(" \t\n\r"))
     return (
         F.try_parse_json(body).isNotNull()
         & F.startswith(t, F.lit("{"))

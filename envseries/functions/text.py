@@ -19,7 +19,7 @@ def title_case(c: ColumnOrName) -> Column:
 
 def region_code(c: ColumnOrName) -> Column:
     """Flu region as compared everywhere: surrounding white space removed, lower-cased."""
-    return F.lower(F.trim(_col(c), " \t\n\r"))
+    return F.lower(F.trim(_col(c), F.lit(" \t\n\r")))
 
 
 def label_code(c: ColumnOrName) -> Column:

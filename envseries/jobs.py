@@ -9,8 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import datetime as _dt
+
 from envseries import settings
+from envseries.plans import coverage as cov
+from envseries.plans import flu
 from envseries.plans import models as m
+from envseries.sources import replies as rp
+from envseries.sources.schemas import LANDED_SCHEMAS
 from envseries.session import read_table, use_utc
 
 
@@ -70,3 +76,166 @@ def flu_with_weather(spark: SparkSession, base: str) -> DataFrame:
 def dim_epiweeks(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     return m.dim_epiweeks(spark)
+
+
+# Coverage of the daily weather series.
+
+def _points(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "weather_points").select("point_id")
+
+
+def missing_days(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    lo, hi = settings.DAY_RANGE
+    return cov.missing_days(_points(spark, base), read_table(spark, base, "weather_stored"), lo, hi)
+
+
+def weather_gap_ranges(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    lo, hi = settings.DAY_RANGE
+    return cov.gap_windows(_points(spark, base), read_table(spark, base, "weather_stored"), lo, hi)
+
+
+def day_ranges(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return cov.day_ranges(read_table(spark, base, "weather_stored"))
+
+
+def month_windows(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return cov.month_windows(_points(spark, base), _dt.date(2020, 12, 3), _dt.date(2024, 12, 30))
+
+
+def scan_key_range(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return cov.scan_key_range(read_table(spark, base, "weather_stored"), _dt.date(2024, 1, 1), _dt.date(2024, 3, 31))
+
+
+def day_spine(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return cov.day_spine(read_table(spark, base, "weather_stored"))
+
+
+def iso_epiweek(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return cov.iso_epiweek_of_dates(read_table(spark, base, "weather_stored"))
+
+
+def align_monday(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return cov.align_monday_of_dates(read_table(spark, base, "weather_stored"))
+
+
+# Coverage of the weekly flu series.
+
+def _flu_regions(spark: SparkSession, base: str) -> DataFrame:
+    return cov.flu_regions(read_table(spark, base, "flu_stored"), read_table(spark, base, "flu_landed"))
+
+
+def missing_weeks(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    lo, hi = settings.WEEK_RANGE
+    return cov.missing_weeks(_flu_regions(spark, base), read_table(spark, base, "flu_stored"), lo, hi)
+
+
+def flu_gap_chunks(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    lo, hi = settings.WEEK_RANGE
+    return cov.flu_gap_chunks(_flu_regions(spark, base), read_table(spark, base, "flu_stored"), lo, hi)
+
+
+def week_ranges(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return cov.week_ranges(read_table(spark, base, "flu_stored"))
+
+
+def week_chunks(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return cov.week_chunks(read_table(spark, base, "flu_stored"))
+
+
+def week_spine(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return cov.week_spine(read_table(spark, base, "flu_stored"))
+
+
+def existing_weeks(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    lo, hi = settings.WEEK_RANGE
+    return cov.existing_weeks(read_table(spark, base, "flu_stored"), lo, hi)
+
+
+def epiweek_add(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return cov.epiweek_moves(read_table(spark, base, "flu_stored"))
+
+
+# Landed replies.
+
+def _landed(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, base, name) for name in LANDED_SCHEMAS}
+
+
+def scan_payloads(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return rp.scan_payloads(_landed(spark, base))
+
+
+def weather_payload_rows(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return rp.weather_payload_rows(read_table(spark, base, "weather_landed"))
+
+
+def flu_payload_rows(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return rp.flu_payload_rows(read_table(spark, base, "flu_landed"))
+
+
+def location_rows(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return rp.location_rows(read_table(spark, base, "aq_location_pages"))
+
+
+def sensor_rows(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return rp.sensor_rows(read_table(spark, base, "aq_sensor_pages"))
+
+
+def measurement_rows(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return rp.measurement_rows(read_table(spark, base, "aq_reading_pages"))
+
+
+def pick_timestamp(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return rp.measurement_time_texts(read_table(spark, base, "aq_reading_pages")).unionByName(
+        rp.measurement_time_texts(read_table(spark, base, "aq_latest_pages")))
+
+
+def _flu_typed(spark: SparkSession, base: str) -> DataFrame:
+    return flu.flu_coerce_types(rp.flu_payload_rows(read_table(spark, base, "flu_landed")))
+
+
+def flu_coerce_types(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return _flu_typed(spark, base)
+
+
+def flu_clip_to_chunk(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return flu.flu_clip_to_chunk(_flu_typed(spark, base))
+
+
+def latest_release(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return flu.latest_release(flu.flu_clip_to_chunk(_flu_typed(spark, base)))
+
+
+def epiweek_start(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return flu.epiweek_starts(_flu_typed(spark, base))
+
+
+def flu_revision_history(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return flu.revision_history(flu.flu_clip_to_chunk(_flu_typed(spark, base)))
