@@ -15,6 +15,7 @@ from envseries import settings
 from envseries.plans import coverage as cov
 from envseries.plans import flu
 from envseries.plans import models as m
+from envseries.plans import sensors as sn
 from envseries.sources import replies as rp
 from envseries.sources.schemas import LANDED_SCHEMAS
 from envseries.session import read_table, use_utc
@@ -239,3 +240,82 @@ def epiweek_start(spark: SparkSession, base: str) -> DataFrame:
 def flu_revision_history(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     return flu.revision_history(flu.flu_clip_to_chunk(_flu_typed(spark, base)))
+
+
+# The PM2.5 sensor sweep.
+
+def _sites(spark: SparkSession, base: str) -> DataFrame:
+    return rp.location_rows(read_table(spark, base, "aq_location_pages"))
+
+
+def _sensors(spark: SparkSession, base: str) -> DataFrame:
+    return rp.sensor_rows(read_table(spark, base, "aq_sensor_pages"))
+
+
+def _readings(spark: SparkSession, base: str) -> DataFrame:
+    return rp.measurement_rows(read_table(spark, base, "aq_reading_pages"))
+
+
+def _pairs(spark: SparkSession, base: str) -> DataFrame:
+    return sn.location_sensors(_sites(spark, base), _sensors(spark, base))
+
+
+def filter_pm25_sensors(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return sn.filter_pm25_sensors(_sensors(spark, base))
+
+
+def filter_site_blocklist(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return sn.filter_site_blocklist(_sites(spark, base))
+
+
+def filter_lookback(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return sn.filter_lookback(_readings(spark, base))
+
+
+def page_caps(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return sn.page_caps(_sites(spark, base))
+
+
+def locations_in_bbox(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return sn.locations_in_bbox(read_table(spark, base, "aq_boxes"), _sites(spark, base))
+
+
+def location_sensors(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return _pairs(spark, base)
+
+
+def sensor_quota(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return sn.sensor_quota(_pairs(spark, base))
+
+
+def latest_reading_asof(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return sn.latest_reading_asof(_readings(spark, base))
+
+
+def location_latest(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return sn.location_latest(rp.latest_first_items(read_table(spark, base, "aq_latest_pages")))
+
+
+def reading_with_fallback(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return sn.reading_with_fallback(
+        _pairs(spark, base), _readings(spark, base), rp.latest_first_items(read_table(spark, base, "aq_latest_pages")))
+
+
+def resolve_unit(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return sn.resolve_unit(_pairs(spark, base), _readings(spark, base))
+
+
+def readings_newest_first(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return sn.readings_newest_first(_readings(spark, base))

@@ -107,9 +107,20 @@ def flu_payload_rows(landed: DataFrame) -> DataFrame:
     )
 
 
-def _results(df: DataFrame, *keep: str) -> DataFrame:
+def _results(df: DataFrame, *keep: str, with_time: bool = False) -> DataFrame:
+    """One row per element of ``results`` with its 0-based ``pos``.
+
+    With ``with_time`` the time text of each element is picked inside the
+    array transform, before the explode, so later filters on the parsed time
+    cannot inline the twenty-path pick into their own expressions.
+    """
+    arr = vget(F.col("v"), "results", "array<variant>")
+    if with_time:
+        arr = F.transform(arr, lambda el: F.struct(el.alias("el"), pick_timestamp(el).alias("time_text")))
+        return df.select(*keep, F.posexplode(arr).alias("pos", "_e")).select(
+            *keep, F.col("pos").cast("int").alias("pos"), F.col("_e.el").alias("el"), F.col("_e.time_text").alias("time_text"))
     return df.select(
-        *keep, F.posexplode(vget(F.col("v"), "results", "array<variant>")).alias("pos", "el")
+        *keep, F.posexplode(arr).alias("pos", "el")
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
@@ -156,25 +167,29 @@ def sensor_rows(pages: DataFrame) -> DataFrame:
 
 
 def _reading_columns(el: Column) -> list[Column]:
-    time_text = pick_timestamp(el)
     return [
         vnumber(el, "value").alias("value"),
         F.coalesce(non_empty(vget(el, "unit", "string")), vget(el, "parameter.units", "string")).alias("unit"),
-        time_text.alias("time_text"),
-        parse_iso_utc(time_text).alias("ts"),
+        F.col("time_text"),
     ]
 
 
+def _with_ts(df: DataFrame) -> DataFrame:
+    """Add ``ts`` parsed from ``time_text`` in its own projection, so the path pick runs once."""
+    return df.withColumn("ts", parse_iso_utc("time_text"))
+
+
 def measurement_rows(pages: DataFrame) -> DataFrame:
     """One row per measurement of each usable reading page: value, unit and time."""
-    df = _results(_usable_parsed(pages, "aq_reading_pages"), "arrival", "sensor_id", "date_from", "date_to")
-    return df.select("arrival", "pos", "sensor_id", "date_from", "date_to", *_reading_columns(F.col("el")))
+    df = _results(_usable_parsed(pages, "aq_reading_pages"), "arrival", "sensor_id", "date_from", "date_to",
+                  with_time=True)
+    return _with_ts(df.select("arrival", "pos", "sensor_id", "date_from", "date_to", *_reading_columns(F.col("el"))))
 
 
 def measurement_time_texts(pages: DataFrame) -> DataFrame:
     """``arrival``, ``pos`` and picked ``time_text`` of each element of usable pages."""
-    df = _results(_usable_parsed(pages, "aq_reading_pages"), "arrival")
-    return df.select("arrival", "pos", pick_timestamp(F.col("el")).alias("time_text"))
+    df = _results(_usable_parsed(pages, "aq_reading_pages"), "arrival", with_time=True)
+    return df.select("arrival", "pos", "time_text")
 
 
 def latest_first_items(pages: DataFrame) -> DataFrame:
@@ -182,15 +197,13 @@ def latest_first_items(pages: DataFrame) -> DataFrame:
     df = _usable_parsed(pages, "aq_latest_pages")
     newest = df.groupBy("location_id").agg(F.max("arrival").alias("arrival"))
     df = df.join(newest, ["location_id", "arrival"], "left_semi")
-    first = df.select(
-        "location_id", "arrival", F.get(vget(F.col("v"), "results", "array<variant>"), 0).alias("el")
-    ).filter(F.col("el").isNotNull())
+    first = _results(df, "location_id", "arrival", with_time=True).filter(F.col("pos") == 0)
     el = F.col("el")
     pid = F.coalesce(_nonzero(vget(el, "parameter_id", "long")), vget(el, "parameter.id", "long"))
     code = F.lower(vget(el, "parameter.code", "string"))
     is_pm25 = F.coalesce(pid == settings.PM25_PARAMETER_ID, F.lit(False)) | F.coalesce(
         code.isin(*settings.PM25_CODES), F.lit(False))
-    return first.select("location_id", "arrival", is_pm25.alias("is_pm25"), *_reading_columns(el))
+    return _with_ts(first.select("location_id", "arrival", is_pm25.alias("is_pm25"), *_reading_columns(el)))
 
 
 __all__ = [
