@@ -8,17 +8,20 @@ write tables put them in fresh folders under the cluster's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import datetime as _dt
 
 from envseries import settings
 from envseries.plans import coverage as cov
 from envseries.plans import flu
+from envseries.plans import ingest as ing
 from envseries.plans import models as m
 from envseries.plans import sensors as sn
 from envseries.sources import replies as rp
+from envseries.sources import tables as tb
 from envseries.sources.schemas import LANDED_SCHEMAS
-from envseries.session import read_table, use_utc
+from envseries.session import new_work_dir, read_table, use_utc
 
 
 def _models(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -319,3 +322,119 @@ def resolve_unit(spark: SparkSession, base: str) -> DataFrame:
 def readings_newest_first(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     return sn.readings_newest_first(_readings(spark, base))
+
+
+# Staging, stored tables and upserts.
+
+def stamp_lineage(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return ing.stamp_lineage(rp.weather_payload_rows(read_table(spark, base, "weather_landed")))
+
+
+def union_batches(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    stamped = ing.stamp_lineage(rp.weather_payload_rows(read_table(spark, base, "weather_landed")))
+    return ing.union_batches(read_table(spark, base, "weather_stored"), stamped)
+
+
+def _staging(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "pm25_staging")
+
+
+def pm25_cast_rename(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return tb.pm25_cast_rename(_staging(spark, base))
+
+
+def utc_date(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return tb.staged_utc_dates(_staging(spark, base))
+
+
+def ndjson_staging(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    staging = _staging(spark, base)
+    version = tb.stage_ndjson(staging, new_work_dir(spark, "pm25-staging"))
+    return tb.read_staged(spark, version, staging.columns)
+
+
+def write_partitioned(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    path = ing.create_weather_table(read_table(spark, base, "weather_stored"), new_work_dir(spark, "weather-table"))
+    return ing.read_weather_table(spark, path)
+
+
+def upsert_weather(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    path = ing.create_weather_table(read_table(spark, base, "weather_stored"), new_work_dir(spark, "weather-table"))
+    stamped = ing.stamp_lineage(rp.weather_payload_rows(read_table(spark, base, "weather_landed")))
+    ing.upsert_weather_table(spark, path, stamped)
+    return ing.read_weather_table(spark, path)
+
+
+def upsert_flu(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    path = ing.create_flu_table(read_table(spark, base, "flu_stored"), new_work_dir(spark, "flu-table"))
+    ing.upsert_flu_table(spark, path, ing.flu_batch(read_table(spark, base, "flu_landed")))
+    return ing.read_flu_table(spark, path)
+
+
+def upsert_pm25(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    path = ing.create_pm25_table(read_table(spark, base, "pm25_stored"), new_work_dir(spark, "pm25-table"))
+    ing.upsert_pm25_table(spark, path, tb.pm25_cast_rename(_staging(spark, base)))
+    return ing.read_pm25_table(spark, path)
+
+
+# Ingestion runs and their reports.
+
+def _weather_inputs(spark: SparkSession, base: str):
+    return (read_table(spark, base, "weather_points"), read_table(spark, base, "weather_stored"),
+            read_table(spark, base, "weather_landed"))
+
+
+def ingest_weather(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    points, stored, landed = _weather_inputs(spark, base)
+    path, _fill = ing.ingest_weather(spark, points, stored, landed, new_work_dir(spark, "weather-table"))
+    return ing.read_weather_table(spark, path)
+
+
+def ingest_flu(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    path, _fill = ing.ingest_flu(spark, read_table(spark, base, "flu_stored"), read_table(spark, base, "flu_landed"),
+                                 new_work_dir(spark, "flu-table"))
+    return ing.read_flu_table(spark, path)
+
+
+def _sweep_batch(spark: SparkSession, base: str) -> DataFrame:
+    return ing.pm25_sweep_batch(*[read_table(spark, base, t) for t in (
+        "aq_boxes", "aq_location_pages", "aq_sensor_pages", "aq_reading_pages", "aq_latest_pages")])
+
+
+def ingest_pm25(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    path, _rows = ing.ingest_pm25(spark, read_table(spark, base, "pm25_stored"), _sweep_batch(spark, base),
+                                  new_work_dir(spark, "pm25-table"), new_work_dir(spark, "pm25-staging"))
+    return ing.read_pm25_table(spark, path)
+
+
+def failed_windows(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    points, stored, landed = _weather_inputs(spark, base)
+    wfill = ing.weather_fill(points, stored, landed)
+    ffill = ing.flu_fill(read_table(spark, base, "flu_stored"), read_table(spark, base, "flu_landed"))
+    return ing.failed_windows(ing.weather_failed_windows(wfill), ing.flu_failed_chunks(ffill))
+
+
+def load_summary(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    points, stored, landed = _weather_inputs(spark, base)
+    return ing.load_summary(ing.weather_fill(points, stored, landed), stored)
+
+
+def row_count(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    parts = [read_table(spark, base, t).agg(F.count("*").alias("rows")).select(
+        F.lit(t).alias("table_name"), "rows") for t in ("weather_stored", "flu_stored", "pm25_stored")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -2,9 +2,11 @@
 
 A merge is ``target`` minus the rows whose key is in the batch, plus the
 batch.  Written to a table, only the partitions that hold batch keys are read
-and rewritten: the merged partitions are first staged in a fresh folder and
-then swapped in with dynamic partition overwrite, so an interrupted run leaves
-the table as it was and a rerun of the same batch gives the same table.
+and rewritten, with dynamic partition overwrite: Spark writes the new
+partition files to a staging folder and swaps them in when the whole job
+commits, so the old files stay readable until then, a failed or interrupted
+run leaves the table as it was, and a rerun of the same batch gives the same
+table.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envseries.operators.latest import top_per_key
-from envseries.session import new_work_dir
 
 
 class DuplicateKeyError(ValueError):
@@ -64,11 +65,14 @@ def write_layout(df: DataFrame, path: str, partition_col: str, cluster: Sequence
 
     Range partitioning on (partition, cluster...) splits a large partition
     over several tasks by sampled boundaries, so one heavy day or month does
-    not land in a single task.
+    not land in a single task.  The task count is the session's shuffle
+    partition count, so many small partitions are written in parallel rather
+    than by one coalesced task.
     """
     order = [partition_col, *cluster]
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     writer = (
-        df.repartitionByRange(*order)
+        df.repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
         .write.mode(mode)
         .partitionBy(partition_col)
@@ -78,6 +82,15 @@ def write_layout(df: DataFrame, path: str, partition_col: str, cluster: Sequence
     writer.parquet(path)
 
 
+def read_partitions(spark: SparkSession, path: str, partition_col: str, values, schema) -> DataFrame:
+    """Rows of the listed partitions only; the rest of the table is never listed or read."""
+    dirs = [f"{path.rstrip('/')}/{partition_col}={v}" for v in values]
+    dirs = [d for d in dirs if path_exists(spark, d)]
+    if not dirs:
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", path).parquet(*dirs)
+
+
 def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
                  partition_col: str, partition_expr: Column, cluster: Sequence[str],
                  columns: Sequence[str]) -> int:
@@ -94,11 +107,7 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     parts = [r[0] for r in staged_batch.select(partition_col).distinct().collect()]
     if not parts:
         return 0
-    target = spark.read.parquet(path).filter(F.col(partition_col).isin(parts))
+    target = read_partitions(spark, path, partition_col, parts, staged_batch.schema)
     merged = merge_rows(target.select(*columns, *extra), staged_batch.select(*columns, *extra), keys)
-    stage = new_work_dir(spark, "upsert-stage")
-    write_layout(merged, stage, partition_col, cluster, "overwrite")
-    staged = spark.read.parquet(stage)
-    write_layout(staged.select(*columns, *extra), path, partition_col, cluster, "overwrite", dynamic=True)
-    hadoop_delete(spark, stage)
+    write_layout(merged, path, partition_col, cluster, "overwrite", dynamic=True)
     return len(parts)
