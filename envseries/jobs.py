@@ -16,7 +16,9 @@ from envseries import settings
 from envseries.plans import coverage as cov
 from envseries.plans import flu
 from envseries.plans import ingest as ing
+from envseries.operators import quality as qc
 from envseries.plans import models as m
+from envseries.plans import reports as rep
 from envseries.plans import sensors as sn
 from envseries.sources import replies as rp
 from envseries.sources import tables as tb
@@ -438,3 +440,78 @@ def row_count(spark: SparkSession, base: str) -> DataFrame:
     parts = [read_table(spark, base, t).agg(F.count("*").alias("rows")).select(
         F.lit(t).alias("table_name"), "rows") for t in ("weather_stored", "flu_stored", "pm25_stored")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# Data-quality checks.
+
+def check_not_null(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return qc.check_not_null(m.pm25_measurements(read_table(spark, base, "pm25_stored")), "pm25_value")
+
+
+def check_non_negative(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return qc.check_non_negative(m.pm25_measurements(read_table(spark, base, "pm25_stored")), "pm25_value")
+
+
+def check_accepted_values(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return qc.check_accepted_values(read_table(spark, base, "pm25_stored"), "unit", settings.PM25_ACCEPTED_UNITS)
+
+
+def check_unique_combination(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return qc.check_unique_combination(read_table(spark, base, "pm25_stored"), ["sensor_id", "location_id", "datetime_utc"])
+
+
+def quality_report(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return m.quality_report(_models(spark, base))
+
+
+def publish_models(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return m.publish_models(spark, _models(spark, base), new_work_dir(spark, "models"))
+
+
+# Reports.
+
+def normalize_text(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return rep.normalize_text(_sites(spark, base), read_table(spark, base, "flu_landed"),
+                              read_table(spark, base, "weather_points"))
+
+
+def pm25_missing_day_ranges(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return rep.pm25_missing_day_ranges(read_table(spark, base, "pm25_stored"))
+
+
+def pm25_daily_approx_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return rep.pm25_daily_approx_quantiles(m.pm25_measurements(read_table(spark, base, "pm25_stored")))
+
+
+def sensors_per_day_approx_distinct(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return rep.sensors_per_day_approx_distinct(read_table(spark, base, "pm25_stored"))
+
+
+def weather_revision_drift(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return rep.weather_revision_drift(read_table(spark, base, "weather_stored"), read_table(spark, base, "weather_landed"))
+
+
+def weekly_env_health_panel(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return rep.weekly_env_health_panel(_models(spark, base))
+
+
+def backfill_coverage_report(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return rep.backfill_coverage_report(*_weather_inputs(spark, base))
+
+
+def weather_backfill_rounds(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return rep.weather_backfill_rounds(spark, *_weather_inputs(spark, base))
