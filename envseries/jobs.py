@@ -15,6 +15,7 @@ import datetime as _dt
 from envseries import settings
 from envseries.plans import coverage as cov
 from envseries.plans import flu
+from envseries.plans import forecast as fc
 from envseries.plans import ingest as ing
 from envseries.operators import quality as qc
 from envseries.plans import models as m
@@ -515,3 +516,37 @@ def backfill_coverage_report(spark: SparkSession, base: str) -> DataFrame:
 def weather_backfill_rounds(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     return rep.weather_backfill_rounds(spark, *_weather_inputs(spark, base))
+
+
+# Forecast and the nightly run.
+
+def ili_forecast(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return fc.ili_forecast(read_table(spark, base, "flu_stored"), weather_epiweek(spark, base))
+
+
+def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Weather, flu and PM2.5 ingestion in sequence, then model publication and quality checks.
+
+    Returns the run log: rows in each table after loading, rows of each
+    published model, and failures of each quality check.
+    """
+    use_utc(spark)
+    points, stored_w, landed_w = _weather_inputs(spark, base)
+    wpath, _ = ing.ingest_weather(spark, points, stored_w, landed_w, new_work_dir(spark, "weather-table"))
+    fpath, _ = ing.ingest_flu(spark, read_table(spark, base, "flu_stored"), read_table(spark, base, "flu_landed"),
+                              new_work_dir(spark, "flu-table"))
+    ppath, _ = ing.ingest_pm25(spark, read_table(spark, base, "pm25_stored"), _sweep_batch(spark, base),
+                               new_work_dir(spark, "pm25-table"), new_work_dir(spark, "pm25-staging"))
+    tables = {"weather_stored": ing.read_weather_table(spark, wpath), "flu_stored": ing.read_flu_table(spark, fpath),
+              "pm25_stored": ing.read_pm25_table(spark, ppath)}
+    models = m.build_models(tables["weather_stored"], tables["flu_stored"], tables["pm25_stored"], spark)
+    published = m.publish_models(spark, models, new_work_dir(spark, "models"))
+    loaded = [t.agg(F.count("*").alias("rows")).select(F.lit("ingest").alias("step"), F.lit(n).alias("name"), "rows")
+              for n, t in tables.items()]
+    log = loaded[0].unionByName(loaded[1]).unionByName(loaded[2])
+    log = log.unionByName(published.select(F.lit("publish").alias("step"), F.col("model").alias("name"), "rows"))
+    checks = m.quality_report({name: spark.table(name) for name in m.MODEL_LAYERS})
+    return log.unionByName(checks.select(
+        F.lit("quality").alias("step"), F.concat_ws(".", "model", "check_name", "column_name").alias("name"),
+        F.col("failures").alias("rows")))
