@@ -20,6 +20,7 @@ from envseries.operators.latest import top_per_key
 from envseries.operators.upsert import one_per_key, upsert_table
 from envseries.plans import coverage as cov
 from envseries.plans import flu as flu_plan
+from envseries.session import cut_lineage
 from envseries.sources import replies as rp
 from envseries.sources import tables as tb
 from envseries.sources.schemas import (
@@ -109,11 +110,15 @@ def ingest_weather(spark: SparkSession, points: DataFrame, stored: DataFrame, la
                    run_ts: _dt.datetime = settings.RUN_TS) -> tuple[str, WeatherFill]:
     """Create the weather table if absent, fill its gaps from ``landed`` and upsert the rows.
 
-    Returns the table folder and the fill (gaps, answered windows, batch).
+    The gaps, answered windows and batch are checkpointed before the merge,
+    so they stay readable after the merge rewrites the table's partitions and
+    a retried merge task never recomputes them from rewritten files.
+    Returns the table folder and the fill.
     """
     path = create_weather_table(stored, table_path)
     current = read_weather_table(spark, path)
     fill = weather_fill(points, current, landed, lo, hi, run_ts)
+    fill = WeatherFill(cut_lineage(fill.gaps), cut_lineage(fill.answered), cut_lineage(fill.batch))
     upsert_weather_table(spark, path, fill.batch)
     return path, fill
 
@@ -197,6 +202,7 @@ def ingest_flu(spark: SparkSession, stored: DataFrame, landed: DataFrame, table_
     path = create_flu_table(stored, table_path)
     current = read_flu_table(spark, path)
     fill = flu_fill(current, landed, lo_week, hi_week, size, run_ts)
+    fill = FluFill(cut_lineage(fill.chunks), cut_lineage(fill.answered), cut_lineage(fill.batch))
     upsert_flu_table(spark, path, fill.batch)
     return path, fill
 

@@ -30,6 +30,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
