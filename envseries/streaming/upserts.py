@@ -150,6 +150,7 @@ def weather_stream_ingest(spark: SparkSession, points: DataFrame, stored: DataFr
                          f"{work}/quarantine", epoch)
         used = replies.filter(~F.col("ragged")).select(*ing.WEATHER_WINDOW, "arrival").join(
             gaps, ing.WEATHER_WINDOW, "left_semi")
+        write_epoch_once(used.select(*ing.WEATHER_WINDOW).distinct(), f"{work}/answered", epoch)
         days = rp.weather_payload_rows(batch).join(used.select("arrival"), "arrival", "left_semi").filter(
             F.col("date").between(F.col("chunk_start"), F.col("chunk_end")))
         rows = ing.stamp_lineage(days, run_ts).select(*cols)
@@ -172,10 +173,8 @@ def read_pm25_live(spark: SparkSession, live: str) -> DataFrame:
 def stream_failed_windows(spark: SparkSession, work: str) -> DataFrame:
     """Gap windows fixed at the start that no used reply filled."""
     gaps = spark.read.parquet(f"{work}/gaps")
-    if not path_exists(spark, f"{work}/state"):
-        return gaps
-    filled = spark.read.parquet(f"{work}/state").select("point_id", "chunk_start", "chunk_end").distinct()
-    return gaps.join(filled, ing.WEATHER_WINDOW, "left_anti")
+    answered = read_epochs(spark, f"{work}/answered", gaps.schema)
+    return gaps.join(answered, ing.WEATHER_WINDOW, "left_anti")
 
 
 __all__ = ["pm25_stream_upsert", "weather_stream_ingest", "read_weather_live", "read_pm25_live",

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 import brute as B
-from conftest import _norm as norm_value
-from conftest import rows_of
+from helpers import _norm as norm_value
+from helpers import rows_of
 from envseries import jobs
 
 FEEDS = ("weather_landed", "flu_landed", "aq_location_pages", "aq_sensor_pages", "aq_reading_pages",

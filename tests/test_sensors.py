@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import brute as B
-from conftest import _norm, rows_of
+from helpers import _norm, rows_of
 from envseries import jobs
 
 AS_OF = dt.datetime(2024, 12, 31, 9, 0)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute as B
-from conftest import _norm, rows_of
+from helpers import _norm, rows_of
 from envseries import jobs
 from envseries.plans import ingest as ing
 from envseries.session import new_work_dir, read_table
