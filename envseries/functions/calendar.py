@@ -31,25 +31,19 @@ def align_monday(d: ColumnOrName) -> Column:
     return F.trunc(_col(d), "week")
 
 
-def _monday_of_unchecked(week: Column) -> Column:
-    year = (week / 100).cast("long")
-    wk = week % 100
-    jan4 = F.make_date(year.cast("int"), F.lit(1), F.lit(4))
-    return F.date_add(F.trunc(jan4, "week"), ((wk - 1) * 7).cast("int"))
-
-
 def epiweek_start(week: ColumnOrName) -> Column:
     """Monday of an ISO week number; NULL when the week does not exist.
 
-    The naive formula maps 202553 onto the Monday of 202601, so the result is
-    kept only when mapping the Monday back gives the same number.
+    The Monday of week 1 is the Monday on or before 4 January.  The naive
+    formula maps 202553 onto the Monday of 202601, so the result is kept only
+    when mapping the Monday back gives the same number.
     """
-    week = _col(week).cast("long")
-    year = (week / 100).cast("long")
-    wk = week % 100
-    in_range = (year >= 1) & (year <= 9998) & (wk >= 1) & (wk <= 53)
-    monday = F.when(in_range, _monday_of_unchecked(F.when(in_range, week)))
-    return F.when(iso_epiweek(monday) == week, monday)
+    w = _col(week).cast("long")
+    year = (w / 100).cast("int")
+    wk = (w % 100).cast("int")
+    jan4 = F.make_date(F.when(year.between(1, 9998), year), F.lit(1), F.lit(4))
+    monday = F.date_add(F.trunc(jan4, "week"), (F.when(wk.between(1, 53), wk) - 1) * 7)
+    return F.when(iso_epiweek(monday) == w, monday)
 
 
 def epiweek_add(week: ColumnOrName, n: int | Column) -> Column:

@@ -23,7 +23,7 @@ from envseries.plans import reports as rep
 from envseries.plans import sensors as sn
 from envseries.sources import replies as rp
 from envseries.sources import tables as tb
-from envseries.sources.schemas import LANDED_SCHEMAS
+from envseries.sources.schemas import FLU_SCHEMA, LANDED_SCHEMAS
 from envseries.session import new_work_dir, read_table, use_utc
 
 
@@ -550,3 +550,9 @@ def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
     return log.unionByName(checks.select(
         F.lit("quality").alias("step"), F.concat_ws(".", "model", "check_name", "column_name").alias("name"),
         F.col("failures").alias("rows")))
+
+
+def evolve_schema(spark: SparkSession, base: str) -> DataFrame:
+    """The stored flu table aligned to the job's schema: missing columns added, extras kept, conflicts fail."""
+    use_utc(spark)
+    return tb.evolve_schema(read_table(spark, base, "flu_stored"), FLU_SCHEMA)

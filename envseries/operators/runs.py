@@ -68,20 +68,27 @@ def missing_index_runs(keys_df: DataFrame, present: DataFrame, keys: Sequence[st
 
     This is the anti-join of a full key-by-index spine with ``present``,
     computed as the complement of the present runs so that only missing
-    stretches are ever materialised.  A key with nothing present misses the
+    stretches are ever materialised.  Each key is left-joined to its present
+    runs and one window pass yields the gap before each run and, after the
+    last run, the gap up to ``hi``; a key with nothing present misses the
     whole range.
     """
     keys = list(keys)
-    inside = present.filter(F.col(idx).between(lo, hi))
-    runs = index_runs(inside, keys, idx)
+    runs = index_runs(present.filter(F.col(idx).between(lo, hi)), keys, idx)
+    joined = keys_df.select(*keys).distinct().join(runs, keys, "left")
     w = Window.partitionBy(*keys).orderBy("run_lo")
-    before = (
-        runs.withColumn("_prev_hi", F.lag("run_hi").over(w))
-        .select(*keys, F.coalesce(F.col("_prev_hi") + 1, lo).alias("gap_lo"), (F.col("run_lo") - 1).alias("gap_hi"))
+    joined = joined.withColumn("_prev_hi", F.lag("run_hi").over(w)).withColumn(
+        "_is_last", F.lead("run_lo").over(w).isNull())
+    prev_hi, is_last = F.col("_prev_hi"), F.col("_is_last")
+    gap = F.struct
+    candidates = F.when(
+        F.col("run_lo").isNull(), F.array(gap(lo.alias("gap_lo"), hi.alias("gap_hi")))
+    ).otherwise(F.array(
+        gap(F.coalesce(prev_hi + 1, lo).alias("gap_lo"), (F.col("run_lo") - 1).alias("gap_hi")),
+        gap(F.when(is_last, F.col("run_hi") + 1).alias("gap_lo"), F.when(is_last, hi).alias("gap_hi")),
+    ))
+    return (
+        joined.select(*keys, F.explode(candidates).alias("_g"))
+        .select(*keys, "_g.gap_lo", "_g.gap_hi")
+        .filter(F.col("gap_lo").isNotNull() & (F.col("gap_lo") <= F.col("gap_hi")))
     )
-    after = runs.groupBy(*keys).agg((F.max("run_hi") + 1).alias("gap_lo")).withColumn("gap_hi", hi)
-    bare = keys_df.select(*keys).distinct().join(runs.select(*keys).distinct(), keys, "left_anti").select(
-        *keys, lo.alias("gap_lo"), hi.alias("gap_hi"))
-    gaps = before.unionByName(after).unionByName(bare)
-    known = keys_df.select(*keys).distinct()
-    return gaps.filter(F.col("gap_lo") <= F.col("gap_hi")).join(known, keys, "left_semi")

@@ -72,9 +72,8 @@ def weather_fill(points: DataFrame, stored: DataFrame, landed: DataFrame,
     """
     gaps = cov.gap_windows(points, stored, lo, hi)
     replies = rp.weather_replies(landed).filter(~F.col("ragged"))
-    used = replies.select(*WEATHER_WINDOW, "arrival").join(gaps, WEATHER_WINDOW, "left_semi")
-    days = rp.weather_payload_rows(landed).join(used.select("arrival"), "arrival", "left_semi")
-    days = days.filter(F.col("date").between(F.col("chunk_start"), F.col("chunk_end")))
+    used = replies.join(gaps, WEATHER_WINDOW, "left_semi")
+    days = rp.weather_days(used).filter(F.col("date").between(F.col("chunk_start"), F.col("chunk_end")))
     batch = stamp_lineage(latest_day_rows(days), run_ts).select(*WEATHER_COLUMNS, "arrival")
     answered = gaps.join(used.select(*WEATHER_WINDOW).distinct(), WEATHER_WINDOW, "left_semi")
     return WeatherFill(gaps, answered, batch)
@@ -168,10 +167,10 @@ def flu_fill(stored: DataFrame, landed: DataFrame, lo_week: int = settings.WEEK_
     """Gap chunks of every region, the usable replies that requested them, and the latest records."""
     regions = cov.flu_regions(stored, landed)
     chunks = cov.flu_gap_chunks(regions, stored, lo_week, hi_week, size)
-    usable = rp.with_usable(landed, "flu_landed").filter("usable").select(
-        rp.region_code("region").alias("region"), "chunk_start", "chunk_end", "arrival")
+    usable = rp.with_usable(landed, "flu_landed").filter("usable").withColumn(
+        "region", rp.region_code("region"))
     used = usable.join(chunks, FLU_CHUNK, "left_semi")
-    records = rp.flu_payload_rows(landed).join(used.select("arrival"), "arrival", "left_semi")
+    records = rp.flu_records(used)
     latest = flu_plan.latest_release(flu_plan.flu_clip_to_chunk(flu_plan.flu_coerce_types(records)))
     answered = chunks.join(used.select(*FLU_CHUNK).distinct(), FLU_CHUNK, "left_semi")
     return FluFill(chunks, answered, flu_plan.as_stored_rows(latest, run_ts))

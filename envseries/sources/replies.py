@@ -75,7 +75,11 @@ def weather_replies(landed: DataFrame) -> DataFrame:
 
 def weather_payload_rows(landed: DataFrame) -> DataFrame:
     """One row per day of each usable, non-ragged weather reply."""
-    df = weather_replies(landed).filter(~F.col("ragged"))
+    return weather_days(weather_replies(landed).filter(~F.col("ragged")))
+
+
+def weather_days(df: DataFrame) -> DataFrame:
+    """One row per position of ``daily.time`` of already-parsed weather replies."""
     return df.select(
         "*", F.posexplode("time_arr").alias("pos", "time_text")
     ).select(
@@ -95,7 +99,11 @@ def flu_payload_rows(landed: DataFrame) -> DataFrame:
     ``region`` is the requested region, trimmed and lower-cased; the record's
     own region is ignored.
     """
-    df = with_usable(landed, "flu_landed").filter("usable")
+    return flu_records(with_usable(landed, "flu_landed").filter("usable"))
+
+
+def flu_records(df: DataFrame) -> DataFrame:
+    """Explode the records of usable flu replies."""
     df = df.withColumn("j", F.from_json("body", FLU_BODY_SCHEMA))
     return df.select(
         "arrival", region_code("region").alias("region"), "chunk_start", "chunk_end", "source_url",
