@@ -99,12 +99,13 @@ def test_upsert_weather(spark, base):
 def test_upsert_is_idempotent_and_touches_only_batch_partitions(spark, small_base):
     df = read_table(spark, small_base, "weather_stored")
     path = ing.create_weather_table(df, new_work_dir(spark, "idem"))
+    local = path[len("file:"):] if path.startswith("file:") else path
     batch = ing.stamp_lineage(jobs.weather_payload_rows(spark, small_base))
     months = {r[0] for r in batch.select(F.trunc("date", "month")).distinct().collect() if r[0] is not None}
-    before = {d: os.listdir(os.path.join(path, d)) for d in os.listdir(path) if d.startswith("date_month=")}
+    before = {d: os.listdir(os.path.join(local, d)) for d in os.listdir(local) if d.startswith("date_month=")}
     ing.upsert_weather_table(spark, path, batch)
     once = rows_of(ing.read_weather_table(spark, path))
-    after = {d: os.listdir(os.path.join(path, d)) for d in os.listdir(path) if d.startswith("date_month=")}
+    after = {d: os.listdir(os.path.join(local, d)) for d in os.listdir(local) if d.startswith("date_month=")}
     for d, files in before.items():
         if dt.date.fromisoformat(d.split("=")[1]) not in months:
             assert after[d] == files
