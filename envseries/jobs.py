@@ -436,6 +436,13 @@ def load_summary(spark: SparkSession, base: str) -> DataFrame:
     return ing.load_summary(ing.weather_fill(points, stored, landed), stored)
 
 
+ROW_COUNT_SQL = """
+SELECT 'weather_stored' AS table_name, count(*) AS rows FROM weather_stored
+UNION ALL SELECT 'flu_stored', count(*) FROM flu_stored
+UNION ALL SELECT 'pm25_stored', count(*) FROM pm25_stored
+"""
+
+
 def row_count(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     parts = [read_table(spark, base, t).agg(F.count("*").alias("rows")).select(
@@ -552,6 +559,9 @@ def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
         F.col("failures").alias("rows")))
 
 
+EVOLVE_SCHEMA_SQL = "SELECT * FROM flu_stored"
+
+
 def evolve_schema(spark: SparkSession, base: str) -> DataFrame:
     """The stored flu table aligned to the job's schema: missing columns added, extras kept, conflicts fail."""
     use_utc(spark)

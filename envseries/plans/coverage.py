@@ -268,3 +268,22 @@ SELECT epiweek,
        CAST(yearweek(CAST(monday + INTERVAL 182 DAY AS DATE)) AS BIGINT) AS plus_26
 FROM d
 """
+
+WEEK_CHUNKS_SQL = f"""
+WITH r AS (SELECT region, min(epiweek) AS a, max(epiweek) AS b FROM flu_stored GROUP BY region),
+m AS (SELECT region, CAST({_FLU_MONDAY.replace('epiweek', 'a')} AS TIMESTAMP) AS ma,
+             CAST({_FLU_MONDAY.replace('epiweek', 'b')} AS TIMESTAMP) AS mb FROM r)
+SELECT region, CAST(yearweek(CAST(s.c AS DATE)) AS BIGINT) AS chunk_start,
+       CAST(yearweek(CAST(least(s.c + INTERVAL 175 DAY, m.mb) AS DATE)) AS BIGINT) AS chunk_end
+FROM m, generate_series(m.ma, m.mb, INTERVAL 182 DAY) s(c)
+"""
+
+FLU_GAP_CHUNKS_SQL = f"""
+WITH mw AS ({MISSING_WEEKS_SQL}),
+x AS (SELECT region, epiweek, {_FLU_MONDAY} AS monday FROM mw),
+g AS (SELECT region, monday, (epoch(monday) // 604800) - row_number() OVER (PARTITION BY region ORDER BY monday) AS grp FROM x),
+runs AS (SELECT region, CAST(min(monday) AS TIMESTAMP) AS a, CAST(max(monday) AS TIMESTAMP) AS b FROM g GROUP BY region, grp)
+SELECT region, CAST(yearweek(CAST(s.c AS DATE)) AS BIGINT) AS chunk_start,
+       CAST(yearweek(CAST(least(s.c + INTERVAL 175 DAY, runs.b) AS DATE)) AS BIGINT) AS chunk_end
+FROM runs, generate_series(runs.a, runs.b, INTERVAL 182 DAY) s(c)
+"""

@@ -264,3 +264,48 @@ FROM ({FLU_WEEKLY_SQL}) f
 LEFT JOIN ({WEATHER_EPIWEEK_SQL}) w ON f.region = w.region AND f.epiweek = w.epiweek
 WHERE f.region IN ('ca', 'state:ca')
 """
+
+DIM_EPIWEEKS_SQL = """
+SELECT CAST(yearweek(CAST(d AS DATE)) AS BIGINT) AS epiweek, CAST(min(d) AS DATE) AS start_date,
+       CAST(max(d) AS DATE) AS end_date
+FROM generate_series(TIMESTAMP '2024-12-31' - INTERVAL 2184 DAY, TIMESTAMP '2024-12-31', INTERVAL 1 DAY) s(d)
+GROUP BY 1
+"""
+
+CHECK_NOT_NULL_SQL = f"SELECT * FROM ({PM25_MEASUREMENTS_SQL}) WHERE pm25_value IS NULL"
+
+CHECK_NON_NEGATIVE_SQL = f"SELECT pm25_value AS value FROM ({PM25_MEASUREMENTS_SQL}) WHERE pm25_value < 0"
+
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT unit, count(*) AS n FROM pm25_stored WHERE unit IS NOT NULL AND unit NOT IN ('µg/m³') GROUP BY unit
+"""
+
+CHECK_UNIQUE_COMBINATION_SQL = """
+SELECT sensor_id, location_id, datetime_utc, count(*) AS n FROM pm25_stored
+GROUP BY sensor_id, location_id, datetime_utc HAVING count(*) > 1
+"""
+
+QUALITY_REPORT_SQL = f"""
+WITH m AS ({PM25_MEASUREMENTS_SQL}), d AS ({PM25_DAILY_SQL}), f AS ({FLU_WITH_WEATHER_SQL}),
+g AS ({PM25_WITH_WEATHER_SQL}),
+c AS (
+  SELECT 'pm25_measurements' AS model, 'not_null' AS check_name, 'sensor_id' AS column_name, count_if(sensor_id IS NULL) AS failures FROM m
+  UNION ALL SELECT 'pm25_measurements', 'not_null', 'datetime_utc', count_if(datetime_utc IS NULL) FROM m
+  UNION ALL SELECT 'pm25_measurements', 'not_null', 'pm25_value', count_if(pm25_value IS NULL) FROM m
+  UNION ALL SELECT 'pm25_measurements', 'non_negative', 'pm25_value', count_if(pm25_value < 0) FROM m
+  UNION ALL SELECT 'pm25_daily', 'not_null', 'measurement_date', count_if(measurement_date IS NULL) FROM d
+  UNION ALL SELECT 'pm25_daily', 'not_null', 'location_id', count_if(location_id IS NULL) FROM d
+  UNION ALL SELECT 'pm25_daily', 'not_null', 'pm25_avg', count_if(pm25_avg IS NULL) FROM d
+  UNION ALL SELECT 'pm25_daily', 'non_negative', 'pm25_avg', count_if(pm25_avg < 0) FROM d
+  UNION ALL SELECT 'pm25_daily', 'unique_combination', 'measurement_date,location_id',
+    (SELECT count(*) FROM (SELECT 1 FROM d GROUP BY measurement_date, location_id HAVING count(*) > 1))
+  UNION ALL SELECT 'flu_with_weather', 'not_null', 'epiweek', count_if(epiweek IS NULL) FROM f
+  UNION ALL SELECT 'flu_with_weather', 'non_negative', 'wili', count_if(wili < 0) FROM f
+  UNION ALL SELECT 'flu_with_weather', 'non_negative', 'ili', count_if(ili < 0) FROM f
+  UNION ALL SELECT 'flu_with_weather', 'accepted_values', 'region',
+    count_if(region IS NOT NULL AND region NOT IN ('ca', 'state:ca')) FROM f
+  UNION ALL SELECT 'pm25_with_weather', 'not_null', 'measurement_date', count_if(measurement_date IS NULL) FROM g
+  UNION ALL SELECT 'pm25_with_weather', 'not_null', 'location_id', count_if(location_id IS NULL) FROM g
+  UNION ALL SELECT 'pm25_with_weather', 'non_negative', 'pm25_avg', count_if(pm25_avg < 0) FROM g)
+SELECT model, check_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM c
+"""

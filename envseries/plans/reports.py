@@ -140,3 +140,26 @@ def weather_backfill_rounds(spark: SparkSession, points: DataFrame, stored: Data
         if (n_added == 0 and k >= last_offer) or (max_rounds is not None and k >= max_rounds):
             return table
         k += 1
+
+
+# Reference SQL (DuckDB) over views named after the stored tables.
+PM25_MISSING_DAY_RANGES_SQL = """
+WITH d AS (SELECT DISTINCT sensor_id, CAST(timezone('UTC', datetime_utc) AS DATE) AS day FROM pm25_stored
+           WHERE sensor_id IS NOT NULL AND datetime_utc IS NOT NULL),
+n AS (SELECT sensor_id, day, lead(day) OVER (PARTITION BY sensor_id ORDER BY day) AS nxt FROM d)
+SELECT sensor_id, CAST(day + INTERVAL 1 DAY AS DATE) AS gap_start, CAST(nxt - INTERVAL 1 DAY AS DATE) AS gap_end,
+       CAST(nxt - day - 1 AS INTEGER) AS days
+FROM n WHERE nxt - day > 1
+"""
+
+WEEKLY_ENV_HEALTH_PANEL_SQL = f"""
+WITH w AS ({m.WEATHER_EPIWEEK_SQL}),
+p AS (SELECT CAST(yearweek(measurement_date) AS BIGINT) AS epiweek, avg(pm25_value) AS pm25_week_avg,
+             count(pm25_value) AS pm25_readings FROM ({m.PM25_MEASUREMENTS_SQL}) GROUP BY 1)
+SELECT f.region, f.epiweek, f.week_start, f.wili, f.ili, w.temp_mean_epiwk, p.pm25_week_avg,
+       CAST(coalesce(p.pm25_readings, 0) AS BIGINT) AS pm25_readings
+FROM flu_stored f
+LEFT JOIN w ON f.region = w.region AND f.epiweek = w.epiweek
+LEFT JOIN p ON f.epiweek = p.epiweek
+WHERE f.region IN ('ca', 'state:ca')
+"""
