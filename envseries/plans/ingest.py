@@ -54,6 +54,11 @@ def latest_day_rows(rows: DataFrame) -> DataFrame:
                        [F.col("arrival"), F.col("pos")], columns=rows.columns).select(*rows.columns)
 
 
+def good_weather_replies(landed: DataFrame) -> DataFrame:
+    """Usable, non-ragged weather replies with their daily arrays parsed."""
+    return rp.weather_replies(landed).filter(~F.col("ragged"))
+
+
 @dataclass
 class WeatherFill:
     gaps: DataFrame       # point_id, chunk_start, chunk_end
@@ -61,17 +66,19 @@ class WeatherFill:
     batch: DataFrame      # stored layout, one row per filled (point_id, date), with arrival
 
 
-def weather_fill(points: DataFrame, stored: DataFrame, landed: DataFrame,
+def weather_fill(points: DataFrame, stored: DataFrame, landed: DataFrame | None,
                  lo: _dt.date = settings.DAY_RANGE[0], hi: _dt.date = settings.DAY_RANGE[1],
-                 run_ts: _dt.datetime = settings.RUN_TS) -> WeatherFill:
+                 run_ts: _dt.datetime = settings.RUN_TS, parsed: DataFrame | None = None) -> WeatherFill:
     """Gap windows, the replies that answer them, and the rows they fill.
 
     A reply answers a window when it is usable, not ragged, and requested
     exactly that window; it fills the days of the window it holds.  When
-    several replies give a day, the largest arrival wins.
+    several replies give a day, the largest arrival wins.  ``parsed`` may
+    hold replies already parsed by :func:`good_weather_replies` instead of
+    ``landed``.
     """
     gaps = cov.gap_windows(points, stored, lo, hi)
-    replies = rp.weather_replies(landed).filter(~F.col("ragged"))
+    replies = parsed if parsed is not None else good_weather_replies(landed)
     used = replies.join(gaps, WEATHER_WINDOW, "left_semi")
     days = rp.weather_days(used).filter(F.col("date").between(F.col("chunk_start"), F.col("chunk_end")))
     batch = stamp_lineage(latest_day_rows(days), run_ts).select(*WEATHER_COLUMNS, "arrival")

@@ -120,19 +120,21 @@ def weather_backfill_rounds(spark: SparkSession, points: DataFrame, stored: Data
     arrivals together with all earlier blocks, recomputes the gaps from the
     table as it stands and adds the filled rows with ``rounds_used = k``.  It
     stops once every reply has been offered and a round adds nothing.  Each
-    round's table is checkpointed, so lineage does not grow with the rounds.
+    round's table is checkpointed, so lineage does not grow with the rounds,
+    and the replies are parsed once, before the first round.
     """
     from envseries.operators.ranking import global_rank
 
     ranked = global_rank(landed.select("arrival").distinct(), [F.col("arrival").asc()])
     offer = ranked.select("arrival", (F.floor((F.col("rnk") - 1) / block) + 1).cast("int").alias("offer_round"))
     last_offer = offer.agg(F.max("offer_round")).first()[0] or 0
-    offered_all = landed.join(F.broadcast(offer) if last_offer * block <= 1_000_000 else offer, "arrival")
+    parsed = ing.good_weather_replies(landed).join(offer, "arrival")
+    parsed = cut_lineage(parsed)
     table = cut_lineage(stored.select(*WEATHER_COLUMNS).withColumn("rounds_used", F.lit(0)))
     k = 1
     while True:
-        offered = offered_all.filter(F.col("offer_round") <= k).drop("offer_round")
-        fill = ing.weather_fill(points, table.select(*WEATHER_COLUMNS), offered, lo, hi, run_ts)
+        offered = parsed.filter(F.col("offer_round") <= k).drop("offer_round")
+        fill = ing.weather_fill(points, table.select(*WEATHER_COLUMNS), None, lo, hi, run_ts, parsed=offered)
         added = cut_lineage(fill.batch.select(*WEATHER_COLUMNS).withColumn("rounds_used", F.lit(k)))
         n_added = added.count()
         if n_added:
