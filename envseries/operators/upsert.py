@@ -82,10 +82,25 @@ def write_layout(df: DataFrame, path: str, partition_col: str, cluster: Sequence
     writer.parquet(path)
 
 
+def partition_dirs(spark: SparkSession, path: str) -> set[str]:
+    """Names of the partition folders directly under ``path``, from one listing."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return set()
+    return {st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()}
+
+
 def read_partitions(spark: SparkSession, path: str, partition_col: str, values, schema) -> DataFrame:
-    """Rows of the listed partitions only; the rest of the table is never listed or read."""
-    dirs = [f"{path.rstrip('/')}/{partition_col}={v}" for v in values]
-    dirs = [d for d in dirs if path_exists(spark, d)]
+    """Rows of the listed partitions only; the rest of the table is never read.
+
+    The table root is listed once to learn which partitions exist, so a batch
+    touching many partitions costs one listing, not one call per partition.
+    """
+    present = partition_dirs(spark, path)
+    names = [f"{partition_col}={v}" for v in values]
+    dirs = [f"{path.rstrip('/')}/{n}" for n in names if n in present]
     if not dirs:
         return spark.createDataFrame([], schema)
     return spark.read.option("basePath", path).parquet(*dirs)
