@@ -62,3 +62,28 @@ def read_epochs(spark: SparkSession, root: str, schema, below: int | None = None
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+class StopAfterBatches(Exception):
+    """Raised inside a micro-batch to stop a stream between batches, as a crash would."""
+
+
+class BatchBudget:
+    """Counts processed micro-batches and stops the stream after ``limit`` of them."""
+
+    def __init__(self, limit: int | None):
+        self.limit, self.seen = limit, 0
+
+    def take(self) -> None:
+        if self.limit is not None and self.seen >= self.limit:
+            raise StopAfterBatches()
+        self.seen += 1
+
+
+def run_until_done_or_stopped(writer, checkpoint: str) -> None:
+    """Run to the end of the available input; a deliberate stop leaves the checkpoint to resume from."""
+    try:
+        run_available(writer, checkpoint)
+    except Exception as e:
+        if "StopAfterBatches" not in str(e) and not isinstance(e, StopAfterBatches):
+            raise

@@ -11,7 +11,7 @@ from envseries.operators.upsert import path_exists, upsert_table
 from envseries.plans import flu as flu_plan
 from envseries.sources import replies as rp
 from envseries.sources.schemas import FLU_LANDED_SCHEMA, PM25_SCHEMA
-from envseries.streaming.common import read_epochs, run_available, write_epoch_once
+from envseries.streaming.common import BatchBudget, read_epochs, run_until_done_or_stopped, write_epoch_once
 from envseries.sources import tables as tb
 
 FLU_LATEST_COLUMNS = ("region", "epiweek", "week_start", "wili", "ili", "num_ili", "num_patients",
@@ -19,7 +19,8 @@ FLU_LATEST_COLUMNS = ("region", "epiweek", "week_start", "wili", "ili", "num_ili
 
 
 def flu_release_stream_latest(spark: SparkSession, landing: str, work: str,
-                              max_files_per_trigger: int | None = None) -> str:
+                              max_files_per_trigger: int | None = None,
+                              stop_after_batches: int | None = None) -> str:
     """Keep the latest release per (region, epiweek) as flu replies land; returns the result folder.
 
     The per-key maximum in release order is a streaming aggregation whose
@@ -37,7 +38,10 @@ def flu_release_stream_latest(spark: SparkSession, landing: str, work: str,
         F.struct(*payload).alias("_p"))).alias("_top"))
     result = f"{work}/latest"
 
+    budget = BatchBudget(stop_after_batches)
+
     def process(batch: DataFrame, epoch: int) -> None:
+        budget.take()
         rows = batch.select("region", "epiweek", *[F.col(f"_top._p.{c}").alias(c) for c in payload])
         if not path_exists(spark, result):
             tb.write_partitioned(rows, result, "week_start", F.col("week_start"), ["region", "epiweek"])
@@ -45,7 +49,7 @@ def flu_release_stream_latest(spark: SparkSession, landing: str, work: str,
             upsert_table(spark, result, rows, ["region", "epiweek"], "week_start", F.col("week_start"),
                          ["region", "epiweek"], list(FLU_LATEST_COLUMNS))
 
-    run_available(best.writeStream.outputMode("update").foreachBatch(process), f"{work}/checkpoint")
+    run_until_done_or_stopped(best.writeStream.outputMode("update").foreachBatch(process), f"{work}/checkpoint")
     return result
 
 
@@ -88,7 +92,8 @@ def flag_late(rows: DataFrame, before_max: F.Column | None, late_after_hours: in
 
 
 def pm25_hourly_stream_rollup(spark: SparkSession, landing: str, work: str,
-                              max_files_per_trigger: int | None = None) -> str:
+                              max_files_per_trigger: int | None = None,
+                              stop_after_batches: int | None = None) -> str:
     """Hourly PM2.5 per site from readings landing in arrival order, counting late rows.
 
     Each micro-batch writes its partial sums and its greatest time once per
@@ -103,7 +108,10 @@ def pm25_hourly_stream_rollup(spark: SparkSession, landing: str, work: str,
         F.col("_metadata.file_name").alias("_fname"), F.col("_metadata.row_index").alias("_row"))
     partials, maxima = f"{work}/partials", f"{work}/maxima"
 
+    budget = BatchBudget(stop_after_batches)
+
     def process(batch: DataFrame, epoch: int) -> None:
+        budget.take()
         files = sorted(tuple(r) for r in batch.select("_mtime", "_fname").distinct().collect())
         rank = spark.createDataFrame([(m, f, i) for i, (m, f) in enumerate(files)], "_mtime timestamp, _fname string, _file int")
         rows = batch.join(F.broadcast(rank), ["_mtime", "_fname"]).filter(F.col("datetime_utc").isNotNull())
@@ -115,7 +123,7 @@ def pm25_hourly_stream_rollup(spark: SparkSession, landing: str, work: str,
         write_epoch_once(part, partials, epoch)
         write_epoch_once(rows.agg(F.max("datetime_utc").alias("max_ts")), maxima, epoch)
 
-    run_available(stream.writeStream.foreachBatch(process), f"{work}/checkpoint")
+    run_until_done_or_stopped(stream.writeStream.foreachBatch(process), f"{work}/checkpoint")
     return partials
 
 

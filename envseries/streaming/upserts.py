@@ -25,7 +25,7 @@ from envseries.plans import ingest as ing
 from envseries.sources import replies as rp
 from envseries.sources import tables as tb
 from envseries.sources.schemas import PM25_COLUMNS, PM25_KEY, PM25_STAGING_SCHEMA, WEATHER_COLUMNS, WEATHER_KEY, WEATHER_LANDED_SCHEMA
-from envseries.streaming.common import read_epochs, run_available, write_epoch_once
+from envseries.streaming.common import BatchBudget, read_epochs, run_until_done_or_stopped, write_epoch_once
 
 
 def merge_batch_into(spark: SparkSession, batch: DataFrame, *, base_path: str, state_path: str, live_path: str,
@@ -86,32 +86,18 @@ def pm25_stream_upsert(spark: SparkSession, stored: DataFrame, landing: str, wor
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing)
-    seen = {"n": 0}
+    budget = BatchBudget(stop_after_batches)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        if stop_after_batches is not None and seen["n"] >= stop_after_batches:
-            raise _Stop()
-        seen["n"] += 1
+        budget.take()
         merge_batch_into(spark, tb.pm25_cast_rename(batch), base_path=base, state_path=state, live_path=live,
                          keys=PM25_KEY, order=ing.pm25_batch_order(), columns=PM25_COLUMNS, part_col=part_col,
                          part_value=part_value, cluster=ing.PM25_CLUSTER)
 
-    _run(stream.writeStream.foreachBatch(process), f"{work}/checkpoint")
+    run_until_done_or_stopped(stream.writeStream.foreachBatch(process), f"{work}/checkpoint")
     return live
 
 
-class _Stop(Exception):
-    """Raised inside a micro-batch to simulate a stop between batches."""
-
-
-def _run(writer, checkpoint: str) -> None:
-    try:
-        run_available(writer, checkpoint)
-    except Exception as e:
-        if "_Stop" not in str(e) and not isinstance(e, _Stop):
-            raise
-
-
 # Weather replies into the stored daily table.
 
 
@@ -136,13 +122,11 @@ def weather_stream_ingest(spark: SparkSession, points: DataFrame, stored: DataFr
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing)
-    seen = {"n": 0}
+    budget = BatchBudget(stop_after_batches)
     cols = [*WEATHER_COLUMNS, "arrival", "pos"]
 
     def process(batch: DataFrame, epoch: int) -> None:
-        if stop_after_batches is not None and seen["n"] >= stop_after_batches:
-            raise _Stop()
-        seen["n"] += 1
+        budget.take()
         replies = rp.weather_replies(batch)
         bad = rp.with_usable(batch, "weather_landed").join(
             replies.filter(~F.col("ragged")).select("arrival"), "arrival", "left_anti")
@@ -158,7 +142,7 @@ def weather_stream_ingest(spark: SparkSession, points: DataFrame, stored: DataFr
                          order=[F.col("arrival"), F.col("pos")], columns=cols, part_col=part_col,
                          part_value=part_value, cluster=ing.WEATHER_CLUSTER, table_columns=WEATHER_COLUMNS)
 
-    _run(stream.writeStream.foreachBatch(process), f"{work}/checkpoint")
+    run_until_done_or_stopped(stream.writeStream.foreachBatch(process), f"{work}/checkpoint")
     return live
 
 
