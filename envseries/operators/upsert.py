@@ -37,13 +37,26 @@ def one_per_key(batch: DataFrame, keys: Sequence[str], order: Sequence[Column] |
 def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stored rows whose key is not in the batch, then the batch rows.
 
-    Every stored copy of a batch key is replaced; a stored row with a NULL key
-    part matches nothing and stays.  Columns follow ``target``.
+    Every stored copy of a batch key is replaced.  A batch row with a NULL key
+    part matches no key; it only replaces stored rows that are exact copies of
+    it, so merging the same batch again changes nothing, while other stored
+    rows with NULL key parts stay.  Columns follow ``target``.
     """
     keys = list(keys)
+    cols = list(target.columns)
+    batch = batch.select(*cols)
     batch_keys = batch.select(*keys).dropna().distinct()
     kept = target.join(batch_keys, keys, "left_anti")
-    return kept.unionByName(batch.select(*target.columns))
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    loose = batch.filter(any_null).distinct().alias("_b")
+    same = None
+    for c in cols:
+        eq = F.col(f"_t.{c}").eqNullSafe(F.col(f"_b.{c}"))
+        same = eq if same is None else same & eq
+    kept = kept.alias("_t").join(loose, same, "left_anti").select(*[F.col(f"_t.{c}").alias(c) for c in cols])
+    return kept.unionByName(batch)
 
 
 def hadoop_delete(spark: SparkSession, path: str) -> None:
