@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envseries.llm.components import components
-from envseries.llm.tables import stored
+from envseries.llm.tables import split_by_ids, stored
 from envseries.llm.text import LOWER, Texts, hashes, mapped, mix, shingles, texts, words
 from envseries.session import read_table
 
@@ -178,7 +178,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stored(some.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("least")).select("set_a", "set_b", "least.*"), "classes")
     compared = stored(_comparisons(_meetings(_postings(classes))), "comparisons")
     # A document's repeated rows would only be compared with themselves.
-    met = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(compared, "doc_id")
+    some, _ = split_by_ids(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), compared)
+    met = some.join(compared, "doc_id")
     links = met.groupBy("place", "left", "right").applyInArrow(_compare, "a long, b long")
     reached = components(links)
     found = classes.join(reached, classes["doc_id"] == reached["node"], "left").select(
@@ -189,9 +190,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each group of near duplicates: that with the smallest ``doc_id``."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One row of ``docs`` for each group of near duplicates: that with the smallest ``doc_id``.
+
+    Of repeated rows of that id one stays.  Rows without an id stay.
+    """
+    found = stored(near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"), "decisions")
+    some, rest = split_by_ids(docs, found)
+    chosen = some.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return rest.union(chosen.where("doc_id is not null").dropDuplicates(["doc_id"])).union(chosen.where("doc_id is null"))
 
 
 def find_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envseries.llm.tables import stored
+from envseries.llm.tables import split_by_ids, stored
 from envseries.llm.text import LOWER, as_array, hashes, mapped, texts, words
 from envseries.session import read_table
 
@@ -211,18 +211,19 @@ def sanitise(docs: DataFrame) -> DataFrame:
 
     Only texts that hold any are changed.  A null text stays null.
     """
-    spans = find_private(docs).where("spans != ''").groupBy("doc_id").agg(F.max("spans").alias("spans"))
-    packed = docs.select(F.col("doc_id").cast("long").alias("own_id"), "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"))
-    schema = docs.schema
+    spans = stored(find_private(docs).where("spans != ''").groupBy("doc_id").agg(F.max("spans").alias("spans")), "spans")
+    some, rest = split_by_ids(docs, spans)
+    packed = some.select(F.col("doc_id").cast("long").alias("own_id"), "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"))
 
     def run(batches):
         for batch in batches:
             text = [t if s is None or t is None else _cleaned(t, s) for t, s in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(text, pa.string()), batch.column(2)], names=["text", "row"])
 
-    rest = packed.join(spans, F.col("own_id") == spans["doc_id"], "left").select("text", "spans", "row")
+    joined = packed.join(spans, F.col("own_id").eqNullSafe(spans["doc_id"]), "left").select("text", "spans", "row")
     kind = packed.schema["row"].dataType.simpleString()
-    return rest.mapInArrow(run, f"text string, row {kind}").select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in schema.names))
+    changed = joined.mapInArrow(run, f"text string, row {kind}")
+    return rest.union(changed.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)))
 
 
 def find_private_documents(spark: SparkSession, base: str) -> DataFrame:

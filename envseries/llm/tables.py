@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from envseries.session import new_work_dir
 
+#: Bits of the bitmap that stands for a set of ids (4 MB), and of each part that Spark builds.
+MARKS, PART_MARKS = 1 << 25, 1 << 15
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
@@ -16,3 +24,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``docs`` into rows whose ``doc_id`` may be in ``ids``, and rows for which it surely isn't.
+
+    Only the first part then needs a join, so the other rows' texts aren't shuffled.  The ids mark a
+    bitmap by their hash; its size is fixed, however many there are, and a mark may stand for others.
+    """
+    spot = (F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(MARKS)) + 1).alias("spot")
+    parts = ids.select(spot).groupBy(F.bitmap_bucket_number("spot").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("marks")).collect()
+    marks = np.zeros((MARKS // PART_MARKS, PART_MARKS // 8), np.uint8)
+    for row in parts:
+        marks[row["part"] - 1] = np.frombuffer(row["marks"], np.uint8)
+    marks = marks.ravel()
+
+    def rows(marked: int) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = batch.column(batch.num_columns - 1).to_numpy() - 1
+                yield batch.filter(pa.array((marks[at >> 3] >> (at & 7)) & 1 == marked)).select(range(batch.num_columns - 1))
+
+        return docs.select("*", spot).mapInArrow(run, docs.schema)
+
+    return rows(1), rows(0)
