@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envseries.llm import crf
+from envseries.llm.tables import in_arrow
 from envseries.llm.text import Texts, mapped, texts, words
 from envseries.session import read_table
 
@@ -75,7 +76,7 @@ def identify(docs: DataFrame, field: crf.Field) -> DataFrame:
         found = [_predict(block, field) for block in texts(batch.column(2))]
         return ids | {"lang_pred": [x for f in found for x in f[0]], "score": np.concatenate([f[1] for f in found])}
 
-    return docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), F.col("text").cast("string")).mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), F.col("text").cast("string")).transform(in_arrow,
         mapped(columns, schema), "doc_id long, held_out boolean, lang_pred string, score double")
 
 
@@ -93,7 +94,7 @@ def keep_identified(docs: DataFrame, field: crf.Field, least: float = 0.5) -> Da
             if any(kept):
                 yield batch.filter(pa.array(kept, pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.transform(in_arrow, run, docs.schema)
 
 
 def language_runs(docs: DataFrame, field: crf.Field) -> DataFrame:
@@ -115,7 +116,7 @@ def language_runs(docs: DataFrame, field: crf.Field) -> DataFrame:
             out["lang"] += [field.labels[k] for k in best[start]]
         return out
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).transform(in_arrow,
         mapped(columns, schema), "doc_id long, first_word long, n_words long, lang string")
 
 

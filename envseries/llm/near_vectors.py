@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from envseries.llm import hnsw
 from envseries.llm.components import components
-from envseries.llm.tables import stored
+from envseries.llm.tables import in_arrow, stored
 from envseries.llm.text import mapped
 from envseries.session import read_table
 
@@ -35,7 +35,7 @@ def _packed(vectors: DataFrame) -> DataFrame:
 
     return (vectors.where("label is not null and vec_id is not null and embedding is not null")
             .select(F.col("vec_id").cast("long"), F.col("label").cast("string"), "embedding")
-            .mapInArrow(mapped(columns, schema), "vec_id long, label string, vector binary").where("vector is not null"))
+            .transform(in_arrow, mapped(columns, schema), "vec_id long, label string, vector binary").where("vector is not null"))
 
 
 def _units(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envseries.llm.tables import stored
+from envseries.llm.tables import in_arrow, stored
 from envseries.llm.tokens import count_tokens, default_tokenizer
 from envseries.session import read_table
 
@@ -91,7 +91,7 @@ def pack_documents(lengths: DataFrame, capacities: tuple = CAPACITIES, group_row
         columns = [table["doc_id"].combine_chunks().take(pa.array(row)), start, piece, *(pa.array(c, mask=piece == 0) for c in packed)]
         yield from pa.table([c.combine_chunks() if isinstance(c, pa.ChunkedArray) else pa.array(c) for c in columns], schema=schema).to_batches(50_000)
 
-    return lengths.repartition(groups).mapInArrow(run, ", ".join(f"{n} long" for n in names))
+    return lengths.repartition(groups).transform(in_arrow, run, ", ".join(f"{n} long" for n in names))
 
 
 def pack_all_documents(spark: SparkSession, base: str) -> DataFrame:

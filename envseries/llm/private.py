@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envseries.llm.tables import split_by_ids, stored
-from envseries.llm.text import LOWER, as_array, hashes, mapped, texts, words
+from envseries.llm.tables import in_arrow, split_by_ids, stored
+from envseries.llm.text import LOWER, hashes, mapped, texts, words
 from envseries.session import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -26,6 +26,8 @@ KINDS = ("email", "ip", "card", "phone")
 NEAR_WORDS = 6
 #: A term must be near an entity in so many different contexts; copies of one text are one context.
 LEAST_CONTEXTS = 3
+#: A task counts about so many different terms before it passes them on.
+COUNTED_TERMS = 1_000_000
 #: From this disclosure on a term is generalised, and from the second on removed.
 GENERALISE, REMOVE = 0.8, 0.95
 
@@ -120,7 +122,7 @@ def find_entities(docs: DataFrame) -> DataFrame:
                     near[row] = _neighbours(text, spans)
         return {"doc_id": batch.column(0), "base": base, "near": near} | {f"n_{k}": c for k, c in zip(KINDS, counts)}
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).transform(in_arrow,
         mapped(columns, schema), f"doc_id long, {', '.join(f'n_{k} long' for k in KINDS)}, base string, near {NEAR}")
 
 
@@ -130,7 +132,12 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
     edge = np.zeros(256, bool)
     edge[list(_EDGE.encode())] = True
 
+    def counted(terms: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct, place = np.unique(terms, return_inverse=True)
+        return distinct, np.bincount(place, n, len(distinct)).astype(np.int64)
+
     def run(batches):
+        terms, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             found = []
             for block in texts(batch.column(0)):
@@ -146,11 +153,15 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
                 new = np.ones(len(keys), bool)
                 new[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
                 found.append(keys[new])
-            if found:
-                terms, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([as_array(terms.view(np.int64), pa.int64()), as_array(n, pa.int64())], schema=schema)
+            new = np.concatenate([np.zeros(0, np.uint64), *found])
+            terms, n = counted(np.concatenate([terms, new]), np.concatenate([n, np.ones(len(new), np.int64)]))
+            if len(terms) > COUNTED_TERMS:
+                yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], schema=schema)
+                terms, n = terms[:0], n[:0]
+        if len(terms):
+            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], schema=schema)
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    return docs.select(F.col("text").cast("string")).transform(in_arrow, run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
 def telling_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
@@ -222,7 +233,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
 
     joined = packed.join(spans, F.col("own_id").eqNullSafe(spans["doc_id"]), "left").select("text", "spans", "row")
     kind = packed.schema["row"].dataType.simpleString()
-    changed = joined.mapInArrow(run, f"text string, row {kind}")
+    changed = joined.transform(in_arrow, run, f"text string, row {kind}")
     return rest.union(changed.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)))
 
 

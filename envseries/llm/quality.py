@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envseries.llm import trees
+from envseries.llm.tables import in_arrow
 from envseries.llm.text import SPACE, Texts, hashes, mapped, mix, shingles, texts, words
 from envseries.session import read_table
 
@@ -83,7 +84,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
         features = np.concatenate([p[1] for p in parts])
         return {"doc_id": batch.column(0), "features": list(features)} | {c: np.concatenate([p[0][c] for p in parts]) for c in COUNTS}
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).transform(in_arrow,
         mapped(columns, schema), f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, features array<double>")
 
 
@@ -111,7 +112,7 @@ def judge(docs: DataFrame, forest: trees.Forest, least: float = 0.5) -> DataFram
     schema = pa.schema([("doc_id", pa.int64()), *((c, pa.int64()) for c in COUNTS), ("score", pa.float64())])
     failed = F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     return (document_statistics(docs)
-            .mapInArrow(mapped(score, schema), f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, score double")
+            .transform(in_arrow, mapped(score, schema), f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, score double")
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least))
             .select("doc_id", *COUNTS, "base_failed", "kept", "score"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from envseries.session import new_work_dir
 
+ARROW_BYTES = 8 << 20
 #: Bits of the bitmap that stands for a set of ids (4 MB), and of each part that Spark builds.
 MARKS, PART_MARKS = 1 << 25, 1 << 15
 
@@ -26,6 +27,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_arrow(df: DataFrame, run: Callable, schema: object) -> DataFrame:
+    """``df.mapInArrow(run, schema)`` with batches limited by bytes, so that long texts don't add up."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
+    return df.mapInArrow(run, schema)
+
+
 def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split ``docs`` into rows whose ``doc_id`` may be in ``ids``, and rows for which it surely isn't.
 
@@ -46,6 +53,6 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
                 at = batch.column(batch.num_columns - 1).to_numpy() - 1
                 yield batch.filter(pa.array((marks[at >> 3] >> (at & 7)) & 1 == marked)).select(range(batch.num_columns - 1))
 
-        return docs.select("*", spot).mapInArrow(run, docs.schema)
+        return docs.select("*", spot).transform(in_arrow, run, docs.schema)
 
     return rows(1), rows(0)

@@ -11,15 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from envseries.llm.tables import in_arrow
 from envseries.llm.text import Texts, hashes, mapped, texts, words
 from envseries.session import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 #: Texts are encoded in batches of about so many bytes.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 #: A task remembers the counts of at most so many different pieces, then starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 
 STOPS = ".,;:!?"
 STOP = np.zeros(256, bool)
@@ -118,7 +119,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = TOKEN_LIMIT) -> D
         yield from mapped(columns, schema)(batches)
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")
+            .transform(in_arrow, run, "doc_id long, n_bytes long, n_tokens long")
             .withColumn("over_limit", F.col("n_tokens") > limit))
 
 

@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envseries.llm.tables import stored
+from envseries.llm.tables import in_arrow, stored
 from envseries.operators.ranking import global_rank
 from envseries.session import new_work_dir, read_table
 
@@ -89,7 +89,7 @@ def _records(pages: DataFrame, starts: np.ndarray) -> DataFrame:
                     rows.append((part, page, digest, None, False, len(payload), url, _record("response", page, url, digest, len(payload), payload)))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return pages.mapInArrow(run, "part long, page_id long, digest binary, refers_to long, note boolean, length long, url string, record binary")
+    return pages.transform(in_arrow, run, "part long, page_id long, digest binary, refers_to long, note boolean, length long, url string, record binary")
 
 
 def _write(folder: str, file_bytes: int):
@@ -170,9 +170,9 @@ def write_archives(pages: DataFrame, folder: str, range_pages: int = RANGE_PAGES
     records = _records(pages.withColumns({"digest": F.lit(None).cast("binary"), "refers_to": F.lit(None).cast("long")}).unionByName(notes, True), starts)
     # A note on a page sorts just before it, so the writer needs no join with the payloads.
     ordered = records.repartitionById(len(starts) + 1, F.col("part").cast("int")).sortWithinPartitions("part", "page_id", "digest", F.col("note").desc())
-    written = stored(ordered.mapInArrow(_write(folder, file_bytes), MANIFEST), "written")
+    written = stored(ordered.transform(in_arrow, _write(folder, file_bytes), MANIFEST), "written")
     files = max(1, written.count())
-    published = written.repartition(files).mapInArrow(_publish(), MANIFEST)
+    published = written.repartition(files).transform(in_arrow, _publish(), MANIFEST)
     published.write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
@@ -229,7 +229,7 @@ def read_archives(manifest: DataFrame, payloads: bool = True) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return manifest.select("path").repartition(max(1, manifest.count())).mapInArrow(run, RECORD)
+    return manifest.select("path").repartition(max(1, manifest.count())).transform(in_arrow, run, RECORD)
 
 
 def archive_pages(spark: SparkSession, base: str) -> DataFrame:
