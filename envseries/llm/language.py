@@ -29,8 +29,11 @@ def held_out() -> Column:
 
 def fit_language(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> crf.Field:
     """Learn from ``text`` and ``lang`` of documents that are not held out."""
-    rows = (docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= TRAINING_CHARS))
-            .select(F.xxhash64("doc_id").alias("place"), "text", "lang").orderBy("place", "text", "lang").limit(training_rows).collect())
+    place = F.xxhash64("doc_id").alias("place")
+    usable = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= TRAINING_CHARS)).select(place, "text", "lang")
+    # The last place first, so that tasks send no more texts to the driver than it keeps.
+    last = usable.select("place").orderBy("place").limit(training_rows).agg(F.max("place")).first()[0]
+    rows = usable.where(F.col("place") <= F.lit(last)).orderBy("place", "text", "lang").limit(training_rows).collect()
     return crf.fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
