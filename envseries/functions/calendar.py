@@ -64,10 +64,8 @@ def utc_hour(ts: ColumnOrName) -> Column:
     return F.timestamp_micros(F.floor(micros / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
 
 
-def utc_midnight(d: ColumnOrName) -> Column:
-    """Midnight UTC at the start of a date, as a timestamp."""
-    return F.timestamp_seconds(F.unix_date(_col(d)).cast("long") * 86400)
-
+#: White space that may surround a value.
+BLANKS = " \t\n\r\x0b\f"
 
 _OFFSET = r"([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$"
 _DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -77,10 +75,11 @@ _ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-
 def parse_iso_utc(text: ColumnOrName) -> Column:
     """ISO-8601 text to a timestamp; an offset is honoured and none means UTC.
 
-    'T' or a space may separate date and time, a fraction is optional, and
-    surrounding white space is ignored.  Empty or unreadable text gives NULL.
+    'T' or a space may separate date and time, seconds and a fraction are
+    optional, and surrounding white space is ignored.  Empty or unreadable text gives NULL.
     """
-    t = F.trim(_col(text))
+    t = F.upper(F.trim(_col(text), F.lit(BLANKS)))
+    t = F.regexp_replace(t, r"([T ][0-9]{2}:[0-9]{2})(?=$|Z|[+-])", "$1:00")
     with_zone = (
         F.when(t.rlike(_DATE_ONLY), F.concat(t, F.lit("T00:00:00Z")))
         .when(t.rlike(_OFFSET), t)
@@ -95,7 +94,7 @@ def parse_release(text: ColumnOrName) -> Column:
     Accepts 'YYYY-MM-DD' (midnight UTC), ISO date-time with optional fraction
     and offset, and 'MM/DD/YYYY' (midnight UTC); anything else is NULL.
     """
-    t = F.trim(_col(text))
+    t = F.trim(_col(text), F.lit(BLANKS))
     us_date = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
     as_iso = F.when(t.rlike(us_date), F.regexp_replace(t, us_date, "$3-$1-$2")).otherwise(t)
     return parse_iso_utc(as_iso)
@@ -116,8 +115,3 @@ def lit_ts(ts: _dt.datetime) -> Column:
 def week_monday_py(week: int) -> _dt.date:
     """Monday of an ISO week number, for literal parameters."""
     return _dt.date.fromisocalendar(week // 100, week % 100, 1)
-
-
-def week_of_py(d: _dt.date) -> int:
-    y, w, _ = d.isocalendar()
-    return y * 100 + w

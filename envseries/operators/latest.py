@@ -29,13 +29,3 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     )
     agg = F.min(packed) if lowest else F.max(packed)
     return df.groupBy(*keys).agg(agg.alias("_top")).select(*keys, *[F.col(f"_top._p.{c}").alias(c) for c in columns])
-
-
-def nulls_highest(c: Column) -> list[Column]:
-    """Order fields that rank NULL above every value, then larger values higher."""
-    return [c.isNull().cast("int"), c]
-
-
-def desc(c: Column) -> Column:
-    """Order field that ranks smaller numbers higher."""
-    return -c

@@ -61,16 +61,3 @@ def week_chunks(df: DataFrame, start_week: ColumnOrName, end_week: ColumnOrName,
         .withColumn(out_end, iso_epiweek(F.least(F.date_add("_c", 7 * size - 7), F.col("_b"))))
         .drop("_b", "_c")
     )
-
-
-def date_chunks(df: DataFrame, start: ColumnOrName, end: ColumnOrName, size_days: int,
-                out_start: str = "chunk_start", out_end: str = "chunk_end") -> DataFrame:
-    """Cut each row's day range into pieces of at most ``size_days`` days."""
-    _check_size(size_days)
-    a, b = _col(start), _col(end)
-    starts = _guarded_sequence(a, b, F.expr(f"INTERVAL {size_days} DAYS"))
-    return (
-        df.select(*df.columns, b.alias("_b"), F.explode(starts).alias(out_start))
-        .withColumn(out_end, F.least(F.date_add(out_start, size_days - 1), F.col("_b")))
-        .drop("_b")
-    )

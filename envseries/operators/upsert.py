@@ -3,10 +3,10 @@
 A merge is ``target`` minus the rows whose key is in the batch, plus the
 batch.  Written to a table, only the partitions that hold batch keys are read
 and rewritten, with dynamic partition overwrite: Spark writes the new
-partition files to a staging folder and swaps them in when the whole job
-commits, so the old files stay readable until then, a failed or interrupted
-run leaves the table as it was, and a rerun of the same batch gives the same
-table.
+partition files to a staging folder and swaps them in, partition by partition,
+when the whole job has succeeded.  A run that fails before that leaves the
+table as it was; one that is cut off during the swap can leave partitions
+missing, so keep the batch until the merge has returned.
 """
 
 from __future__ import annotations
@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from envseries.operators.latest import top_per_key
 
 
+#: The folder value that Spark gives rows without a partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 class DuplicateKeyError(ValueError):
     """The batch holds a key more than once and no order says which row wins."""
 
@@ -37,33 +41,22 @@ def one_per_key(batch: DataFrame, keys: Sequence[str], order: Sequence[Column] |
 def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stored rows whose key is not in the batch, then the batch rows.
 
-    Every stored copy of a batch key is replaced.  A batch row with a NULL key
-    part matches no key; it only replaces stored rows that are exact copies of
-    it, so merging the same batch again changes nothing, while other stored
-    rows with NULL key parts stay.  Columns follow ``target``.
+    Every stored copy of a batch key is replaced.  A row with a NULL key part
+    matches no key: stored ones stay with their repeats, and one of the batch
+    is added unless the table holds an exact copy, so merging the same batch
+    again changes nothing.  Columns follow ``target``.
     """
-    keys = list(keys)
-    cols = list(target.columns)
+    keys, cols = list(keys), list(target.columns)
     batch = batch.select(*cols)
-    batch_keys = batch.select(*keys).dropna().distinct()
-    kept = target.join(batch_keys, keys, "left_anti")
-    any_null = F.lit(False)
+    loose = F.lit(False)
     for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    loose = batch.filter(any_null).distinct().alias("_b")
-    same = None
+        loose = loose | F.col(k).isNull()
+    kept = target.join(batch.select(*keys).dropna().distinct(), keys, "left_anti").select(*cols)
+    same = F.lit(True)
     for c in cols:
-        eq = F.col(f"_t.{c}").eqNullSafe(F.col(f"_b.{c}"))
-        same = eq if same is None else same & eq
-    kept = kept.alias("_t").join(loose, same, "left_anti").select(*[F.col(f"_t.{c}").alias(c) for c in cols])
-    return kept.unionByName(batch)
-
-
-def hadoop_delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        same = same & F.col(f"_b.{c}").eqNullSafe(F.col(f"_t.{c}"))
+    new = batch.filter(loose).distinct().alias("_b").join(target.filter(loose).alias("_t"), same, "left_anti")
+    return kept.unionByName(batch.filter(~loose)).unionByName(new.select(*cols))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -112,11 +105,11 @@ def read_partitions(spark: SparkSession, path: str, partition_col: str, values,
     touching many partitions costs one listing, not one call per partition.
     """
     present = partition_dirs(spark, path)
-    names = [f"{partition_col}={v}" for v in values]
+    names = [f"{partition_col}={NULL_PARTITION if v is None else v}" for v in values]
     dirs = [f"{path.rstrip('/')}/{n}" for n in names if n in present]
     if not dirs:
         return spark.createDataFrame([], schema)
-    return spark.read.option("basePath", path).parquet(*dirs)
+    return spark.read.schema(schema).option("basePath", path).parquet(*dirs)
 
 
 def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envseries import settings
-from envseries.functions.calendar import lit_ts, utc_date
+from envseries.functions.calendar import epiweek_start, lit_ts, utc_date
 from envseries.operators.latest import top_per_key
 from envseries.operators.upsert import one_per_key, upsert_table
 from envseries.plans import coverage as cov
@@ -24,7 +24,7 @@ from envseries.session import cut_lineage
 from envseries.sources import replies as rp
 from envseries.sources import tables as tb
 from envseries.sources.schemas import (
-    FLU_COLUMNS, FLU_KEY, PM25_COLUMNS, PM25_KEY, WEATHER_COLUMNS, WEATHER_KEY,
+    FLU_COLUMNS, FLU_KEY, FLU_SCHEMA, PM25_COLUMNS, PM25_KEY, PM25_SCHEMA, WEATHER_COLUMNS, WEATHER_KEY, WEATHER_SCHEMA,
 )
 
 WEATHER_WINDOW = ["point_id", "chunk_start", "chunk_end"]
@@ -108,7 +108,7 @@ def upsert_weather_table(spark: SparkSession, path: str, batch: DataFrame, grain
 
 
 def read_weather_table(spark: SparkSession, path: str) -> DataFrame:
-    return tb.read_partitioned(spark, path, WEATHER_COLUMNS)
+    return tb.read_partitioned(spark, path, WEATHER_SCHEMA)
 
 
 def ingest_weather(spark: SparkSession, points: DataFrame, stored: DataFrame, landed: DataFrame,
@@ -184,21 +184,23 @@ def flu_fill(stored: DataFrame, landed: DataFrame, lo_week: int = settings.WEEK_
 
 
 FLU_CLUSTER = ("region", "epiweek")
+#: Derived from the key and not from the row's own ``week_start``, so that equal keys share a partition.
+FLU_PART = "week_monday"
 
 
 def create_flu_table(stored: DataFrame, path: str) -> str:
-    """Write the stored flu rows partitioned by ``week_start``, clustered by region and week."""
-    return tb.write_partitioned(stored.select(*FLU_COLUMNS), path, "week_start", F.col("week_start"), FLU_CLUSTER)
+    """Write the stored flu rows partitioned by the Monday of their week, clustered by region and week."""
+    return tb.write_partitioned(stored.select(*FLU_COLUMNS), path, FLU_PART, epiweek_start("epiweek"), FLU_CLUSTER)
 
 
 def upsert_flu_table(spark: SparkSession, path: str, batch: DataFrame) -> int:
     """Merge typed flu rows on (region, epiweek); the batch must hold one row per key."""
-    return upsert_table(spark, path, one_per_key(batch, FLU_KEY, None), FLU_KEY, "week_start",
-                        F.col("week_start"), FLU_CLUSTER, FLU_COLUMNS)
+    return upsert_table(spark, path, one_per_key(batch, FLU_KEY, None), FLU_KEY, FLU_PART,
+                        epiweek_start("epiweek"), FLU_CLUSTER, FLU_COLUMNS)
 
 
 def read_flu_table(spark: SparkSession, path: str) -> DataFrame:
-    return tb.read_partitioned(spark, path, FLU_COLUMNS)
+    return tb.read_partitioned(spark, path, FLU_SCHEMA)
 
 
 def ingest_flu(spark: SparkSession, stored: DataFrame, landed: DataFrame, table_path: str,
@@ -261,7 +263,7 @@ def upsert_pm25_table(spark: SparkSession, path: str, batch: DataFrame) -> int:
 
 
 def read_pm25_table(spark: SparkSession, path: str) -> DataFrame:
-    return tb.read_partitioned(spark, path, PM25_COLUMNS)
+    return tb.read_partitioned(spark, path, PM25_SCHEMA)
 
 
 def pm25_sweep_batch(boxes: DataFrame, location_pages: DataFrame, sensor_pages: DataFrame,

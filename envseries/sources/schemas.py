@@ -38,22 +38,6 @@ FLU_SCHEMA = T.StructType([
 FLU_KEY = ("region", "epiweek")
 FLU_COLUMNS = tuple(f.name for f in FLU_SCHEMA.fields)
 
-# An older layout of the flu table, kept to recognise and reject it.
-FLU_LEGACY_SCHEMA = T.StructType([
-    T.StructField("epiweek", T.LongType(), False),
-    T.StructField("issue", T.LongType()),
-    T.StructField("region", T.StringType(), False),
-    T.StructField("wili", T.DoubleType()),
-    T.StructField("ili", T.DoubleType()),
-    T.StructField("num_ili", T.LongType()),
-    T.StructField("num_patients", T.LongType()),
-    T.StructField("num_providers", T.LongType()),
-    T.StructField("release_date", T.DateType()),
-    T.StructField("week_start_date", T.DateType()),
-    T.StructField("inserted_at", T.TimestampType(), False),
-    T.StructField("source_url", T.StringType()),
-])
-
 PM25_SCHEMA = T.StructType([
     T.StructField("sensor_id", T.LongType()),
     T.StructField("location_id", T.LongType()),

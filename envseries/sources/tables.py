@@ -72,9 +72,9 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, partition_va
     return path
 
 
-def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The stored rows of a partitioned table, without its partition column."""
-    return spark.read.parquet(path).select(*columns)
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored rows of a partitioned table, without its partition column; none if it is still empty."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def schema_differences(existing: T.StructType, expected: T.StructType) -> list[tuple[str, str]]:

@@ -50,10 +50,10 @@ def test_align_monday(spark):
     assert one(spark, align_monday(F.lit(D(2024, 1, 3)))) == D(2024, 1, 1)
 
 
-def test_month_windows_leap_february(spark):
-    df = spark.createDataFrame([(D(2024, 1, 15), D(2024, 3, 10))], "a date, b date")
+def test_month_windows_over_a_year_end(spark):
+    df = spark.createDataFrame([(D(2021, 11, 30), D(2022, 1, 1)), (D(2022, 6, 9), D(2022, 6, 9))], "a date, b date")
     got = sorted(tuple(r) for r in S.month_windows(df, "a", "b").select("window_start", "window_end").collect())
-    assert got == [(D(2024, 1, 15), D(2024, 1, 31)), (D(2024, 2, 1), D(2024, 2, 29)), (D(2024, 3, 1), D(2024, 3, 10))]
+    assert got == [(D(2021, 11, 30), D(2021, 11, 30)), (D(2021, 12, 1), D(2021, 12, 31)), (D(2022, 1, 1), D(2022, 1, 1)), (D(2022, 6, 9), D(2022, 6, 9))]
 
 
 def test_day_spine_reversed_is_empty(spark):
@@ -61,15 +61,15 @@ def test_day_spine_reversed_is_empty(spark):
     assert S.day_spine(df, "a", "b").count() == 0
 
 
-def test_week_spine_inclusive(spark):
-    df = spark.createDataFrame([(202401, 202403)], "a long, b long")
-    assert sorted(r.epiweek for r in S.week_spine(df, "a", "b").collect()) == [202401, 202402, 202403]
+def test_week_spine_over_a_long_year(spark):
+    df = spark.createDataFrame([(202651, 202702)], "a long, b long")
+    assert sorted(r.epiweek for r in S.week_spine(df, "a", "b").collect()) == [202651, 202652, 202653, 202701, 202702]
 
 
-def test_week_chunks_across_year_end(spark):
-    df = spark.createDataFrame([(202052, 202102)], "a long, b long")
-    got = sorted(tuple(r) for r in S.week_chunks(df, "a", "b", 3).select("chunk_start", "chunk_end").collect())
-    assert got == [(202052, 202101), (202102, 202102)]
+def test_week_chunks_over_a_long_year(spark):
+    df = spark.createDataFrame([(202650, 202703)], "a long, b long")
+    got = sorted(tuple(r) for r in S.week_chunks(df, "a", "b", 5).select("chunk_start", "chunk_end").collect())
+    assert got == [(202650, 202701), (202702, 202703)]
 
 
 def test_week_chunks_rejects_size_below_one(spark):
@@ -78,32 +78,25 @@ def test_week_chunks_rejects_size_below_one(spark):
         S.week_chunks(df, "a", "b", 0)
 
 
-def test_day_ranges_literal(spark):
-    days = [D(2024, 1, d) for d in (1, 2, 4, 5, 7, 7)]
-    df = spark.createDataFrame([("p", d) for d in days], "point_id string, date date")
-    got = sorted((r.run_start, r.run_end, r.days) for r in cov.day_ranges(df).collect())
-    assert got == [(D(2024, 1, 1), D(2024, 1, 2), 2), (D(2024, 1, 4), D(2024, 1, 5), 2), (D(2024, 1, 7), D(2024, 1, 7), 1)]
-
-
-def test_gap_windows_literal_and_month_split(spark):
-    points = spark.createDataFrame([("p",), ("empty",)], "point_id string")
-    stored = spark.createDataFrame([("p", D(2024, 1, d)) for d in (1, 2, 4)], "point_id string, date date")
-    got = sorted((r.point_id, r.chunk_start, r.chunk_end) for r in
-                 cov.gap_windows(points, stored, D(2024, 1, 1), D(2024, 1, 6)).collect())
-    assert got == [("empty", D(2024, 1, 1), D(2024, 1, 6)), ("p", D(2024, 1, 3), D(2024, 1, 3)),
-                   ("p", D(2024, 1, 5), D(2024, 1, 6))]
-    stored2 = spark.createDataFrame([("p", D(2024, 1, 29)), ("p", D(2024, 2, 3))], "point_id string, date date")
-    got2 = sorted((r.chunk_start, r.chunk_end) for r in
-                  cov.gap_windows(points.filter("point_id = 'p'"), stored2, D(2024, 1, 29), D(2024, 2, 3)).collect())
-    assert got2 == [(D(2024, 1, 30), D(2024, 1, 31)), (D(2024, 2, 1), D(2024, 2, 2))]
-
-
-def test_flu_gap_chunks_cover_range(spark):
-    regions = spark.createDataFrame([("ca",)], "region string")
-    stored = spark.createDataFrame([], "region string, epiweek long")
-    got = sorted((r.chunk_start, r.chunk_end) for r in
-                 cov.flu_gap_chunks(regions, stored, 202401, 202408, 3).collect())
-    assert got == [(202401, 202403), (202404, 202406), (202407, 202408)]
+def test_day_ranges_per_point(spark):
+    days = [("reno", D(2023, 2, 27)), ("elko", D(2023, 2, 28)), ("reno", D(2023, 3, 1)), ("reno", D(2023, 2, 28)), ("elko", D(2023, 2, 28))]
+    got = sorted((r.point_id, r.run_start, r.run_end, r.days) for r in cov.day_ranges(spark.createDataFrame(days, "point_id string, date date")).collect())
+    assert got == [("elko", D(2023, 2, 28), D(2023, 2, 28), 1), ("reno", D(2023, 2, 27), D(2023, 3, 1), 3)]
+
+
+def test_gap_windows_end_with_the_month(spark):
+    points = spark.createDataFrame([("reno",), ("elko",)], "point_id string")
+    stored = spark.createDataFrame([("reno", D(2023, 4, 28)), ("elko", D(2023, 5, 1)), ("elko", D(2023, 4, 27))], "point_id string, date date")
+    got = sorted((r.point_id, r.chunk_start, r.chunk_end) for r in cov.gap_windows(points, stored, D(2023, 4, 27), D(2023, 5, 2)).collect())
+    assert got == [("elko", D(2023, 4, 28), D(2023, 4, 30)), ("elko", D(2023, 5, 2), D(2023, 5, 2)), ("reno", D(2023, 4, 27), D(2023, 4, 27)),
+                   ("reno", D(2023, 4, 29), D(2023, 4, 30)), ("reno", D(2023, 5, 1), D(2023, 5, 2))]
+
+
+def test_flu_gap_chunks_restart_after_stored_weeks(spark):
+    regions = spark.createDataFrame([("nv",)], "region string")
+    stored = spark.createDataFrame([("nv", 202314)], "region string, epiweek long")
+    got = sorted((r.chunk_start, r.chunk_end) for r in cov.flu_gap_chunks(regions, stored, 202309, 202317, 4).collect())
+    assert got == [(202309, 202312), (202313, 202313), (202315, 202317)]
 
 
 def test_week_ranges_cross_year_end(spark):

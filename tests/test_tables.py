@@ -189,10 +189,10 @@ def test_row_count(spark, base):
 
 
 def test_schema_evolution(spark):
-    from envseries.sources.schemas import FLU_LEGACY_SCHEMA, FLU_SCHEMA
-    legacy = spark.createDataFrame([], FLU_LEGACY_SCHEMA)
+    from envseries.sources.schemas import FLU_SCHEMA
+    differing = spark.createDataFrame([], "region string, epiweek string")
     with pytest.raises(tb.SchemaConflictError):
-        tb.evolve_schema(legacy, FLU_SCHEMA)
+        tb.evolve_schema(differing, FLU_SCHEMA)
     partial = spark.createDataFrame([], "region string, epiweek bigint, extra string")
     evolved = tb.evolve_schema(partial, FLU_SCHEMA)
     assert set(evolved.columns) == set(FLU_COLUMNS) | {"extra"}
