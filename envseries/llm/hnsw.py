@@ -121,19 +121,36 @@ def build(unit: np.ndarray, seed: int = 0) -> Graph:
 def within(graph: Graph, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a query and a vector at least ``least`` alike, as a beam of this width finds them.
 
-    A query whose whole beam is that similar has more partners; its beam doubles until it has not.
+    A query whose whole beam is that similar has more partners than the beam holds.  It gets the
+    widest beam, the whole graph, which is a comparison with every vector.
     """
-    out_q, out_v = [], []
+    found = []
+    beam = min(beam, len(graph.unit))
     for a in range(0, len(queries), BATCH):
-        here, left = np.full(len(queries[a:a + BATCH]), graph.entry), np.arange(a, min(a + BATCH, len(queries)))
+        block = queries[a:a + BATCH]
+        here = np.full(len(block), graph.entry)
         for links in graph.layers[:0:-1]:
-            here = beam_search(graph.unit, links, queries[left], here, 1)[0][:, 0]
-        wide = min(beam, len(graph.unit))
-        while len(left):
-            ids, near = beam_search(graph.unit, graph.layers[0], queries[left], here, wide)
-            good = (near >= least) & (ids >= 0)
-            full = good.all(1) & (wide < len(graph.unit))
-            out_q.append(np.repeat(left[~full], good[~full].sum(1)))
-            out_v.append(ids[~full][good[~full]])
-            left, here, wide = left[full], here[full], min(2 * wide, len(graph.unit))
-    return np.concatenate([*out_q, np.zeros(0, np.int64)]), np.concatenate([*out_v, np.zeros(0, np.int64)])
+            here = beam_search(graph.unit, links, block, here, 1)[0][:, 0]
+        ids, near = beam_search(graph.unit, graph.layers[0], block, here, beam)
+        good = (near >= least) & (ids >= 0)
+        full = good.all(1)
+        asked, at = np.nonzero(good & ~full[:, None])
+        found.append((asked + a, ids[asked, at]))
+        crowded = np.flatnonzero(full)
+        asked, at = compared(graph.unit, block[crowded], least)
+        found.append((crowded[asked] + a, at))
+    return _joined(found)
+
+
+def compared(unit: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a vector at least ``least`` alike, by comparing each query with all vectors."""
+    found = []
+    for a in range(0, len(queries), BATCH):
+        asked, at = np.nonzero(queries[a:a + BATCH] @ unit.T >= least)
+        found.append((asked + a, at))
+    return _joined(found)
+
+
+def _joined(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    none = np.zeros(0, np.int64)
+    return np.concatenate([none, *(q for q, _ in found)]), np.concatenate([none, *(v for _, v in found)])

@@ -72,8 +72,7 @@ def _search(graph: hnsw.Graph, queries: np.ndarray, least: float) -> tuple[np.nd
         if truth[asked, found].sum() >= RECALL * truth.sum():
             return hnsw.within(graph, queries, least, beam)
         beam *= 2
-    parts = [np.nonzero(queries[a:a + hnsw.BATCH] @ graph.unit.T >= least) for a in range(0, len(queries), hnsw.BATCH)]
-    return np.concatenate([p[0] + k * hnsw.BATCH for k, p in enumerate(parts)]), np.concatenate([p[1] for p in parts])
+    return hnsw.compared(graph.unit, queries, least)
 
 
 def _partners(table: pa.Table) -> pa.Table:
