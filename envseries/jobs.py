@@ -285,6 +285,12 @@ def flu_revision_history(spark: SparkSession, base: str) -> DataFrame:
     return flu.revision_history(flu.flu_clip_to_chunk(_flu_typed(spark, base)))
 
 
+def flu_release_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per flu region and week: days from the week's end to its first and last release."""
+    use_utc(spark)
+    return rep.flu_release_lag(read_table(spark, base, "flu_stored"), flu.flu_clip_to_chunk(_flu_typed(spark, base)))
+
+
 # The PM2.5 sensor sweep.
 
 def _sites(spark: SparkSession, base: str) -> DataFrame:
@@ -567,6 +573,12 @@ def pm25_missing_day_ranges(spark: SparkSession, base: str) -> DataFrame:
     return rep.pm25_missing_day_ranges(read_table(spark, base, "pm25_stored"))
 
 
+def pm25_sensor_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per PM2.5 sensor and month: covered and missing UTC days, to plan what to fetch again."""
+    use_utc(spark)
+    return rep.pm25_sensor_coverage(read_table(spark, base, "pm25_stored"))
+
+
 def pm25_daily_approx_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and 90th percentile of PM2.5 per site and UTC day."""
     use_utc(spark)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envseries import settings
-from envseries.functions.calendar import iso_epiweek, utc_date
+from envseries.functions.calendar import epiweek_start, iso_epiweek, utc_date
 from envseries.functions.text import label_code, region_code, title_case
 from envseries.operators.approx import approx_distinct, approx_quantiles
 from envseries.operators.latest import top_per_key
@@ -33,9 +33,54 @@ def normalize_text(sites: DataFrame, flu_landed: DataFrame, points: DataFrame) -
 
 def pm25_missing_day_ranges(pm25_stored: DataFrame) -> DataFrame:
     """Per sensor, runs of UTC days with no reading between its first and last reading day."""
-    days = pm25_stored.filter(F.col("sensor_id").isNotNull() & F.col("datetime_utc").isNotNull()).select(
+    return cov.interior_day_gaps(_reading_days(pm25_stored), "sensor_id", "day")
+
+
+def _reading_days(pm25_stored: DataFrame) -> DataFrame:
+    return pm25_stored.filter(F.col("sensor_id").isNotNull() & F.col("datetime_utc").isNotNull()).select(
         "sensor_id", utc_date("datetime_utc").alias("day"))
-    return cov.interior_day_gaps(days, "sensor_id", "day")
+
+
+def pm25_sensor_coverage(pm25_stored: DataFrame) -> DataFrame:
+    """Per sensor and month of its reporting span: days with readings, missing days and their runs.
+
+    Runs are cut at month ends, so each row says what to fetch again for that month.  The lists are
+    bounded by the days of a month.
+    """
+    def months(first: str, last: str):
+        return F.explode(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month"))).alias("month")
+
+    def inside(first: str, last: str):
+        return F.greatest(F.col(first), F.col("month")), F.least(F.col(last), F.last_day("month"))
+
+    days = _reading_days(pm25_stored).distinct()
+    spans = days.groupBy("sensor_id").agg(F.min("day").alias("first"), F.max("day").alias("last")).select(
+        "*", months("first", "last"))
+    covered = days.groupBy("sensor_id", F.trunc("day", "month").alias("month")).agg(F.count("*").cast("int").alias("covered_days"))
+    start, end = inside("gap_start", "gap_end")
+    runs = pm25_missing_day_ranges(pm25_stored).select("sensor_id", "gap_start", "gap_end", months("gap_start", "gap_end")).select(
+        "sensor_id", "month", F.struct(start.alias("gap_start"), end.alias("gap_end"), (F.datediff(end, start) + 1).alias("days")).alias("gap"))
+    gaps = runs.groupBy("sensor_id", "month").agg(F.max("gap.days").alias("longest_gap"), F.sort_array(F.collect_list("gap")).alias("gaps"))
+    start, end = inside("first", "last")
+    n, have = F.datediff(end, start) + 1, F.coalesce("covered_days", F.lit(0))
+    return spans.join(covered, ["sensor_id", "month"], "left").join(gaps, ["sensor_id", "month"], "left").select(
+        "sensor_id", "month", n.alias("days"), have.alias("covered_days"), (n - have).alias("missing_days"),
+        F.coalesce("longest_gap", F.lit(0)).alias("longest_gap"),
+        F.coalesce("gaps", F.array().cast(gaps.schema["gaps"].dataType)).alias("gaps"))
+
+
+def flu_release_lag(stored: DataFrame, clipped: DataFrame) -> DataFrame:
+    """Per region and week: days from the week's Sunday to its first and to its last release.
+
+    Stored rows and landed records count alike; undated ones add no release.
+    """
+    records = stored.select("region", "epiweek", "release_date").unionByName(clipped.select("region", "epiweek", "release_date"))
+    end = F.date_add(epiweek_start("epiweek"), 6)
+    return (records.groupBy(region_code("region").alias("region"), "epiweek")
+            .agg(F.min("release_date").alias("first"), F.max("release_date").alias("last"))
+            .select("region", "epiweek", end.alias("week_end"), F.datediff(utc_date("first"), end).alias("first_lag_days"),
+                    F.datediff(utc_date("last"), end).alias("last_lag_days"))
+            .where("week_end is not null"))
 
 
 def pm25_daily_approx_quantiles(measurements: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ batch after a restart recomputes the same partitions.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+import itertools
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,16 +58,28 @@ def merge_batch_into(spark: SparkSession, batch: DataFrame, *, base_path: str, s
     write_layout(kept.unionByName(fresh), live_path, part_col, cluster, "overwrite", dynamic=True)
 
 
-def copy_base(stored: DataFrame, base_path: str, live_path: str, part_col: str, part_value: Column,
-              cluster: Sequence[str]) -> None:
-    """Write the starting table twice: the base (kept as it is) and the live table."""
-    for path in (base_path, live_path):
-        if not path_exists(spark_of(stored), path):
-            tb.write_partitioned(stored, path, part_col, part_value, cluster)
+def written_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
+    """The folder of a starting table: ``path``, or the next ``path-1``, ``path-2``, ... that is complete.
+
+    Spark marks a folder when all its files are in place.  One without the mark is left from a run
+    that stopped while writing; it is passed over, and the table is written to the next free folder.
+    """
+    for folder in itertools.chain([path], (f"{path}-{n}" for n in itertools.count(1))):
+        if not path_exists(spark, folder):
+            write(folder)
+            return folder
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return folder
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+def copy_base(stored: DataFrame, base_path: str, live_path: str, part_col: str, part_value: Column,
+              cluster: Sequence[str]) -> tuple[str, str]:
+    """Write the starting table twice, the base (kept as it is) and the live table; returns their folders."""
+    def write(folder: str) -> None:
+        tb.write_partitioned(stored, folder, part_col, part_value, cluster)
+
+    spark = stored.sparkSession
+    return written_once(spark, base_path, write), written_once(spark, live_path, write)
 
 
 # PM2.5 staging rows into the stored readings.
@@ -81,7 +94,7 @@ def pm25_stream_upsert(spark: SparkSession, stored: DataFrame, landing: str, wor
     """
     part_col, part_value = ing.PM25_PART, utc_date("datetime_utc")
     base, state, live = f"{work}/base", f"{work}/state", f"{work}/live"
-    copy_base(stored.select(*PM25_COLUMNS), base, live, part_col, part_value, ing.PM25_CLUSTER)
+    base, live = copy_base(stored.select(*PM25_COLUMNS), base, live, part_col, part_value, ing.PM25_CLUSTER)
     reader = spark.readStream.schema(PM25_STAGING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -113,11 +126,9 @@ def weather_stream_ingest(spark: SparkSession, points: DataFrame, stored: DataFr
     """
     part_col, part_value = tb.partition_column("date", "month"), tb.partition_expr("date", "month")
     base, state, live = f"{work}/base", f"{work}/state", f"{work}/live"
-    gaps_path = f"{work}/gaps"
-    if not path_exists(spark, gaps_path):
-        cov.gap_windows(points, stored, lo, hi).write.mode("errorifexists").parquet(gaps_path)
+    gaps_path = written_once(spark, f"{work}/gaps", cov.gap_windows(points, stored, lo, hi).write.parquet)
     gaps = spark.read.parquet(gaps_path)
-    copy_base(stored.select(*WEATHER_COLUMNS), base, live, part_col, part_value, ing.WEATHER_CLUSTER)
+    base, live = copy_base(stored.select(*WEATHER_COLUMNS), base, live, part_col, part_value, ing.WEATHER_CLUSTER)
     reader = spark.readStream.schema(WEATHER_LANDED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -155,8 +166,11 @@ def read_pm25_live(spark: SparkSession, live: str) -> DataFrame:
 
 
 def stream_failed_windows(spark: SparkSession, work: str) -> DataFrame:
-    """Gap windows fixed at the start that no used reply filled."""
-    gaps = spark.read.parquet(f"{work}/gaps")
+    """Gap windows fixed at the start that no used reply filled; the stream must have started in ``work``."""
+    def missing(folder: str) -> None:
+        raise FileNotFoundError(f"no stream has fixed its gap windows in {work}")
+
+    gaps = spark.read.parquet(written_once(spark, f"{work}/gaps", missing))
     answered = read_epochs(spark, f"{work}/answered", gaps.schema)
     return gaps.join(answered, ing.WEATHER_WINDOW, "left_anti")
 
