@@ -19,6 +19,7 @@ from envseries.plans import forecast as fc
 from envseries.plans import ingest as ing
 from envseries.operators import quality as qc
 from envseries.plans import models as m
+from envseries.plans import nightly
 from envseries.plans import reports as rep
 from envseries.plans import sensors as sn
 from envseries.sources import replies as rp
@@ -418,7 +419,7 @@ def ndjson_staging(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     staging = _staging(spark, base)
     version = tb.stage_ndjson(staging, new_work_dir(spark, "pm25-staging"))
-    return tb.read_staged(spark, version, staging.columns)
+    return tb.read_staged(spark, version, staging.schema)
 
 
 def write_partitioned(spark: SparkSession, base: str) -> DataFrame:
@@ -460,35 +461,53 @@ def _weather_inputs(spark: SparkSession, base: str):
             read_table(spark, base, "weather_landed"))
 
 
-def ingest_weather(spark: SparkSession, base: str) -> DataFrame:
-    """The weather fill: missing days filled from landed replies and upserted; returns the table."""
+def ingest_weather(spark: SparkSession, base: str, tables: str | None = None) -> DataFrame:
+    """The weather fill: missing days filled from landed replies and upserted; returns the table.
+
+    ``tables`` is the folder that keeps the loaded tables and their reports
+    from run to run; by default each run starts a fresh one from the stored rows.
+    """
     use_utc(spark)
     points, stored, landed = _weather_inputs(spark, base)
-    path, _fill = ing.ingest_weather(spark, points, stored, landed, new_work_dir(spark, "weather-table"))
+    path, _fill = ing.ingest_weather(spark, points, stored, landed, f"{tables or new_work_dir(spark, 'tables')}/weather")
     return ing.read_weather_table(spark, path)
 
 
-def ingest_flu(spark: SparkSession, base: str) -> DataFrame:
-    """The flu fill: missing weeks filled with the latest releases and upserted; returns the table."""
+def ingest_flu(spark: SparkSession, base: str, tables: str | None = None) -> DataFrame:
+    """The flu fill: missing weeks filled with the latest releases and upserted; returns the table.
+
+    ``tables`` as in :func:`ingest_weather`.
+    """
     use_utc(spark)
     path, _fill = ing.ingest_flu(spark, read_table(spark, base, "flu_stored"), read_table(spark, base, "flu_landed"),
-                                 new_work_dir(spark, "flu-table"))
+                                 f"{tables or new_work_dir(spark, 'tables')}/flu")
     return ing.read_flu_table(spark, path)
 
 
-def _sweep_batch(spark: SparkSession, base: str) -> DataFrame:
+def _sweep_batch(spark: SparkSession, base: str, as_of: _dt.datetime = settings.SWEEP_AS_OF) -> DataFrame:
     return ing.pm25_sweep_batch(*[read_table(spark, base, t) for t in (
-        "aq_boxes", "aq_location_pages", "aq_sensor_pages", "aq_reading_pages", "aq_latest_pages")])
+        "aq_boxes", "aq_location_pages", "aq_sensor_pages", "aq_reading_pages", "aq_latest_pages")], as_of=as_of)
+
 
+def ingest_pm25(spark: SparkSession, base: str, tables: str | None = None) -> DataFrame:
+    """The PM2.5 sweep: picked sensors' readings staged, cast and merged; returns the table.
 
-def ingest_pm25(spark: SparkSession, base: str) -> DataFrame:
-    """The PM2.5 sweep: picked sensors' readings staged, cast and merged; returns the table."""
+    ``tables`` as in :func:`ingest_weather`.
+    """
     use_utc(spark)
     path, _rows = ing.ingest_pm25(spark, read_table(spark, base, "pm25_stored"), _sweep_batch(spark, base),
-                                  new_work_dir(spark, "pm25-table"), new_work_dir(spark, "pm25-staging"))
+                                  f"{tables or new_work_dir(spark, 'tables')}/pm25", new_work_dir(spark, "pm25-staging"))
     return ing.read_pm25_table(spark, path)
 
 
+def nightly_runs_from_empty(spark: SparkSession, base: str, tables: str | None = None) -> DataFrame:
+    """Three nightly loads into tables that start empty: replies, failures and rows per series and night."""
+    use_utc(spark)
+    return nightly.nightly_runs(
+        spark, read_table(spark, base, "weather_landed"), read_table(spark, base, "flu_landed"),
+        lambda as_of: _sweep_batch(spark, base, as_of), tables or new_work_dir(spark, "tables"))
+
+
 def failed_windows(spark: SparkSession, base: str) -> DataFrame:
     """Requested weather windows and flu chunks that got no usable reply."""
     use_utc(spark)
@@ -623,25 +642,20 @@ def ili_forecast(spark: SparkSession, base: str) -> DataFrame:
     return fc.ili_forecast(read_table(spark, base, "flu_stored"), weather_epiweek(spark, base))
 
 
-def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
+def nightly_refresh(spark: SparkSession, base: str, tables: str | None = None) -> DataFrame:
     """Weather, flu and PM2.5 ingestion in sequence, then model publication and quality checks.
 
     Returns the run log: rows in each table after loading, rows of each
-    published model, and failures of each quality check.
+    published model, and failures of each quality check.  Given the same folder
+    ``tables`` every night, each night builds on the tables of the one before.
     """
-    use_utc(spark)
-    points, stored_w, landed_w = _weather_inputs(spark, base)
-    wpath, _ = ing.ingest_weather(spark, points, stored_w, landed_w, new_work_dir(spark, "weather-table"))
-    fpath, _ = ing.ingest_flu(spark, read_table(spark, base, "flu_stored"), read_table(spark, base, "flu_landed"),
-                              new_work_dir(spark, "flu-table"))
-    ppath, _ = ing.ingest_pm25(spark, read_table(spark, base, "pm25_stored"), _sweep_batch(spark, base),
-                               new_work_dir(spark, "pm25-table"), new_work_dir(spark, "pm25-staging"))
-    tables = {"weather_stored": ing.read_weather_table(spark, wpath), "flu_stored": ing.read_flu_table(spark, fpath),
-              "pm25_stored": ing.read_pm25_table(spark, ppath)}
-    models = m.build_models(tables["weather_stored"], tables["flu_stored"], tables["pm25_stored"], spark)
+    tables = tables or new_work_dir(spark, "tables")
+    loaded_tables = {"weather_stored": ingest_weather(spark, base, tables), "flu_stored": ingest_flu(spark, base, tables),
+                     "pm25_stored": ingest_pm25(spark, base, tables)}
+    models = m.build_models(*loaded_tables.values(), spark)
     published = m.publish_models(spark, models, new_work_dir(spark, "models"))
     loaded = [t.agg(F.count("*").alias("rows")).select(F.lit("ingest").alias("step"), F.lit(n).alias("name"), "rows")
-              for n, t in tables.items()]
+              for n, t in loaded_tables.items()]
     log = loaded[0].unionByName(loaded[1]).unionByName(loaded[2])
     log = log.unionByName(published.select(F.lit("publish").alias("step"), F.col("model").alias("name"), "rows"))
     checks = m.quality_report({name: spark.table(name) for name in m.MODEL_LAYERS})

@@ -11,12 +11,14 @@ missing, so keep the batch until the merge has returned.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envseries.operators.latest import top_per_key
+from envseries.session import cut_lineage
 
 
 #: The folder value that Spark gives rows without a partition value.
@@ -38,20 +40,26 @@ def one_per_key(batch: DataFrame, keys: Sequence[str], order: Sequence[Column] |
     return top_per_key(batch, keys, order, columns=batch.columns).select(*batch.columns)
 
 
-def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def null_in(keys: Sequence[str]) -> Column:
+    """Whether any part of a row's key is NULL."""
+    return functools.reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+
+
+def merge_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], null_keys: bool = True) -> DataFrame:
     """Stored rows whose key is not in the batch, then the batch rows.
 
     Every stored copy of a batch key is replaced.  A row with a NULL key part
     matches no key: stored ones stay with their repeats, and one of the batch
     is added unless the table holds an exact copy, so merging the same batch
-    again changes nothing.  Columns follow ``target``.
+    again changes nothing.  Columns follow ``target``.  With ``null_keys``
+    false the batch is known to hold no such row, and the target is joined once.
     """
     keys, cols = list(keys), list(target.columns)
     batch = batch.select(*cols)
-    loose = F.lit(False)
-    for k in keys:
-        loose = loose | F.col(k).isNull()
     kept = target.join(batch.select(*keys).dropna().distinct(), keys, "left_anti").select(*cols)
+    if not null_keys:
+        return kept.unionByName(batch)
+    loose = null_in(keys)
     same = F.lit(True)
     for c in cols:
         same = same & F.col(f"_b.{c}").eqNullSafe(F.col(f"_t.{c}"))
@@ -88,8 +96,8 @@ def write_layout(df: DataFrame, path: str, partition_col: str, cluster: Sequence
     writer.parquet(path)
 
 
-def partition_dirs(spark: SparkSession, path: str) -> set[str]:
-    """Names of the partition folders directly under ``path``, from one listing."""
+def child_dirs(spark: SparkSession, path: str) -> set[str]:
+    """Names of the folders directly under ``path``, from one listing."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -104,7 +112,7 @@ def read_partitions(spark: SparkSession, path: str, partition_col: str, values,
     The table root is listed once to learn which partitions exist, so a batch
     touching many partitions costs one listing, not one call per partition.
     """
-    present = partition_dirs(spark, path)
+    present = child_dirs(spark, path)
     names = [f"{partition_col}={NULL_PARTITION if v is None else v}" for v in values]
     dirs = [f"{path.rstrip('/')}/{n}" for n in names if n in present]
     if not dirs:
@@ -119,16 +127,18 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
 
     ``partition_expr`` derives the partition value from a row; a key always
     maps to one partition, so rows never move between partitions.  An empty
-    batch touches nothing.
+    batch touches nothing.  The batch is computed once and saved before the merge.
     """
     keys = list(keys)
     columns = list(columns)
     extra = [] if partition_col in columns else [partition_col]
-    staged_batch = batch.select(*columns).withColumn(partition_col, partition_expr)
-    parts = [r[0] for r in staged_batch.select(partition_col).distinct().collect()]
+    staged_batch = cut_lineage(batch.select(*columns).withColumn(partition_col, partition_expr))
+    touched = staged_batch.groupBy(partition_col).agg(F.bool_or(null_in(keys)).alias("null_keys")).collect()
+    parts = [r[0] for r in touched]
     if not parts:
         return 0
     target = read_partitions(spark, path, partition_col, parts, staged_batch.schema)
-    merged = merge_rows(target.select(*columns, *extra), staged_batch.select(*columns, *extra), keys)
+    merged = merge_rows(target.select(*columns, *extra), staged_batch.select(*columns, *extra), keys,
+                        null_keys=any(r["null_keys"] for r in touched))
     write_layout(merged, path, partition_col, cluster, "overwrite", dynamic=True)
     return len(parts)

@@ -24,9 +24,15 @@ from envseries.session import cut_lineage
 from envseries.sources import replies as rp
 from envseries.sources import tables as tb
 from envseries.sources.schemas import (
-    FLU_COLUMNS, FLU_KEY, FLU_SCHEMA, PM25_COLUMNS, PM25_KEY, PM25_SCHEMA, WEATHER_COLUMNS, WEATHER_KEY, WEATHER_SCHEMA,
+    FLU_COLUMNS, FLU_KEY, FLU_SCHEMA, PM25_COLUMNS, PM25_KEY, PM25_SCHEMA, PM25_STAGING_SCHEMA, WEATHER_COLUMNS,
+    WEATHER_KEY, WEATHER_SCHEMA,
 )
 
+def write_report(report: DataFrame, table_path: str, name: str, run_ts: _dt.datetime) -> None:
+    """Append one run's report to ``<table_path>-reports/<name>``, stamped with the run's time."""
+    report.withColumn("run_ts", lit_ts(run_ts)).write.mode("append").parquet(f"{table_path.rstrip('/')}-reports/{name}")
+
+
 WEATHER_WINDOW = ["point_id", "chunk_start", "chunk_end"]
 FLU_CHUNK = ["region", "chunk_start", "chunk_end"]
 
@@ -118,14 +124,19 @@ def ingest_weather(spark: SparkSession, points: DataFrame, stored: DataFrame, la
 
     The gaps, answered windows and batch are checkpointed before the merge,
     so they stay readable after the merge rewrites the table's partitions and
-    a retried merge task never recomputes them from rewritten files.
-    Returns the table folder and the fill.
+    a retried merge task never recomputes them from rewritten files.  An
+    existing table is kept and ``stored`` ignored.  The reports
+    ``failed_windows`` and ``load_summary`` are written beside the table.
+    Returns the folder of the table's version and the fill.
     """
     path = create_weather_table(stored, table_path)
     current = read_weather_table(spark, path)
     fill = weather_fill(points, current, landed, lo, hi, run_ts)
     fill = WeatherFill(cut_lineage(fill.gaps), cut_lineage(fill.answered), cut_lineage(fill.batch))
+    summary = cut_lineage(load_summary(fill, current))
     upsert_weather_table(spark, path, fill.batch)
+    write_report(weather_failed_windows(fill), table_path, "failed_windows", run_ts)
+    write_report(summary, table_path, "load_summary", run_ts)
     return path, fill
 
 
@@ -206,12 +217,18 @@ def read_flu_table(spark: SparkSession, path: str) -> DataFrame:
 def ingest_flu(spark: SparkSession, stored: DataFrame, landed: DataFrame, table_path: str,
                lo_week: int = settings.WEEK_RANGE[0], hi_week: int = settings.WEEK_RANGE[1],
                size: int = settings.WEEKS_PER_CHUNK, run_ts: _dt.datetime = settings.RUN_TS) -> tuple[str, FluFill]:
-    """Create the flu table if absent, fill its missing weeks and upsert the latest records."""
+    """Create the flu table if absent, fill its missing weeks and upsert the latest records.
+
+    An existing table is kept and ``stored`` ignored.  The reports
+    ``failed_chunks`` and ``load_summary`` are written beside the table.
+    """
     path = create_flu_table(stored, table_path)
     current = read_flu_table(spark, path)
     fill = flu_fill(current, landed, lo_week, hi_week, size, run_ts)
     fill = FluFill(cut_lineage(fill.chunks), cut_lineage(fill.answered), cut_lineage(fill.batch))
     upsert_flu_table(spark, path, fill.batch)
+    write_report(flu_failed_chunks(fill), table_path, "failed_chunks", run_ts)
+    write_report(flu_load_summary(fill), table_path, "load_summary", run_ts)
     return path, fill
 
 
@@ -283,17 +300,18 @@ def pm25_sweep_batch(boxes: DataFrame, location_pages: DataFrame, sensor_pages:
 
 
 def ingest_pm25(spark: SparkSession, stored: DataFrame, batch: DataFrame, table_path: str,
-                staging_root: str) -> tuple[str, int]:
+                staging_root: str, run_ts: _dt.datetime = settings.SWEEP_AS_OF) -> tuple[str, int]:
     """Stage the batch as text records, cast it back, and merge it into the stored readings.
 
-    Returns the table folder and its row count after the load.
+    An existing table is kept and ``stored`` ignored.  The table's row count
+    after the load is written beside it as the report ``row_count``.
+    Returns the folder of the table's version and that count.
     """
     path = create_pm25_table(stored, table_path)
-    if batch.isEmpty():
-        return path, read_pm25_table(spark, path).count()
     zone = spark.conf.get("spark.sql.session.timeZone")
     version = tb.stage_ndjson(tb.to_staging_layout(batch, zone), staging_root)
-    staged = tb.read_staged(spark, version, ["SensorId", "LocationId", "LocationName", "Lat", "Lon", "Value", "Unit",
-                                             "DateTimeUTC"])
+    staged = tb.read_staged(spark, version, PM25_STAGING_SCHEMA)
     upsert_pm25_table(spark, path, tb.pm25_cast_rename(staged))
-    return path, read_pm25_table(spark, path).count()
+    rows = read_pm25_table(spark, path).count()
+    write_report(spark.range(1).select(F.lit(rows).cast("long").alias("rows")), table_path, "row_count", run_ts)
+    return path, rows

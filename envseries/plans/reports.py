@@ -164,9 +164,10 @@ def weather_backfill_rounds(spark: SparkSession, points: DataFrame, stored: Data
     Round ``k`` offers the replies among the ``k``-th block of the smallest
     arrivals together with all earlier blocks, recomputes the gaps from the
     table as it stands and adds the filled rows with ``rounds_used = k``.  It
-    stops once every reply has been offered and a round adds nothing.  Each
-    round's table is checkpointed, so lineage does not grow with the rounds,
-    and the replies are parsed once, before the first round.
+    stops once every reply has been offered and a round adds nothing.  The
+    stored rows stay where they are; only each round's added rows are saved, so
+    lineage does not grow with the rounds, and the replies are parsed once,
+    before the first round.
     """
     from envseries.operators.ranking import global_rank
 
@@ -175,16 +176,16 @@ def weather_backfill_rounds(spark: SparkSession, points: DataFrame, stored: Data
     last_offer = offer.agg(F.max("offer_round")).first()[0] or 0
     parsed = ing.good_weather_replies(landed).join(offer, "arrival")
     parsed = cut_lineage(parsed)
-    table = cut_lineage(stored.select(*WEATHER_COLUMNS).withColumn("rounds_used", F.lit(0)))
+    table = stored.select(*WEATHER_COLUMNS).withColumn("rounds_used", F.lit(0))
     k = 1
     while True:
         offered = parsed.filter(F.col("offer_round") <= k).drop("offer_round")
         fill = ing.weather_fill(points, table.select(*WEATHER_COLUMNS), None, lo, hi, run_ts, parsed=offered)
         added = cut_lineage(fill.batch.select(*WEATHER_COLUMNS).withColumn("rounds_used", F.lit(k)))
-        n_added = added.count()
-        if n_added:
-            table = cut_lineage(table.unionByName(added))
-        if (n_added == 0 and k >= last_offer) or (max_rounds is not None and k >= max_rounds):
+        idle = added.isEmpty()
+        if not idle:
+            table = table.unionByName(added)
+        if (idle and k >= last_offer) or (max_rounds is not None and k >= max_rounds):
             return table
         k += 1
 

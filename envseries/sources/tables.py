@@ -1,10 +1,12 @@
 """Stored tables on partitioned Parquet: creation, layout, schema evolution, staging.
 
-A stored table is a folder of Parquet files partitioned by a date column
-derived from the merge key, with rows ordered by the cluster columns inside
-each file.  A small ``_layout`` folder beside the data (ignored by Parquet
-readers, as its name starts with ``_``) records the partition and cluster
-columns so a later run can tell whether the table has the layout it expects.
+A stored table is a folder of numbered versions.  A version holds Parquet files
+partitioned by a date column derived from the merge key, with rows ordered by
+the cluster columns inside each file, and a small ``_layout`` folder (ignored
+by Parquet readers, as its name starts with ``_``) that records the partition
+and cluster columns.  The layout is written last, so the newest version that has
+one is the table; a version whose writer was stopped never counts.  Merges
+rewrite partitions inside the current version.  One job at a time may write a table.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from envseries.functions.calendar import parse_iso_utc, utc_date
-from envseries.operators.upsert import path_exists, write_layout
+from envseries.operators.upsert import child_dirs, path_exists, write_layout
 
 _LAYOUT = "_layout"
+_VERSION = "version-"
 
 
 def partition_expr(date_col: str, grain: str) -> Column:
@@ -36,9 +39,19 @@ def partition_column(date_col: str, grain: str) -> str:
     return f"{date_col}_{grain}"
 
 
-def read_layout(spark: SparkSession, path: str) -> dict | None:
-    marker = f"{path.rstrip('/')}/{_LAYOUT}"
-    if not path_exists(spark, marker):
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the table's newest complete version; none if the table was never fully written."""
+    for name in sorted(child_dirs(spark, path), reverse=True):
+        folder = f"{path.rstrip('/')}/{name}"
+        if name.startswith(_VERSION) and path_exists(spark, f"{folder}/{_LAYOUT}/_SUCCESS"):
+            return folder
+    return None
+
+
+def read_layout(spark: SparkSession, version: str) -> dict | None:
+    """Partition and cluster columns of one version of a table."""
+    marker = f"{version}/{_LAYOUT}"
+    if not path_exists(spark, f"{marker}/_SUCCESS"):
         return None
     row = spark.read.json(marker).first()
     return None if row is None else {"partition": row["partition"], "cluster": list(row["cluster"])}
@@ -55,21 +68,23 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, partition_va
                       cluster: Sequence[str]) -> str:
     """Create the table at ``path`` partitioned by ``partition_col`` and ordered by ``cluster``.
 
-    ``partition_value`` derives each row's partition from its columns.  An
-    existing table with this layout is reused as it is.  An existing table
-    with another layout is left untouched and the table is written to a new
-    folder beside it.  Returns the folder of the table to use.
+    ``partition_value`` derives each row's partition from its columns.  ``df``
+    gives the first rows of a table that does not exist yet.  An existing table
+    keeps its own rows: with this layout it is reused as it is, with another
+    one its rows are written to a new version.  Returns the version to use.
     """
     spark = df.sparkSession
     cluster = list(cluster)
-    if path_exists(spark, path):
-        layout = read_layout(spark, path)
-        if layout == {"partition": partition_col, "cluster": cluster}:
-            return path
-        path = f"{path.rstrip('/')}-{uuid.uuid4().hex[:12]}"
-    write_layout(df.withColumn(partition_col, partition_value), path, partition_col, cluster, "errorifexists")
-    _write_marker(spark, path, partition_col, cluster)
-    return path
+    current = current_version(spark, path)
+    if current:
+        if read_layout(spark, current) == {"partition": partition_col, "cluster": cluster}:
+            return current
+        df = read_partitioned(spark, current, df.schema)
+    numbers = [int(n.split("-")[1]) for n in child_dirs(spark, path) if n.startswith(_VERSION)]
+    version = f"{path.rstrip('/')}/{_VERSION}{max(numbers, default=0) + 1:06d}-{uuid.uuid4().hex[:8]}"
+    write_layout(df.withColumn(partition_col, partition_value), version, partition_col, cluster, "errorifexists")
+    _write_marker(spark, version, partition_col, cluster)
+    return version
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -130,9 +145,15 @@ def stage_ndjson(df: DataFrame, staging_root: str) -> str:
     return version
 
 
-def read_staged(spark: SparkSession, version: str, columns: Sequence[str]) -> DataFrame:
-    """Read a staged batch back with an inferred schema, columns in the written order."""
-    return spark.read.option("encoding", "UTF-8").json(version).select(*columns)
+def read_staged(spark: SparkSession, version: str, expected: T.StructType) -> DataFrame:
+    """Read a staged batch back with an inferred schema, columns in the written order.
+
+    An empty batch has no fields to infer, so it gets the expected types.
+    """
+    inferred = spark.read.option("encoding", "UTF-8").json(version)
+    if not inferred.columns:
+        return spark.createDataFrame([], expected)
+    return inferred.select(*expected.names)
 
 
 def pm25_cast_rename(staging: DataFrame) -> DataFrame:

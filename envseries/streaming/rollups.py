@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from envseries.functions.calendar import utc_hour
-from envseries.operators.upsert import path_exists, upsert_table
+from envseries.operators.upsert import upsert_table
 from envseries.plans import flu as flu_plan
 from envseries.sources import replies as rp
 from envseries.sources.schemas import FLU_LANDED_SCHEMA, PM25_SCHEMA
 from envseries.streaming.common import BatchBudget, read_epochs, run_until_done_or_stopped, write_epoch_once
-from envseries.sources import tables as tb
 
 FLU_LATEST_COLUMNS = ("region", "epiweek", "week_start", "wili", "ili", "num_ili", "num_patients",
                       "release_date", "arrival")
@@ -43,11 +42,8 @@ def flu_release_stream_latest(spark: SparkSession, landing: str, work: str,
     def process(batch: DataFrame, epoch: int) -> None:
         budget.take()
         rows = batch.select("region", "epiweek", *[F.col(f"_top._p.{c}").alias(c) for c in payload])
-        if not path_exists(spark, result):
-            tb.write_partitioned(rows, result, "week_start", F.col("week_start"), ["region", "epiweek"])
-        else:
-            upsert_table(spark, result, rows, ["region", "epiweek"], "week_start", F.col("week_start"),
-                         ["region", "epiweek"], list(FLU_LATEST_COLUMNS))
+        upsert_table(spark, result, rows, ["region", "epiweek"], "week_start", F.col("week_start"),
+                     ["region", "epiweek"], list(FLU_LATEST_COLUMNS))
 
     run_until_done_or_stopped(best.writeStream.outputMode("update").foreachBatch(process), f"{work}/checkpoint")
     return result

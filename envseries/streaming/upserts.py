@@ -59,10 +59,10 @@ def merge_batch_into(spark: SparkSession, batch: DataFrame, *, base_path: str, s
 
 
 def written_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
-    """The folder of a starting table: ``path``, or the next ``path-1``, ``path-2``, ... that is complete.
+    """The folder of a starting set of rows: ``path``, or the next ``path-1``, ``path-2``, ... that is complete.
 
     Spark marks a folder when all its files are in place.  One without the mark is left from a run
-    that stopped while writing; it is passed over, and the table is written to the next free folder.
+    that stopped while writing; it is passed over, and the rows are written to the next free folder.
     """
     for folder in itertools.chain([path], (f"{path}-{n}" for n in itertools.count(1))):
         if not path_exists(spark, folder):
@@ -75,11 +75,8 @@ def written_once(spark: SparkSession, path: str, write: Callable[[str], object])
 def copy_base(stored: DataFrame, base_path: str, live_path: str, part_col: str, part_value: Column,
               cluster: Sequence[str]) -> tuple[str, str]:
     """Write the starting table twice, the base (kept as it is) and the live table; returns their folders."""
-    def write(folder: str) -> None:
-        tb.write_partitioned(stored, folder, part_col, part_value, cluster)
-
-    spark = stored.sparkSession
-    return written_once(spark, base_path, write), written_once(spark, live_path, write)
+    return (tb.write_partitioned(stored, base_path, part_col, part_value, cluster),
+            tb.write_partitioned(stored, live_path, part_col, part_value, cluster))
 
 
 # PM2.5 staging rows into the stored readings.

@@ -36,9 +36,9 @@ def test_release_lag_joins_stored_and_landed_records(spark):
 
 
 def test_a_copy_cut_short_is_written_again(spark, tmp_path):
-    (tmp_path / "base").mkdir()
+    (tmp_path / "base" / "version-000001-stopped" / "part=a").mkdir(parents=True)
     stored = spark.range(5).withColumn("day", F.lit("a"))
     first = copy_base(stored, f"{tmp_path}/base", f"{tmp_path}/live", "part", F.col("day"), ["id"])
-    assert first == (f"{tmp_path}/base-1", f"{tmp_path}/live")
+    assert first[0].startswith(f"{tmp_path}/base/version-000002-")
     assert all(spark.read.parquet(p).count() == 5 for p in first)
     assert copy_base(stored.limit(0), f"{tmp_path}/base", f"{tmp_path}/live", "part", F.col("day"), ["id"]) == first

@@ -16,7 +16,7 @@ from envseries import jobs
 from envseries.plans import ingest as ing
 from envseries.session import new_work_dir, read_table
 from envseries.sources import tables as tb
-from envseries.sources.schemas import FLU_COLUMNS, PM25_COLUMNS, WEATHER_COLUMNS
+from envseries.sources.schemas import FLU_COLUMNS, PM25_COLUMNS, PM25_STAGING_SCHEMA, WEATHER_COLUMNS
 
 RUN_TS = dt.datetime(2025, 1, 1)
 
@@ -43,16 +43,24 @@ def test_write_partitioned_layout_and_rows(spark, base):
                 assert keys == sorted(keys)
 
 
-def test_write_partitioned_reuses_same_layout(spark, small_base):
+def test_a_table_keeps_its_rows_when_its_layout_changes(spark, small_base):
     df = read_table(spark, small_base, "weather_stored")
     path = new_work_dir(spark, "reuse")
     first = ing.create_weather_table(df, path)
-    assert ing.create_weather_table(df, path) == first
-    other = tb.write_partitioned(df, path, "date_day", F.col("date"), ["point_id"])
-    assert other != path
+    assert ing.create_weather_table(df.limit(0), path) == first
+    by_day = ing.create_weather_table(df.limit(0), path, grain="day")
+    assert by_day != first and ing.create_weather_table(df.limit(0), path, grain="day") == by_day
+    assert rows_of(ing.read_weather_table(spark, by_day)) == rows_of(df.select(*WEATHER_COLUMNS))
     assert ing.read_weather_table(spark, first).count() == df.count()
 
 
+def test_staging_an_empty_batch(spark):
+    empty = spark.createDataFrame([], PM25_STAGING_SCHEMA)
+    version = tb.stage_ndjson(empty, new_work_dir(spark, "stage"))
+    back = tb.read_staged(spark, version, empty.schema)
+    assert back.dtypes == empty.dtypes and back.count() == 0
+
+
 def test_ndjson_staging_round_trip(spark, base):
     got = jobs.ndjson_staging(spark, base)
     assert got.columns == ["SensorId", "LocationId", "LocationName", "Lat", "Lon", "Value", "Unit", "DateTimeUTC"]
