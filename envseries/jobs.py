@@ -25,7 +25,7 @@ from envseries.plans import sensors as sn
 from envseries.sources import replies as rp
 from envseries.sources import tables as tb
 from envseries.sources.schemas import FLU_SCHEMA, LANDED_SCHEMAS
-from envseries.session import new_work_dir, read_table, use_utc
+from envseries.session import cut_lineage, new_work_dir, read_table, use_utc
 
 
 def _models(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -484,9 +484,13 @@ def ingest_flu(spark: SparkSession, base: str, tables: str | None = None) -> Dat
     return ing.read_flu_table(spark, path)
 
 
-def _sweep_batch(spark: SparkSession, base: str, as_of: _dt.datetime = settings.SWEEP_AS_OF) -> DataFrame:
-    return ing.pm25_sweep_batch(*[read_table(spark, base, t) for t in (
-        "aq_boxes", "aq_location_pages", "aq_sensor_pages", "aq_reading_pages", "aq_latest_pages")], as_of=as_of)
+def _sweep_rows(spark: SparkSession, base: str) -> tuple[DataFrame, ...]:
+    return ing.pm25_sweep_rows(*[read_table(spark, base, t) for t in (
+        "aq_location_pages", "aq_sensor_pages", "aq_reading_pages", "aq_latest_pages")])
+
+
+def _sweep_batch(spark: SparkSession, base: str) -> DataFrame:
+    return ing.pm25_sweep_batch(*_sweep_rows(spark, base))
 
 
 def ingest_pm25(spark: SparkSession, base: str, tables: str | None = None) -> DataFrame:
@@ -503,9 +507,10 @@ def ingest_pm25(spark: SparkSession, base: str, tables: str | None = None) -> Da
 def nightly_runs_from_empty(spark: SparkSession, base: str, tables: str | None = None) -> DataFrame:
     """Three nightly loads into tables that start empty: replies, failures and rows per series and night."""
     use_utc(spark)
+    parsed = [cut_lineage(rows) for rows in _sweep_rows(spark, base)]
     return nightly.nightly_runs(
         spark, read_table(spark, base, "weather_landed"), read_table(spark, base, "flu_landed"),
-        lambda as_of: _sweep_batch(spark, base, as_of), tables or new_work_dir(spark, "tables"))
+        lambda as_of: ing.pm25_sweep_batch(*parsed, as_of), tables or new_work_dir(spark, "tables"))
 
 
 def failed_windows(spark: SparkSession, base: str) -> DataFrame:

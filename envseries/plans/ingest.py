@@ -283,20 +283,23 @@ def read_pm25_table(spark: SparkSession, path: str) -> DataFrame:
     return tb.read_partitioned(spark, path, PM25_SCHEMA)
 
 
-def pm25_sweep_batch(boxes: DataFrame, location_pages: DataFrame, sensor_pages: DataFrame,
-                     reading_pages: DataFrame, latest_pages: DataFrame,
-                     as_of: _dt.datetime = settings.SWEEP_AS_OF, per_box: int = settings.SENSORS_PER_BOX,
-                     lookback_hours: int = settings.LOOKBACK_HOURS,
+def pm25_sweep_rows(location_pages: DataFrame, sensor_pages: DataFrame, reading_pages: DataFrame,
+                    latest_pages: DataFrame, per_box: int = settings.SENSORS_PER_BOX) -> tuple[DataFrame, ...]:
+    """What a sweep reads, whatever its time: sites with sensors, picked sensors, readings, sites' latest values."""
+    from envseries.plans import sensors as sn
+
+    pairs = sn.location_sensors(rp.location_rows(location_pages), rp.sensor_rows(sensor_pages))
+    return (pairs, sn.sensor_quota(pairs, per_box), rp.measurement_rows(reading_pages),
+            rp.latest_first_items(latest_pages))
+
+
+def pm25_sweep_batch(pairs: DataFrame, picked: DataFrame, readings: DataFrame, latest: DataFrame,
+                     as_of: _dt.datetime = settings.SWEEP_AS_OF, lookback_hours: int = settings.LOOKBACK_HOURS,
                      fallback_days: int = settings.FALLBACK_DAYS) -> DataFrame:
-    """One reading per picked sensor by the fallback tiers, in stored layout."""
+    """One reading per picked sensor by the fallback tiers, in stored layout, from :func:`pm25_sweep_rows`."""
     from envseries.plans import sensors as sn
 
-    sites = rp.location_rows(location_pages)
-    pairs = sn.location_sensors(sites, rp.sensor_rows(sensor_pages))
-    picked = sn.sensor_quota(pairs, per_box)
-    fallback = sn.reading_with_fallback(pairs, rp.measurement_rows(reading_pages), rp.latest_first_items(latest_pages),
-                                        as_of, lookback_hours, fallback_days)
-    return sn.sweep_batch(picked, fallback)
+    return sn.sweep_batch(picked, sn.reading_with_fallback(pairs, readings, latest, as_of, lookback_hours, fallback_days))
 
 
 def ingest_pm25(spark: SparkSession, stored: DataFrame, batch: DataFrame, table_path: str,
