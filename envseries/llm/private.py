@@ -3,7 +3,8 @@
 Addresses and numbers of a known form are the protected entities.  A term close to an entity in
 several different contexts may reveal it even where the entity itself is gone, such as a name beside
 an e-mail address.  How strongly is the pointwise mutual information of term and entity, as a share
-of the entity's own information: 1 if the term occurs with that entity only.
+of the entity's own information: 1 if the term occurs with that entity only.  Such a term is marked
+wherever it stands in the corpus.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envseries.llm.tables import in_arrow, split_by_ids, stored
-from envseries.llm.text import LOWER, hashes, mapped, texts, words
+from envseries.llm.tables import MARKS, bitmap, in_arrow, split_by_ids, stored
+from envseries.llm.text import LOWER, Texts, Words, hashes, mapped, texts, words
 from envseries.session import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -40,6 +41,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _EDGE = ".,;:!?()[]{}\"'|<>#*$%&"
+_ON_EDGE = np.zeros(256, bool)
+_ON_EDGE[list(_EDGE.encode())] = True
 
 Span = tuple[int, int]
 
@@ -83,7 +86,7 @@ def _hash(text: str) -> int:
 
 
 def _neighbours(text: str, spans: list[tuple[int, int, str]]) -> list[dict]:
-    """Terms near each entity, with their place; ``context`` stands for the words around the entity."""
+    """Terms near each entity; ``context`` stands for the words around the entity."""
     out = []
     for a, b, _ in spans:
         # Long enough for the words wanted, however long the text is.
@@ -95,17 +98,17 @@ def _neighbours(text: str, spans: list[tuple[int, int, str]]) -> list[dict]:
             term = text[x:y].strip(_EDGE)
             start = x + text[x:y].find(term)
             if any(c.isalpha() for c in term) and not any(start < e and s < start + len(term) for s, e, _ in spans):
-                out.append({"entity": entity, "context": context, "term": _hash(term), "start": start, "end": start + len(term)})
+                out.append({"entity": entity, "context": context, "term": _hash(term)})
     return out
 
 
-NEAR = "array<struct<entity: long, context: long, term: long, start: long, end: long>>"
+NEAR = "array<struct<entity: long, context: long, term: long>>"
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
-    """Per document: the count of each kind, the ``base`` spans as text, and the terms ``near`` them."""
-    item = pa.struct([(n, pa.int64()) for n in ("entity", "context", "term", "start", "end")])
-    schema = pa.schema([("doc_id", pa.int64()), *((f"n_{k}", pa.int64()) for k in KINDS), ("base", pa.string()), ("near", pa.list_(item))])
+    """Per document: its ``digest``, the count of each kind, the ``base`` spans as text, and the terms ``near`` them."""
+    item = pa.struct([(n, pa.int64()) for n in ("entity", "context", "term")])
+    schema = pa.schema([("doc_id", pa.int64()), ("digest", pa.string()), *((f"n_{k}", pa.int64()) for k in KINDS), ("base", pa.string()), ("near", pa.list_(item))])
     telling = np.zeros(256, bool)
     telling[list(b"@0123456789")] = True
 
@@ -120,17 +123,42 @@ def find_entities(docs: DataFrame) -> DataFrame:
                         counts[KINDS.index(kind), row] += 1
                     base[row] = ",".join(f"{kind}:{a}:{b}" for a, b, kind in spans)
                     near[row] = _neighbours(text, spans)
-        return {"doc_id": batch.column(0), "base": base, "near": near} | {f"n_{k}": c for k, c in zip(KINDS, counts)}
+        return {"doc_id": batch.column(0), "digest": batch.column(2), "base": base, "near": near} | {f"n_{k}": c for k, c in zip(KINDS, counts)}
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).transform(in_arrow,
-        mapped(columns, schema), f"doc_id long, {', '.join(f'n_{k} long' for k in KINDS)}, base string, near {NEAR}")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _digest()).transform(in_arrow,
+        mapped(columns, schema), f"doc_id long, digest string, {', '.join(f'n_{k} long' for k in KINDS)}, base string, near {NEAR}")
 
 
-def term_frequencies(docs: DataFrame) -> DataFrame:
-    """In how many documents each term (by hash) occurs, over all whole texts; tasks count before they shuffle."""
-    schema = pa.schema([("term", pa.int64()), ("n", pa.int64())])
-    edge = np.zeros(256, bool)
-    edge[list(_EDGE.encode())] = True
+def _digest() -> Column:
+    """Tells texts apart that share a ``doc_id`` or have none."""
+    return F.md5(F.col("text").cast("string").cast("binary")).alias("digest")
+
+
+def _spots(terms: DataFrame) -> np.ndarray:
+    """A bitmap of the column ``term``, to pass over most other words before a join."""
+    return bitmap(terms.select((F.pmod("term", F.lit(MARKS)) + 1).alias("spot")))
+
+
+def _marked_terms(block: Texts, marks: np.ndarray) -> tuple[np.ndarray, Words]:
+    """Hash and place of the block's terms (words without stops at their edges) that the bitmap may hold."""
+    own = words(block)
+    start, end = own.start.copy(), own.end.copy()
+    while len(on := np.flatnonzero((start < end) & _ON_EDGE[block.data[np.minimum(start, len(block.data) - 1)]])):
+        start[on] += 1
+    while len(on := np.flatnonzero((start < end) & _ON_EDGE[block.data[end - 1]])):
+        end[on] -= 1
+    keys = hashes(LOWER[block.data], start, end)
+    at = (keys & np.uint64(MARKS - 1)).astype(np.int64)
+    some = np.flatnonzero((marks[at >> 3] >> (at & 7)) & 1)
+    return keys[some], Words(start[some], end[some], own.row[some], own.first)
+
+
+def term_frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """In how many documents each of the ``terms`` (by hash) occurs, over all whole texts; tasks count before they shuffle.
+
+    Some other terms may be among them.
+    """
+    schema, marks = pa.schema([("term", pa.int64()), ("n", pa.int64())]), _spots(terms)
 
     def counted(terms: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         distinct, place = np.unique(terms, return_inverse=True)
@@ -141,13 +169,7 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             for block in texts(batch.column(0)):
-                own = words(block)
-                start, end = own.start.copy(), own.end.copy()
-                while len(on := np.flatnonzero((start < end) & edge[block.data[np.minimum(start, len(block.data) - 1)]])):
-                    start[on] += 1
-                while len(on := np.flatnonzero((start < end) & edge[block.data[end - 1]])):
-                    end[on] -= 1
-                keys = hashes(LOWER[block.data], start, end)
+                keys, own = _marked_terms(block, marks)
                 order = np.lexsort((own.row, keys))
                 keys, rows = keys[order], own.row[order]
                 new = np.ones(len(keys), bool)
@@ -164,8 +186,33 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("string")).transform(in_arrow, run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
+def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place of the ``terms`` (``term``, ``kind``) in the texts: ``doc_id``, ``digest`` and the list ``terms``."""
+    schema = pa.schema([("doc_id", pa.int64()), ("digest", pa.string()), *((n, pa.int64()) for n in ("term", "start", "end"))])
+    marks = _spots(terms)
+
+    def columns(batch: pa.RecordBatch) -> dict:
+        out: dict[str, list] = {n: [np.zeros(0, np.int64)] for n in ("row", "term", "start", "end")}
+        for block in texts(batch.column(1)):
+            keys, own = _marked_terms(block, marks)
+            if len(keys):
+                # Code points before each byte.
+                points = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])
+                first = points[block.offsets[own.row]]
+                for name, x in (("row", own.row + block.first), ("term", keys.view(np.int64)), ("start", points[own.start] - first), ("end", points[own.end] - first)):
+                    out[name].append(x)
+        found = {name: np.concatenate(x) for name, x in out.items()}
+        row = pa.array(found.pop("row"))
+        return found | {"doc_id": batch.column(0).take(row), "digest": batch.column(2).take(row)}
+
+    places = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _digest()).transform(in_arrow,
+        mapped(columns, schema), "doc_id long, digest string, term long, start long, end long")
+    # Repeated rows give the same places.
+    return places.join(terms, "term").groupBy("doc_id", "digest").agg(F.collect_set(F.struct("start", "end", "kind")).alias("terms"))
+
+
 def telling_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` (0 to 1) where a term gives an entity away."""
+    """Each ``term`` that gives an entity away, and its ``kind``: whether it is generalised or removed."""
     near = found.select("doc_id", F.explode("near").alias("near")).select("doc_id", "near.*")
     pairs = stored(near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("together"))
                    .where(F.col("contexts") >= LEAST_CONTEXTS), "pairs")
@@ -173,9 +220,10 @@ def telling_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     total = F.lit(float(max(2, found.count())))
     information = F.log(total / F.col("with_entity"))
     shared = F.log(total * F.col("together") / (F.col("with_entity") * F.greatest("n", "together")))
-    return (pairs.join(apart, "entity").join(term_frequencies(docs), "term")
+    return (pairs.join(apart, "entity").join(term_frequencies(docs, pairs), "term")
             .withColumn("disclosure", F.when(information > 0, F.greatest(F.lit(0.0), shared / information)).otherwise(0.0))
-            .where(F.col("disclosure") >= GENERALISE).select("entity", "term", "disclosure"))
+            .groupBy("term").agg(F.max("disclosure").alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
+            .select("term", F.when(F.col("disclosure") >= REMOVE, "remove").otherwise("generalise").alias("kind")))
 
 
 def find_private(docs: DataFrame) -> DataFrame:
@@ -186,11 +234,8 @@ def find_private(docs: DataFrame) -> DataFrame:
     as empty; repeated rows get the same spans.
     """
     found = stored(find_entities(docs), "entities")
-    kind = F.when(F.col("disclosure") >= REMOVE, "remove").otherwise("generalise")
-    terms = (found.select("doc_id", F.explode("near").alias("near")).select("doc_id", "near.*")
-             .join(telling_terms(found, docs), ["entity", "term"]).groupBy("doc_id", "start", "end").agg(F.max(kind).alias("kind"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "kind")).alias("terms")))
-    return found.join(terms, "doc_id", "left").select(
+    places = occurrences(docs, stored(telling_terms(found, docs), "telling-terms")).withColumnsRenamed({"doc_id": "own_id", "digest": "own"})
+    return found.join(places, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("digest") == F.col("own")), "left").select(
         "doc_id", *(f"n_{k}" for k in KINDS), F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"), _merged(F.col("base"), F.col("terms")).alias("spans"))
 
 

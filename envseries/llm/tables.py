@@ -33,6 +33,16 @@ def in_arrow(df: DataFrame, run: Callable, schema: object) -> DataFrame:
     return df.mapInArrow(run, schema)
 
 
+def bitmap(spots: DataFrame) -> np.ndarray:
+    """The bytes of a bitmap of ``MARKS`` bits in which every ``spot`` (from 1) is set."""
+    parts = spots.groupBy(F.bitmap_bucket_number("spot").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("marks")).collect()
+    marks = np.zeros((MARKS // PART_MARKS, PART_MARKS // 8), np.uint8)
+    for row in parts:
+        marks[row["part"] - 1] = np.frombuffer(row["marks"], np.uint8)
+    return marks.ravel()
+
+
 def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split ``docs`` into rows whose ``doc_id`` may be in ``ids``, and rows for which it surely isn't.
 
@@ -40,12 +50,7 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
     bitmap by their hash; its size is fixed, however many there are, and a mark may stand for others.
     """
     spot = (F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(MARKS)) + 1).alias("spot")
-    parts = ids.select(spot).groupBy(F.bitmap_bucket_number("spot").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("marks")).collect()
-    marks = np.zeros((MARKS // PART_MARKS, PART_MARKS // 8), np.uint8)
-    for row in parts:
-        marks[row["part"] - 1] = np.frombuffer(row["marks"], np.uint8)
-    marks = marks.ravel()
+    marks = bitmap(ids.select(spot))
 
     def rows(marked: int) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -115,6 +115,14 @@ def test_terms_that_give_an_address_away(spark):
     assert clean[9] == text[9] and clean[65] is None and len(clean) == len(text)
 
 
+def test_telling_terms_are_marked_wherever_they_stand(spark):
+    # An invented person, named beside the address and also far from it and without it.
+    text = [f"é{i} w{i} Quill quill@mail.example.org today " + "note " * 300 + "(quill) left" for i in range(20)] + [f"note {i} today" for i in range(200)] + ["é: Quill, again"]
+    got = {r.doc_id: r.spans for r in private.find_private(spark.createDataFrame(list(enumerate(text)), "doc_id long, text string")).collect()}
+    at = text[3].index("quill) left")
+    assert f"remove:{at}:{at + 5}" in got[3].split(",") and got[220] == "remove:3:8" and got[30] == ""
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     def shingled(text):
         own = [w.translate({c: c + 32 for c in range(65, 91)}) for w in re.findall(WORD, text or "")]
