@@ -3,7 +3,8 @@
 Addresses and numbers of a known form are the protected entities.  A term close to an entity in
 several different contexts may reveal it even where the entity itself is gone, such as a name beside
 an e-mail address.  How strongly is the pointwise mutual information of term and entity, as a share
-of the entity's own information: 1 if the term occurs with that entity only.  Such a term is marked
+of the entity's own information: 1 if the term occurs with that entity only.  Where the two met in few
+contexts, the term's company with all entities of that kind counts as well.  Such a term is marked
 wherever it stands in the corpus.
 """
 
@@ -25,8 +26,8 @@ from envseries.session import read_table
 KINDS = ("email", "ip", "card", "phone")
 #: Words on each side of an entity that count as near it.
 NEAR_WORDS = 6
-#: A term must be near an entity in so many different contexts; copies of one text are one context.
-LEAST_CONTEXTS = 3
+#: An estimate from n different contexts weighs n / (n + PRIOR_CONTEXTS); copies of one text are one context.
+PRIOR_CONTEXTS = 1
 #: A task counts about so many different terms before it passes them on.
 COUNTED_TERMS = 1_000_000
 #: From this disclosure on a term is generalised, and from the second on removed.
@@ -86,9 +87,19 @@ def _hash(text: str) -> int:
 
 
 def _neighbours(text: str, spans: list[tuple[int, int, str]]) -> list[dict]:
-    """Terms near each entity; ``context`` stands for the words around the entity."""
-    out = []
-    for a, b, _ in spans:
+    """Terms near each entity; ``context`` stands for the words around the entity.
+
+    The last three fields are 1 where the text first names the entity, the entity with the term, and
+    any entity of the kind with the term, so that their sums count documents.
+    """
+    out, seen = [], set()
+
+    def new(*what: object) -> int:
+        before = len(seen)
+        seen.add(what)
+        return len(seen) - before
+
+    for a, b, kind in spans:
         # Long enough for the words wanted, however long the text is.
         left, right = max(0, a - 40 * NEAR_WORDS), min(len(text), b + 40 * NEAR_WORDS)
         around = [(m.start() + o, m.end() + o) for part, o in ((text[left:a], left), (text[b:right], b)) for m in _WORD.finditer(part)]
@@ -98,16 +109,18 @@ def _neighbours(text: str, spans: list[tuple[int, int, str]]) -> list[dict]:
             term = text[x:y].strip(_EDGE)
             start = x + text[x:y].find(term)
             if any(c.isalpha() for c in term) and not any(start < e and s < start + len(term) for s, e, _ in spans):
-                out.append({"entity": entity, "context": context, "term": _hash(term)})
+                key = _hash(term)
+                out.append({"kind": KINDS.index(kind), "entity": entity, "context": context, "term": key, "with_entity": new(kind, entity),
+                            "together": new(kind, entity, key), "beside": new(kind, "any", key)})
     return out
 
 
-NEAR = "array<struct<entity: long, context: long, term: long>>"
+NEAR = ("kind", "entity", "context", "term", "with_entity", "together", "beside")
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
     """Per document: its ``digest``, the count of each kind, the ``base`` spans as text, and the terms ``near`` them."""
-    item = pa.struct([(n, pa.int64()) for n in ("entity", "context", "term")])
+    item = pa.struct([(n, pa.int64()) for n in NEAR])
     schema = pa.schema([("doc_id", pa.int64()), ("digest", pa.string()), *((f"n_{k}", pa.int64()) for k in KINDS), ("base", pa.string()), ("near", pa.list_(item))])
     telling = np.zeros(256, bool)
     telling[list(b"@0123456789")] = True
@@ -126,7 +139,7 @@ def find_entities(docs: DataFrame) -> DataFrame:
         return {"doc_id": batch.column(0), "digest": batch.column(2), "base": base, "near": near} | {f"n_{k}": c for k, c in zip(KINDS, counts)}
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _digest()).transform(in_arrow,
-        mapped(columns, schema), f"doc_id long, digest string, {', '.join(f'n_{k} long' for k in KINDS)}, base string, near {NEAR}")
+        mapped(columns, schema), f"doc_id long, digest string, {', '.join(f'n_{k} long' for k in KINDS)}, base string, near array<struct<{', '.join(f'{n}: long' for n in NEAR)}>>")
 
 
 def _digest() -> Column:
@@ -211,18 +224,31 @@ def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return places.join(terms, "term").groupBy("doc_id", "digest").agg(F.collect_set(F.struct("start", "end", "kind")).alias("terms"))
 
 
+def _told(share: Column, known: Column) -> Column:
+    """How much of the information in a fact true of a part ``known`` of all documents a term gives, if it is true of a ``share`` of the term's."""
+    return F.when(known < 1, F.greatest(F.lit(0.0), 1 - F.log(share) / F.log(known))).otherwise(0.0)
+
+
+def _weight(contexts: str) -> Column:
+    return F.col(contexts) / (F.col(contexts) + PRIOR_CONTEXTS)
+
+
 def telling_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Each ``term`` that gives an entity away, and its ``kind``: whether it is generalised or removed."""
-    near = found.select("doc_id", F.explode("near").alias("near")).select("doc_id", "near.*")
-    pairs = stored(near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("together"))
-                   .where(F.col("contexts") >= LEAST_CONTEXTS), "pairs")
-    apart = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    total = F.lit(float(max(2, found.count())))
-    information = F.log(total / F.col("with_entity"))
-    shared = F.log(total * F.col("together") / (F.col("with_entity") * F.greatest("n", "together")))
-    return (pairs.join(apart, "entity").join(term_frequencies(docs, pairs), "term")
-            .withColumn("disclosure", F.when(information > 0, F.greatest(F.lit(0.0), shared / information)).otherwise(0.0))
-            .groupBy("term").agg(F.max("disclosure").alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
+    near = found.select(F.explode("near").alias("near")).select("near.*")
+    counts = found.agg(F.count("*"), *(F.count_if(F.col(f"n_{k}") > 0) for k in KINDS)).first()
+    total = float(max(2, counts[0]))
+    entity = near.groupBy("kind", "entity").agg(F.sum("with_entity").alias("with_entity"))
+    # A frequent term meets many entities, but in few different numbers.
+    pairs = (near.groupBy("kind", "entity", "term").agg(F.count_distinct("context").alias("contexts"), F.sum("together").alias("together"))
+             .join(entity, ["kind", "entity"]).select("kind", "term", "contexts", "together", "with_entity").distinct())
+    company = stored(near.groupBy("kind", "term").agg(F.count_distinct("context").alias("all_contexts"), F.sum("beside").alias("beside")), "company")
+    with_kind = F.array(*(F.lit(n / total) for n in counts[1:]))[F.col("kind").cast("int")]
+    own = _told(F.col("together") / F.col("n"), F.col("with_entity") / total)
+    general = _weight("all_contexts") * _told(F.col("beside") / F.col("n"), with_kind)
+    return (pairs.join(company.join(term_frequencies(docs, company), "term"), ["kind", "term"])
+            .groupBy("term").agg(F.max(_weight("contexts") * own + (1 - _weight("contexts")) * general).alias("disclosure"))
+            .where(F.col("disclosure") >= GENERALISE)
             .select("term", F.when(F.col("disclosure") >= REMOVE, "remove").otherwise("generalise").alias("kind")))
 
 

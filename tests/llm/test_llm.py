@@ -123,6 +123,14 @@ def test_telling_terms_are_marked_wherever_they_stand(spark):
     assert f"remove:{at}:{at + 5}" in got[3].split(",") and got[220] == "remove:3:8" and got[30] == ""
 
 
+def test_terms_beside_rare_addresses(spark):
+    # Invented people: Vexley's address occurs twice; Orla stands beside five addresses, each once; "seldom" beside one, once.
+    text = [f"a{i} Vexley vex@mail.example.org today" for i in range(2)] + [f"b{i} Orla o{i}@mail.example.org today" for i in range(5)] + ["seldom x@mail.example.org today"]
+    docs = spark.createDataFrame(list(enumerate(text)), "doc_id long, text string").union(spark.range(100, 20_100).selectExpr("id", "'note today'"))
+    got = {r.doc_id: r.spans.split(",") for r in private.find_private(docs).where("doc_id < 100").collect()}
+    assert got[0] == ["generalise:3:9", "email:10:30"] and got[2][0] == "generalise:3:7" and got[7] == ["email:7:25"]
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     def shingled(text):
         own = [w.translate({c: c + 32 for c in range(65, 91)}) for w in re.findall(WORD, text or "")]
