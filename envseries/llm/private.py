@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,8 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _EDGE = ".,;:!?()[]{}\"'|<>#*$%&"
 _ON_EDGE = np.zeros(256, bool)
 _ON_EDGE[list(_EDGE.encode())] = True
+_SUSPECT = np.zeros(256, bool)
+_SUSPECT[list(b"@0123456789")] = True
 
 Span = tuple[int, int]
 
@@ -118,19 +121,22 @@ def _neighbours(text: str, spans: list[tuple[int, int, str]]) -> list[dict]:
 NEAR = ("kind", "entity", "context", "term", "with_entity", "together", "beside")
 
 
+def _suspects(block: Texts) -> Iterator[tuple[int, str]]:
+    """Row and text where an ``@`` or a digit stands; no other text holds an entity."""
+    marked = np.unique(np.searchsorted(block.offsets, np.flatnonzero(_SUSPECT[block.data]), "right") - 1)
+    for i in marked.tolist():
+        yield block.first + i, block.data[block.offsets[i]:block.offsets[i + 1]].tobytes().decode()
+
+
 def find_entities(docs: DataFrame) -> DataFrame:
     """Per document: its ``digest``, the count of each kind, the ``base`` spans as text, and the terms ``near`` them."""
     item = pa.struct([(n, pa.int64()) for n in NEAR])
     schema = pa.schema([("doc_id", pa.int64()), ("digest", pa.string()), *((f"n_{k}", pa.int64()) for k in KINDS), ("base", pa.string()), ("near", pa.list_(item))])
-    telling = np.zeros(256, bool)
-    telling[list(b"@0123456789")] = True
 
     def columns(batch: pa.RecordBatch) -> dict:
         counts, base, near = np.zeros((len(KINDS), batch.num_rows), np.int64), [""] * batch.num_rows, [[]] * batch.num_rows
         for block in texts(batch.column(1)):
-            marked = np.unique(np.searchsorted(block.offsets, np.flatnonzero(telling[block.data]), "right") - 1)
-            for i in marked.tolist():
-                text, row = block.data[block.offsets[i]:block.offsets[i + 1]].tobytes().decode(), block.first + i
+            for row, text in _suspects(block):
                 if spans := entities(text):
                     for _, _, kind in spans:
                         counts[KINDS.index(kind), row] += 1
@@ -278,34 +284,49 @@ def _merged(base: Column, terms: Column) -> Column:
 INSTEAD = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "generalise": "[TERM]", "remove": ""}
 
 
-def _cleaned(text: str, spans: str) -> str:
-    """The text with every span replaced; of overlapping ones the first stands for all."""
+def _cleaned(text: str, terms: list[dict]) -> str:
+    """The text with entities and ``terms`` replaced; of overlapping spans the first stands for all."""
     out, at = [], 0
-    for kind, a, b in (s.split(":") for s in spans.split(",")):
-        if int(a) >= at:
-            out += [text[at:int(a)], INSTEAD[kind]]
-        at = max(at, int(b))
+    for a, b, kind in sorted(entities(text) + [(t["start"], t["end"], t["kind"]) for t in terms], key=lambda s: s[0]):
+        if a >= at:
+            out += [text[at:a], INSTEAD[kind]]
+        at = max(at, b)
     return "".join([*out, text[at:]])
 
 
+def _clean_column(column: pa.Array, terms: dict[int, list[dict]]) -> pa.Array:
+    """All texts cleaned; ``terms`` holds the places of telling terms by row."""
+    new = {row: _cleaned(text, []) for block in texts(column) for row, text in _suspects(block) if row not in terms}
+    new |= {row: _cleaned(column[row].as_py(), places) for row, places in terms.items()}
+    changed = np.zeros(len(column), bool)
+    changed[list(new)] = True
+    return pc.replace_with_mask(column, pa.array(changed), pa.array([new[row] for row in sorted(new)], column.type))
+
+
 def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and telling terms replaced in ``text``; other columns and rows stay.
 
-    Only texts that hold any are changed.  A null text stays null.
+    Only texts that hold any are changed.  A null text stays null.  Different texts may share a ``doc_id``.
     """
-    spans = stored(find_private(docs).where("spans != ''").groupBy("doc_id").agg(F.max("spans").alias("spans")), "spans")
-    some, rest = split_by_ids(docs, spans)
-    packed = some.select(F.col("doc_id").cast("long").alias("own_id"), "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"))
+    found = stored(find_entities(docs), "entities")
+    places = stored(occurrences(docs, stored(telling_terms(found, docs), "telling-terms")), "term-places")
+    some, rest = split_by_ids(docs, places)
+    packed = some.select("text", F.col("doc_id").cast("long").alias("own_id"), _digest().alias("own"), F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"))
+    at = docs.columns.index("text")
 
     def run(batches):
         for batch in batches:
-            text = [t if s is None or t is None else _cleaned(t, s) for t, s in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(text, pa.string()), batch.column(2)], names=["text", "row"])
+            terms = {i: t for i, t in enumerate(batch.column(1).to_pylist()) if t}
+            yield pa.RecordBatch.from_arrays([_clean_column(batch.column(0), terms), batch.column(2)], names=["text", "row"])
+
+    def run_plain(batches):
+        for batch in batches:
+            yield batch.set_column(at, batch.schema.field(at), _clean_column(batch.column(at), {}))
 
-    joined = packed.join(spans, F.col("own_id").eqNullSafe(spans["doc_id"]), "left").select("text", "spans", "row")
+    joined = packed.join(places, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own") == F.col("digest")), "left").select("text", "terms", "row")
     kind = packed.schema["row"].dataType.simpleString()
     changed = joined.transform(in_arrow, run, f"text string, row {kind}")
-    return rest.union(changed.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)))
+    return rest.transform(in_arrow, run_plain, docs.schema).union(changed.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)))
 
 
 def find_private_documents(spark: SparkSession, base: str) -> DataFrame:

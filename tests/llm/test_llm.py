@@ -131,6 +131,14 @@ def test_terms_beside_rare_addresses(spark):
     assert got[0] == ["generalise:3:9", "email:10:30"] and got[2][0] == "generalise:3:7" and got[7] == ["email:7:25"]
 
 
+def test_texts_that_share_an_id_are_cleaned_each_by_its_own_spans(spark):
+    # Invented addresses; "Quill" is telling, as it stands beside one address only.
+    text = ["first a@mail.example.org", "the second text b@mail.example.org end", "Quill left", None]
+    data = [(i, t) for i in (None, 7) for t in text] + [(i, f"w{i} Quill q@mail.example.org") for i in range(100, 110)] + [(i, "note") for i in range(200, 400)]
+    clean = private.sanitise(spark.createDataFrame(data, "doc_id long, text string")).where("doc_id is null or doc_id = 7").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in clean) == sorted((i, t) for i in (0, 7) for t in ("first [EMAIL]", "the second text [EMAIL] end", "[TERM] left", ""))
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     def shingled(text):
         own = [w.translate({c: c + 32 for c in range(65, 91)}) for w in re.findall(WORD, text or "")]
