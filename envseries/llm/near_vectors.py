@@ -18,7 +18,8 @@ SIMILAR = 0.93
 SHARD_ROWS = 10_000
 #: Beams widen until at least this share of an exactly searched sample's partners is found.
 RECALL = 0.99
-AUDITED = 256
+#: The sample grows by so many vectors until they have so many partners besides themselves.
+AUDITED, AUDITED_PAIRS = 256, 200
 FIRST_BEAM = 32
 
 
@@ -62,14 +63,26 @@ def _graph(table: pa.Table, unit: np.ndarray) -> hnsw.Graph:
     return hnsw.Graph(unit, [links[:, a:b] for a, b in zip(cuts, cuts[1:])], table["entry"][0].as_py())
 
 
-def _search(graph: hnsw.Graph, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Search with ever wider beams until the audit passes; a beam as wide as the shard compares with all."""
-    audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(np.int64))
-    truth = queries[audited] @ graph.unit.T >= least
-    beam = FIRST_BEAM
-    while beam < len(graph.unit):
-        asked, found = hnsw.within(graph, queries[audited], least, beam)
-        if truth[asked, found].sum() >= RECALL * truth.sum():
+def _search(graph: hnsw.Graph, queries: np.ndarray, least: float, own: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Search with ever wider beams until the audit passes; a beam as wide as the shard compares with all.
+
+    With ``own``, the queries are the graph's vectors, and none is its own partner.  If all queries
+    together have too few partners to judge a beam by, the audit has compared everything and is the answer.
+    """
+    order = np.random.default_rng(len(queries)).permutation(len(queries))
+    size, audited, pairs = len(graph.unit), 0, np.zeros(0, np.int64)
+    while audited < len(queries) and len(pairs) < AUDITED_PAIRS:
+        part = order[audited:audited + AUDITED]
+        asked, found = hnsw.compared(graph.unit, queries[part], least)
+        other = (part[asked] != found) | (not own)
+        pairs = np.concatenate([pairs, part[asked[other]] * size + found[other]])
+        audited += len(part)
+    if audited >= len(queries):
+        return pairs // size, pairs % size
+    sample, beam = order[:audited], FIRST_BEAM
+    while beam < size:
+        asked, found = hnsw.within(graph, queries[sample], least, beam)
+        if np.isin(pairs, sample[asked] * size + found).sum() >= RECALL * len(pairs):
             return hnsw.within(graph, queries, least, beam)
         beam *= 2
     return hnsw.compared(graph.unit, queries, least)
@@ -90,7 +103,7 @@ def _partners(table: pa.Table) -> pa.Table:
     if not cut or (not own and table["right"][0].as_py() == left):
         return pa.table({"vec_id": ids[:0], "n_links": size[:0], "linked": ids[:0]})
     start = 0 if own else cut
-    asked, found = _search(_graph(table.slice(0, cut), unit[:cut]), unit[start:], SIMILAR - 1e-5)
+    asked, found = _search(_graph(table.slice(0, cut), unit[:cut]), unit[start:], SIMILAR - 1e-5, own)
     a, b = np.minimum(asked + start, found), np.maximum(asked + start, found)
     pair = np.unique((a * len(ids) + b)[a != b])
     a, b = pair // len(ids), pair % len(ids)

@@ -184,6 +184,18 @@ def test_vector_links_match_brute_force(spark):
     assert got == {i: sum(j != i and label[i] == label[j] and unit[i] @ unit[j] >= 0.93 for j in unit) if i in unit else 0 for i in label}
 
 
+def test_search_misses_no_rare_pair():
+    # The graph's links are cut, so that a search reaches nothing but its entry.
+    rng = np.random.default_rng(3)
+    unit = rng.normal(size=(2000, 24)).astype(np.float32)
+    unit[1500] = unit[3] + 0.01
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    cut = hnsw.Graph(unit, [np.full((2000, 2 * hnsw.LINKS), -1)], 0)
+    for own, queries in ((True, unit), (False, unit[1000:])):
+        asked, found = near_vectors._search(cut, queries, 0.93, own)
+        assert (1500 - 1000 * (not own), 3) in set(zip(asked.tolist(), found.tolist()))
+
+
 def test_graph_search_recall():
     rng = np.random.default_rng(6)
     unit = (rng.normal(size=(40, 24))[rng.integers(40, size=3000)] + 0.3 * rng.normal(size=(3000, 24))).astype(np.float32)
