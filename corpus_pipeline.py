@@ -20,7 +20,7 @@ from envseries.session import read_table
 
 
 def keep_one_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop texts without letters, and those in which no language holds half of the words."""
+    """Drop texts without letters, and name the language where it is missing."""
     return keep_identified(docs, fit_language(docs))
 
 

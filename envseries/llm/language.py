@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,19 +84,22 @@ def identify(docs: DataFrame, field: crf.Field) -> DataFrame:
         mapped(columns, schema), "doc_id long, held_out boolean, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, field: crf.Field, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` in which one language holds at least ``least`` of the words.
+def keep_identified(docs: DataFrame, field: crf.Field) -> DataFrame:
+    """The rows of ``docs`` whose text has a letter; a null ``lang`` becomes the language identified.
 
-    Texts that are null or have no letters go.  A field that has learned no language keeps no row.
+    Texts of several languages stay.  If the field has learned no language, ``lang`` stays null.
     """
-    place = docs.columns.index("text")
+    place, lang = docs.columns.index("text"), docs.columns.index("lang")
 
     def run(batches):
         for batch in batches:
-            found = [_predict(block, field) for block in texts(batch.column(place))] if field.labels and batch.num_rows else []
-            kept = [lang != UNDETERMINED and score >= least for langs, scores in found for lang, score in zip(langs, scores)]
+            found: list[str | None] = []
+            for block in texts(batch.column(place)):
+                found += _predict(block, field)[0] if field.labels else [None if _has_letter(block, i) else UNDETERMINED for i in range(len(block))]
+            kept = [x != UNDETERMINED for x in found]
             if any(kept):
-                yield batch.filter(pa.array(kept, pa.bool_()))
+                known = pc.coalesce(batch.column(lang), pa.array(found, batch.schema.field(lang).type))
+                yield batch.set_column(lang, batch.schema.field(lang), known).filter(pa.array(kept, pa.bool_()))
 
     return docs.transform(in_arrow, run, docs.schema)
 

@@ -246,6 +246,23 @@ def test_language_of_switching_text(spark):
     assert sorted(map(tuple, language.language_runs(docs.where("doc_id = 1"), field).collect())) == [(1, 0, 30, "aa"), (1, 30, 10, "zz")]
 
 
+def test_language_stage_keeps_every_text_with_letters(spark):
+    # Three made-up languages over different letters, none of which holds half of the mixed text.
+    rng = random.Random(10)
+    letters = {"aa": "abcde", "mm": "klmno", "zz": "vwxyz"}
+
+    def say(lang, n):
+        return " ".join("".join(rng.choices(letters[lang], k=5)) for _ in range(n))
+
+    field = crf.fit([say(k, 60) for k in letters] * 20, list(letters) * 20, steps=40, batch=50)
+    data = [(1, " ".join([say("aa", 40), say("mm", 30), say("zz", 30)]), None), (2, say("zz", 9), "xx"), (3, None, "aa"), (4, "12 !", "aa"), (5, "é", None)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in language.keep_identified(docs, field).collect()}
+    assert set(got) == {1, 2, 5} and got[1] == "aa" and got[2] == "xx"
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.keep_one_language(spark, unlabelled, "").collect()} == {1, 2, 5}
+
+
 def test_archives_return_every_page(spark):
     html = ["<p>a</p>", None, "<p>é</p>", "", "<p>a</p>", "x" * 50_000, "<p>a</p>"]
     pages = spark.createDataFrame([(9 - i, f"http://h.example/{i}\r\nx", h) for i, h in enumerate(html)], "page_id long, url string, html string")
