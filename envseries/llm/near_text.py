@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envseries.llm.components import components
@@ -65,8 +65,8 @@ def signatures(key: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id``, number of shingles, a 128-bit hash of the set, and the signature's bytes."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("signature", pa.binary())])
+    """``doc_id``, ``nameless``, number of shingles, a 128-bit hash of the set, and the signature's bytes."""
+    schema = pa.schema([("doc_id", pa.int64()), ("nameless", pa.bool_()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("signature", pa.binary())])
 
     def columns(batch: pa.RecordBatch) -> dict:
         out: dict[str, list] = {f.name: [] for f in schema}
@@ -79,10 +79,10 @@ def sketches(docs: DataFrame) -> DataFrame:
             out["set_a"].append(np.diff(total[0][first]).view(np.int64))
             out["set_b"].append(np.diff(total[1][first]).view(np.int64))
             out["signature"] += [s.tobytes() for s in signatures(key, first)]
-        return {k: np.concatenate(v) if k not in ("doc_id", "signature") else v for k, v in out.items()} | {"doc_id": batch.column(0)}
+        return {k: np.concatenate(v) if k not in ("doc_id", "nameless", "signature") else v for k, v in out.items()} | {"doc_id": batch.column(0), "nameless": batch.column(2)}
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        mapped(columns, schema), "doc_id long, n_shingles long, set_a long, set_b long, signature binary")
+    return docs.select("doc_id", "text", "nameless").mapInArrow(
+        mapped(columns, schema), "doc_id long, nameless boolean, n_shingles long, set_a long, set_b long, signature binary")
 
 
 def _postings(classes: DataFrame) -> DataFrame:
@@ -165,39 +165,55 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
 
 
+def _node(doc_id: str, text: str) -> Column:
+    """What a row is compared under: its id, or without one a number from its text, above usual ids."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1) - F.shiftrightunsigned(F.xxhash64(F.col(text).cast("string")), 4))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
     Two documents are linked when their sets of 5-word shingles are at least 75 % alike;
     ``component_id`` is the smallest ``doc_id`` that links reach, and that document is kept.
     Documents with equal sets are compared as one.  A null text, or one without words, is linked
-    with nothing.  Repeated rows share a component; all rows of its smallest id are kept.
+    with nothing.  Repeated rows share a component; all rows of its smallest id are kept.  A row
+    without an id stands under a number made from its text, so that equal texts count as repeated.
     """
+    return _near_duplicates(docs).select(F.when(~F.col("nameless"), F.col("doc_id")).alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def _near_duplicates(docs: DataFrame) -> DataFrame:
+    """``near_duplicates`` with every row's node as ``doc_id``; ``nameless`` marks those made from the text."""
+    docs = docs.select(_node("doc_id", "text").alias("doc_id"), F.col("text").cast("string"), F.col("doc_id").cast("long").isNull().alias("nameless"))
     sketched = stored(sketches(docs), "sketches")
     some = sketched.where("n_shingles > 0")
     classes = stored(some.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("least")).select("set_a", "set_b", "least.*"), "classes")
     compared = stored(_comparisons(_meetings(_postings(classes))), "comparisons")
     # A document's repeated rows would only be compared with themselves.
-    some, _ = split_by_ids(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), compared)
+    some, _ = split_by_ids(docs.select("doc_id", "text"), compared)
     met = some.join(compared, "doc_id")
     links = met.groupBy("place", "left", "right").applyInArrow(_compare, "a long, b long")
     reached = components(links)
     found = classes.join(reached, classes["doc_id"] == reached["node"], "left").select(
         "set_a", "set_b", F.coalesce("component", "doc_id").alias("component"))
-    return (sketched.select("doc_id", "n_shingles", "set_a", "set_b").join(found, ["set_a", "set_b"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return (sketched.select("doc_id", "nameless", "n_shingles", "set_a", "set_b").join(found, ["set_a", "set_b"], "left")
+            .select("doc_id", "nameless", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates: that with the smallest ``doc_id``.
 
-    Of repeated rows of that id one stays.  Rows without an id stay.
+    Of repeated rows of that id one stays, and so does one of equal texts without an id.  Rows that
+    have neither an id nor words all stay.
     """
-    found = stored(near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"), "decisions")
-    some, rest = split_by_ids(docs, found)
-    chosen = some.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-    return rest.union(chosen.where("doc_id is not null").dropDuplicates(["doc_id"])).union(chosen.where("doc_id is null"))
+    found = stored(_near_duplicates(docs).where("not nameless or n_shingles > 0").groupBy("doc_id")
+                   .agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"), "decisions")
+    some, rest = split_by_ids(docs, found, _node("doc_id", "text"))
+    decided = some.select(_node("doc_id", "text").alias("node"), F.struct("*").alias("whole")).join(
+        found.select(F.col("doc_id").alias("node"), "kept"), "node", "left")
+    once = decided.where("kept").dropDuplicates(["node"])
+    return rest.union(decided.where("kept is null").select("whole.*")).union(once.select("whole.*"))
 
 
 def find_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envseries.session import new_work_dir
@@ -43,14 +43,17 @@ def bitmap(spots: DataFrame) -> np.ndarray:
     return marks.ravel()
 
 
-def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_ids(docs: DataFrame, ids: DataFrame, own: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Split ``docs`` into rows whose ``doc_id`` may be in ``ids``, and rows for which it surely isn't.
 
+    ``own`` stands for the documents' ``doc_id`` if it is given.
     Only the first part then needs a join, so the other rows' texts aren't shuffled.  The ids mark a
     bitmap by their hash; its size is fixed, however many there are, and a mark may stand for others.
     """
-    spot = (F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(MARKS)) + 1).alias("spot")
-    marks = bitmap(ids.select(spot))
+    def spot(key: Column) -> Column:
+        return (F.pmod(F.xxhash64(key.cast("long")), F.lit(MARKS)) + 1).alias("spot")
+
+    marks = bitmap(ids.select(spot(F.col("doc_id"))))
 
     def rows(marked: int) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,6 +61,6 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
                 at = batch.column(batch.num_columns - 1).to_numpy() - 1
                 yield batch.filter(pa.array((marks[at >> 3] >> (at & 7)) & 1 == marked)).select(range(batch.num_columns - 1))
 
-        return docs.select("*", spot).transform(in_arrow, run, docs.schema)
+        return docs.select("*", spot(F.col("doc_id") if own is None else own)).transform(in_arrow, run, docs.schema)
 
     return rows(1), rows(0)

@@ -154,6 +154,17 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert near_text.without_near_duplicates(docs.union(docs)).count() == len(set(least))
 
 
+def test_near_duplicates_without_ids(spark):
+    rng = random.Random(12)
+    one, two, three = (made_up(rng, 100) for _ in range(3))
+    data = [(None, one), (None, one), (None, one + " end"), (None, two), (5, two + " end"), (6, three), (None, None), (None, None)]
+    docs = spark.createDataFrame(data, "doc_id long, text string")
+    got = near_text.near_duplicates(docs).collect()
+    assert len(got) == len(data) and {r.component_id for r in got if r.kept and r.doc_id} == {5, 6} and sum(r.component_id == 5 for r in got) == 2
+    left = [tuple(r) for r in near_text.without_near_duplicates(docs).collect()]
+    assert len(left) == 5 and left.count((None, None)) == 2 and {(5, two + " end"), (6, three)} < set(left)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 100), (5, 5)], "a long, b long")
     assert {r.node: r.component for r in components(links).collect()} == {i: 1 for i in range(1, 61)} | {100: 100, 101: 100}
