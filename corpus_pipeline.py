@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from envseries.llm.language import fit_language, keep_identified
 from envseries.llm.mixing import mix
 from envseries.llm.near_text import without_near_duplicates
-from envseries.llm.packing import pack_documents
+from envseries.llm.packing import pack_texts
 from envseries.llm.private import sanitise
 from envseries.llm.tables import stored
-from envseries.llm.tokens import count_tokens, default_tokenizer
+from envseries.llm.tokens import default_tokenizer
 from envseries.session import read_table
 
 
@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Place every document's tokens in training sequences."""
-    return pack_documents(count_tokens(docs, default_tokenizer()))
+    return pack_texts(docs, default_tokenizer())
 
 
 STAGES = [

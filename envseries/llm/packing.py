@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envseries.llm.tables import in_arrow, stored
-from envseries.llm.tokens import count_tokens, default_tokenizer
+from envseries.llm.tokens import default_tokenizer, encode_pieces
 from envseries.session import read_table
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
@@ -94,6 +94,17 @@ def pack_documents(lengths: DataFrame, capacities: tuple = CAPACITIES, group_row
     return lengths.repartition(groups).transform(in_arrow, run, ", ".join(f"{n} long" for n in names))
 
 
+def pack_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Pack the texts of ``docs``: the columns of ``pack_documents``, and the piece's token ids in ``tokens``.
+
+    A sequence is the ``tokens`` of one ``bin_id`` in the order of ``place``.
+    """
+    pieces = stored(encode_pieces(docs, tokenizer, max(CAPACITIES)).withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
+    placed = pack_documents(pieces.select(F.col("piece").alias("doc_id"), F.size("tokens").alias("n_tokens")))
+    return (pieces.join(placed.select(F.col("doc_id").alias("piece"), "n_tokens", "bin_id", "place", "capacity"), "piece")
+            .select("doc_id", "start", "n_tokens", "bin_id", "place", "capacity", "tokens"))
+
+
 def pack_all_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Pack the table ``documents`` by its token counts."""
-    return pack_documents(count_tokens(read_table(spark, base, "documents"), default_tokenizer()))
+    """Pack the table ``documents``."""
+    return pack_texts(read_table(spark, base, "documents"), default_tokenizer())

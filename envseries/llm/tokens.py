@@ -1,4 +1,4 @@
-"""Token counts of whole texts under a public tokenizer, without keeping the tokens."""
+"""Tokens of whole texts under a public tokenizer, or only their counts."""
 
 from __future__ import annotations
 
@@ -54,33 +54,68 @@ def _splits_at_spaces(settings: dict) -> bool:
             and not any(t["lstrip"] or t["rstrip"] or any(c.isspace() or c in STOPS for c in t["content"]) for t in settings.get("added_tokens", [])))
 
 
-def _json_counter(content: bytes) -> Callable[[Texts], np.ndarray]:
+def _json_tokenizer(content: bytes) -> tuple[Callable[[list[str]], list[list[int]]], bool]:
+    """A function from texts to their token ids, and whether ``_pieces`` may cut the texts for it."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    settings = json.loads(content)
     tokenizer = Tokenizer.from_str(content.decode())
     tokenizer.no_padding()
     tokenizer.no_truncation()
+    return lambda parts: [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)], _splits_at_spaces(json.loads(content))
+
+
+def _by_piece(block: Texts, known: dict, encoded: Callable[[list[str]], list]) -> tuple[list, np.ndarray, np.ndarray]:
+    """What ``encoded`` gives for each different piece of the block; which of them each piece is, and its row."""
+    start, end, row = _pieces(block)
+    distinct, first, place = np.unique(hashes(block.data, start, end), return_index=True, return_inverse=True)
+    if len(known) > REMEMBERED:
+        known.clear()
+    keys, whole = distinct.tolist(), block.data.tobytes()
+    new = [i for i, key in enumerate(keys) if key not in known]
+    known.update(zip((keys[i] for i in new), encoded([whole[start[first[i]]:end[first[i]]].decode() for i in new])))
+    return [known[key] for key in keys], place, row
+
+
+def _json_counter(content: bytes) -> Callable[[Texts], np.ndarray]:
+    encode, in_pieces = _json_tokenizer(content)
     known: dict[int, int] = {}
 
     def lengths(parts: list[str]) -> list[int]:
-        return [len(e.ids) for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        return [len(ids) for ids in encode(parts)]
 
     def count(block: Texts) -> np.ndarray:
-        start, end, row = _pieces(block)
-        distinct, first, place = np.unique(hashes(block.data, start, end), return_index=True, return_inverse=True)
-        if len(known) > REMEMBERED:
-            known.clear()
-        keys, whole = distinct.tolist(), block.data.tobytes()
-        new = [i for i, key in enumerate(keys) if key not in known]
-        known.update(zip((keys[i] for i in new), lengths([whole[start[first[i]]:end[first[i]]].decode() for i in new])))
-        return np.bincount(row, np.array([known[key] for key in keys], float)[place], len(block)).astype(np.int64)
+        found, place, row = _by_piece(block, known, lengths)
+        return np.bincount(row, np.array(found, float)[place], len(block)).astype(np.int64)
 
     def count_whole(block: Texts) -> np.ndarray:
         return np.array(lengths(_strings(block)), np.int64)
 
-    return count if _splits_at_spaces(settings) else count_whole
+    return count if in_pieces else count_whole
+
+
+def _encoder(content: bytes, is_model: bool) -> Callable[[Texts], tuple[np.ndarray, np.ndarray]]:
+    """A function from a block to all its token ids, and how many each row has."""
+    if is_model:
+        from sentencepiece import SentencePieceProcessor
+
+        model = SentencePieceProcessor(model_proto=content)
+        encode, in_pieces = lambda parts: model.encode(parts, num_threads=1), False
+    else:
+        encode, in_pieces = _json_tokenizer(content)
+    known: dict[int, bytes] = {}
+
+    def packed(parts: list[str]) -> list[bytes]:
+        return [np.array(ids, np.int32).tobytes() for ids in encode(parts)]
+
+    def run(block: Texts) -> tuple[np.ndarray, np.ndarray]:
+        found, place, row = _by_piece(block, known, packed) if in_pieces else (packed(_strings(block)), np.arange(len(block)), np.arange(len(block)))
+        ids, size = np.frombuffer(b"".join(found), np.int32), np.array([len(x) // 4 for x in found], np.int64)
+        first, own = (np.cumsum(size) - size)[place], size[place]
+        at = np.arange(own.sum()) + np.repeat(first - np.cumsum(own) + own, own)
+        return ids[at], np.bincount(row, own, len(block)).astype(np.int64)
+
+    return run
 
 
 def _model_counter(content: bytes) -> Callable[[Texts], np.ndarray]:
@@ -123,6 +158,30 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = TOKEN_LIMIT) -> D
             .withColumn("over_limit", F.col("n_tokens") > limit))
 
 
+def encode_pieces(docs: DataFrame, tokenizer: str, most: int) -> DataFrame:
+    """The token ids of every document in pieces of ``most``, the last one shorter: ``doc_id``, ``start``, ``tokens``.
+
+    ``tokenizer`` and special strings are as in ``count_tokens``.  A text without tokens has one empty piece.
+    """
+    with open(tokenizer, "rb") as f:
+        content = f.read()
+    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("tokens", pa.list_(pa.int32()))])
+
+    def run(batches):
+        encode = _encoder(content, tokenizer.endswith(".model"))
+        for batch in batches:
+            for block in texts(batch.column(1), BATCH_BYTES) if batch.num_rows else []:
+                ids, size = encode(block)
+                pieces = np.maximum(-(-size // most), 1)
+                row = np.repeat(np.arange(len(block)), pieces)
+                start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * most
+                ends = np.cumsum(np.minimum(size[row] - start, most))
+                tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + block.first)), pa.array(start), tokens], schema=schema)
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).transform(in_arrow, run, "doc_id long, start long, tokens array<int>")
+
+
 def default_tokenizer() -> str:
     """The byte-level tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)

@@ -247,6 +247,21 @@ def test_packing_is_a_partition_of_all_tokens(spark):
         assert capacity == min(c for c in packing.CAPACITIES if c >= spans[-1][1])
 
 
+def test_packed_sequences_hold_the_tokens(docs, rows):
+    from tokenizers import Tokenizer
+
+    path = tokens.default_tokenizer()
+    library, held = Tokenizer.from_file(path), collections.defaultdict(list)
+    for r in corpus_pipeline.STAGES[-1][1](docs.sparkSession, docs, "").collect():
+        assert r.n_tokens == len(r.tokens) and (r.bin_id is None) == (not r.tokens)
+        held[r.doc_id].append((r.start, r.tokens))
+    for i, text, *_ in rows:
+        own = sorted(held.pop(i))
+        assert [x for _, part in own for x in part] == library.encode(text or "", add_special_tokens=False).ids
+        assert [start for start, _ in own] == [8192 * k for k in range(len(own))]
+    assert not held
+
+
 def test_language_of_switching_text(spark):
     # Two made-up languages over different letters.
     rng = random.Random(9)
