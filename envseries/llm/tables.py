@@ -15,6 +15,9 @@ ARROW_BYTES = 8 << 20
 #: Bits of the bitmap that stands for a set of ids (4 MB), and of each part that Spark builds.
 MARKS, PART_MARKS = 1 << 25, 1 << 15
 
+#: Keys with a larger share of the rows than one in so many are joined apart.
+HOT_KEYS = 1_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
@@ -33,6 +36,17 @@ def in_arrow(df: DataFrame, run: Callable, schema: object) -> DataFrame:
     return df.mapInArrow(run, schema)
 
 
+def looked_up(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Join ``rows`` to the row of ``table`` with the same ``keys``, of which ``table`` has at most one.
+
+    Keys that more than one in ``HOT_KEYS`` of the rows share are looked up in a broadcast of their at
+    most ``HOT_KEYS`` rows of ``table``, so that no task gets all rows of such a key.
+    """
+    hot = stored(rows.groupBy(*keys).count().where(F.col("count") * HOT_KEYS > rows.count()).select(*keys), "hot-keys")
+    common = rows.join(F.broadcast(table.join(F.broadcast(hot), keys, "left_semi")), keys)
+    return common.unionByName(rows.join(F.broadcast(hot), keys, "left_anti").join(table, keys))
+
+
 def bitmap(spots: DataFrame) -> np.ndarray:
     """The bytes of a bitmap of ``MARKS`` bits in which every ``spot`` (from 1) is set."""
     parts = spots.groupBy(F.bitmap_bucket_number("spot").alias("part")).agg(
