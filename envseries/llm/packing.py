@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,16 +10,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envseries.llm.tables import in_arrow, stored
-from envseries.llm.tokens import default_tokenizer, encode_pieces
+from envseries.llm.encoding import encoder
+from envseries.llm.tables import in_arrow
+from envseries.llm.text import texts
+from envseries.llm.tokens import BATCH_BYTES, default_tokenizer
 from envseries.session import read_table
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
 #: A sequence of n tokens costs n, a fixed part, and attention's n * n / ATTENTION_TOKENS.
 SEQUENCE_COST = 64
 ATTENTION_TOKENS = 32_768
-#: Documents are dealt into groups of about so many, each packed by one task.
-GROUP_ROWS = 20_000
+#: Documents are packed together until they have so many tokens.
+GROUP_TOKENS = 4_000_000
 
 
 def _cost(capacity: int) -> float:
@@ -64,45 +65,62 @@ def pack(lengths: np.ndarray, capacities: tuple = CAPACITIES) -> tuple[np.ndarra
     return bins, places, np.array(sizes)[np.searchsorted(sizes, held)]
 
 
-def pack_documents(lengths: DataFrame, capacities: tuple = CAPACITIES, group_rows: int = GROUP_ROWS) -> DataFrame:
-    """Pack rows of ``doc_id`` and ``n_tokens``; each returned row places a piece of a document.
-
-    ``start`` and ``n_tokens`` say which tokens of the document the piece holds, ``bin_id`` and
-    ``place`` where they go, ``capacity`` how long that sequence is.  A document longer than the
-    largest capacity fills sequences of its own, and its rest is packed with others.  One without
-    tokens has a row without a bin.  Repeated rows are each packed.
-    """
-    lengths = stored(lengths.select(F.col("doc_id").cast("long"), F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens")), "lengths")
-    groups, most = max(1, math.ceil(lengths.count() / group_rows)), max(capacities)
-    names = ["doc_id", "start", "n_tokens", "bin_id", "place", "capacity"]
-    schema = pa.schema([(n, pa.int64()) for n in names])
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())]))
-        size = table["n_tokens"].to_numpy()
+def _pieces(column: pa.Array, encode: Callable, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, pa.ListArray]]:
+    """Row, start and token ids of every text in pieces of ``most`` tokens, the last one shorter; one without tokens has one."""
+    for block in texts(column, BATCH_BYTES):
+        ids, size = encode(block)
         pieces = np.maximum(-(-size // most), 1)
-        row = np.repeat(np.arange(len(size)), pieces)
+        row = np.repeat(np.arange(len(block)), pieces)
         start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * most
-        piece = np.minimum(size[row] - start, most)
-        some = np.flatnonzero(piece)
-        bins, places, fitted = pack(piece[some], capacities)
-        packed = np.zeros((3, len(row)), np.int64)
-        packed[:, some] = bins + (TaskContext.get().partitionId() << 32), places, fitted[bins] if len(bins) else bins
-        columns = [table["doc_id"].combine_chunks().take(pa.array(row)), start, piece, *(pa.array(c, mask=piece == 0) for c in packed)]
-        yield from pa.table([c.combine_chunks() if isinstance(c, pa.ChunkedArray) else pa.array(c) for c in columns], schema=schema).to_batches(50_000)
+        ends = np.cumsum(np.minimum(size[row] - start, most))
+        yield row + block.first, start, pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))
 
-    return lengths.repartition(groups).transform(in_arrow, run, ", ".join(f"{n} long" for n in names))
 
+def pack_texts(docs: DataFrame, tokenizer: str, carried: tuple = (), capacities: tuple = CAPACITIES, group_tokens: int = GROUP_TOKENS) -> DataFrame:
+    """Encode every text and place its tokens in sequences; each returned row is a piece of a document.
 
-def pack_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Pack the texts of ``docs``: the columns of ``pack_documents``, and the piece's token ids in ``tokens``.
+    ``start`` and ``n_tokens`` say which tokens of the document ``doc_id`` the piece holds, ``tokens``
+    are their ids, ``bin_id`` and ``place`` say where they go, ``capacity`` how long that sequence is;
+    ``carried`` names columns of ``docs`` to keep beside them.  A sequence is the ``tokens`` of one
+    ``bin_id`` in the order of ``place``.
 
-    A sequence is the ``tokens`` of one ``bin_id`` in the order of ``place``.
+    Texts are packed by the task that encodes them, about ``group_tokens`` at a time, so tokens are
+    neither shuffled nor joined.  A document longer than the largest capacity fills sequences of its
+    own, and its rest is packed with others.  A null text counts as empty; one without tokens has a row
+    without a bin.  Repeated rows are each packed, and an empty table gives an empty result.
     """
-    pieces = stored(encode_pieces(docs, tokenizer, max(CAPACITIES)).withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
-    placed = pack_documents(pieces.select(F.col("piece").alias("doc_id"), F.size("tokens").alias("n_tokens")))
-    return (pieces.join(placed.select(F.col("doc_id").alias("piece"), "n_tokens", "bin_id", "place", "capacity"), "piece")
-            .select("doc_id", "start", "n_tokens", "bin_id", "place", "capacity", "tokens"))
+    with open(tokenizer, "rb") as f:
+        content = f.read()
+    kept = docs.select(F.col("doc_id").cast("long"), *(F.col(c) for c in carried), F.col("text").cast("string"))
+    names = ["start", "n_tokens", "bin_id", "place", "capacity"]
+
+    def packed(held: list[pa.Table], bins_before: int) -> tuple[pa.Table, int]:
+        table = pa.concat_tables(held)
+        size = table["n_tokens"].to_numpy()
+        some = np.flatnonzero(size)
+        bins, places, fitted = pack(size[some], capacities)
+        found = np.zeros((3, len(size)), np.int64)
+        found[:, some] = bins + bins_before, places, fitted[bins] if len(bins) else bins
+        for name, column in zip(names[2:], found):
+            table = table.append_column(name, pa.array(column, mask=size == 0))
+        return table.select(["doc_id", *carried, *names, "tokens"]), bins_before + len(fitted)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, held, tokens, bins = encoder(content, tokenizer.endswith(".model")), [], 0, TaskContext.get().partitionId() << 32
+        for batch in batches:
+            own = pa.Table.from_batches([batch.select(range(batch.num_columns - 1))])
+            for row, start, ids in _pieces(batch.column(batch.num_columns - 1), encode, max(capacities)) if batch.num_rows else []:
+                held.append(own.take(pa.array(row)).append_column("start", pa.array(start)).append_column("n_tokens", ids.value_lengths().cast(pa.int64())).append_column("tokens", ids))
+                tokens += len(ids.values)
+                if tokens >= group_tokens:
+                    table, bins = packed(held, bins)
+                    held, tokens = [], 0
+                    yield from table.to_batches()
+        if held:
+            yield from packed(held, bins)[0].to_batches()
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "text"]
+    return kept.transform(in_arrow, run, ", ".join([*fields, *(f"{n} long" for n in names), "tokens array<int>"]))
 
 
 def pack_all_documents(spark: SparkSession, base: str) -> DataFrame:

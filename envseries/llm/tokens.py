@@ -29,6 +29,12 @@ LETTER = np.zeros(256, bool)
 LETTER[[*range(65, 91), *range(97, 123)]] = True
 
 
+def _ends_safely(data: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether a token always ends at ``end`` if white space follows."""
+    last = data[end - 1]
+    return ((last > 0x20) & (last < 0x7F)) | ((last >= 0x80) & (data[np.maximum(end - 2, 0)] == 0xC3))
+
+
 def _pieces(block: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts where a byte-level tokenizer always ends a token.
 
@@ -37,11 +43,9 @@ def _pieces(block: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     the tokenizer; such a piece goes on.  Returns start, end and row.
     """
     data, found = block.data, words(block)
-    last = data[found.end - 1]
-    safe = ((last > 0x20) & (last < 0x7F)) | ((last >= 0x80) & (data[np.maximum(found.end - 2, 0)] == 0xC3))
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = STOP[data[1:]] & LETTER[data[:-1]]
-    cut[block.offsets] = cut[found.end[safe]] = True
+    cut[block.offsets] = cut[found.end[_ends_safely(data, found.end)]] = True
     cuts = np.flatnonzero(cut)
     start, end = cuts[:-1], cuts[1:]
     return start, end, np.searchsorted(block.offsets, start, "right") - 1
@@ -94,30 +98,6 @@ def _json_counter(content: bytes) -> Callable[[Texts], np.ndarray]:
     return count if in_pieces else count_whole
 
 
-def _encoder(content: bytes, is_model: bool) -> Callable[[Texts], tuple[np.ndarray, np.ndarray]]:
-    """A function from a block to all its token ids, and how many each row has."""
-    if is_model:
-        from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_proto=content)
-        encode, in_pieces = lambda parts: model.encode(parts, num_threads=1), False
-    else:
-        encode, in_pieces = _json_tokenizer(content)
-    known: dict[int, bytes] = {}
-
-    def packed(parts: list[str]) -> list[bytes]:
-        return [np.array(ids, np.int32).tobytes() for ids in encode(parts)]
-
-    def run(block: Texts) -> tuple[np.ndarray, np.ndarray]:
-        found, place, row = _by_piece(block, known, packed) if in_pieces else (packed(_strings(block)), np.arange(len(block)), np.arange(len(block)))
-        ids, size = np.frombuffer(b"".join(found), np.int32), np.array([len(x) // 4 for x in found], np.int64)
-        first, own = (np.cumsum(size) - size)[place], size[place]
-        at = np.arange(own.sum()) + np.repeat(first - np.cumsum(own) + own, own)
-        return ids[at], np.bincount(row, own, len(block)).astype(np.int64)
-
-    return run
-
-
 def _model_counter(content: bytes) -> Callable[[Texts], np.ndarray]:
     from sentencepiece import SentencePieceProcessor
 
@@ -158,30 +138,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = TOKEN_LIMIT) -> D
             .withColumn("over_limit", F.col("n_tokens") > limit))
 
 
-def encode_pieces(docs: DataFrame, tokenizer: str, most: int) -> DataFrame:
-    """The token ids of every document in pieces of ``most``, the last one shorter: ``doc_id``, ``start``, ``tokens``.
-
-    ``tokenizer`` and special strings are as in ``count_tokens``.  A text without tokens has one empty piece.
-    """
-    with open(tokenizer, "rb") as f:
-        content = f.read()
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("tokens", pa.list_(pa.int32()))])
-
-    def run(batches):
-        encode = _encoder(content, tokenizer.endswith(".model"))
-        for batch in batches:
-            for block in texts(batch.column(1), BATCH_BYTES) if batch.num_rows else []:
-                ids, size = encode(block)
-                pieces = np.maximum(-(-size // most), 1)
-                row = np.repeat(np.arange(len(block)), pieces)
-                start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * most
-                ends = np.cumsum(np.minimum(size[row] - start, most))
-                tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + block.first)), pa.array(start), tokens], schema=schema)
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).transform(in_arrow, run, "doc_id long, start long, tokens array<int>")
-
-
 def default_tokenizer() -> str:
     """The byte-level tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)

@@ -232,21 +232,48 @@ def test_mix_reaches_its_targets(spark):
 
 
 def test_packing_is_a_partition_of_all_tokens(spark):
+    """Texts of one-token words, in groups of several bins each."""
     rng = random.Random(8)
     sizes = {i: rng.choice([0, 1, 500, 9000, 20000, rng.randint(1, 3000)]) for i in range(500)}
-    got = packing.pack_documents(spark.createDataFrame(list(sizes.items()), "doc_id long, n_tokens long"), group_rows=100).collect()
+    texts_ = spark.createDataFrame([(i, " the" * n, i % 3) for i, n in sizes.items()], "doc_id long, text string, lang int").repartition(3)
+    got = packing.pack_texts(texts_, tokens.default_tokenizer(), ("lang",), group_tokens=100_000).collect()
     total, bins = collections.Counter(), collections.defaultdict(list)
     for r in got:
         total[r.doc_id] += r.n_tokens
+        assert r.lang == r.doc_id % 3 and len(r.tokens) == r.n_tokens
         if r.bin_id is not None:
             bins[r.bin_id, r.capacity].append((r.place, r.place + r.n_tokens))
     assert total == collections.Counter(sizes) and {r.doc_id for r in got} == set(sizes)
+    assert len({b for b, _ in bins}) == len(bins) > 100
     for (_, capacity), spans in bins.items():
         spans.sort()
         assert spans[0][0] == 0 and all(a[1] == b[0] for a, b in zip(spans, spans[1:])) and spans[-1][1] <= capacity
         assert capacity == min(c for c in packing.CAPACITIES if c >= spans[-1][1])
 
 
+def first_fit(lengths, capacity):
+    """Bins that plain first-fit needs, longest first."""
+    rooms = []
+    for n in sorted(lengths, reverse=True):
+        at = next((i for i, r in enumerate(rooms) if r >= n), None)
+        if at is None:
+            rooms.append(capacity)
+            at = -1
+        rooms[at] -= n
+    return len(rooms)
+
+
+def test_packing_against_a_plain_search():
+    rng = np.random.default_rng(11)
+    for _ in range(5):
+        lengths = rng.integers(1, 3000, 300)
+        bins, _, capacity = packing.pack(lengths)
+        held = np.bincount(bins, lengths)
+        assert (held <= capacity).all() and capacity.sum() <= 1.02 * 8192 * first_fit(lengths, 8192)
+        one, _, same = packing.pack(lengths, (4096,))
+        assert (same == 4096).all() and one.max() + 1 <= 1.02 * first_fit(lengths, 4096)
+
+
 def test_packed_sequences_hold_the_tokens(docs, rows):
     from tokenizers import Tokenizer
 
