@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envseries.llm.components import components
-from envseries.llm.tables import split_by_ids, stored
+from envseries.llm.tables import in_arrow, looked_up, split_by_ids, stored
 from envseries.llm.text import LOWER, Texts, hashes, mapped, mix, shingles, texts, words
 from envseries.session import read_table
 
@@ -27,7 +27,7 @@ COORDINATES = 64
 #: At a similarity of 75 % a pair agrees in 48 coordinates on average, with a deviation of 3.5.
 LEAST_MATCHES = 32
 #: Documents that meet are compared in blocks of about so many shingles.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 300_000
 
 _SEEDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -81,7 +81,7 @@ def sketches(docs: DataFrame) -> DataFrame:
             out["signature"] += [s.tobytes() for s in signatures(key, first)]
         return {k: np.concatenate(v) if k not in ("doc_id", "nameless", "signature") else v for k, v in out.items()} | {"doc_id": batch.column(0), "nameless": batch.column(2)}
 
-    return docs.select("doc_id", "text", "nameless").mapInArrow(
+    return docs.select("doc_id", "text", "nameless").transform(in_arrow,
         mapped(columns, schema), "doc_id long, nameless boolean, n_shingles long, set_a long, set_b long, signature binary")
 
 
@@ -95,7 +95,7 @@ def _postings(classes: DataFrame) -> DataFrame:
         return {"doc_id": np.repeat(np.array(batch.column(0)), COORDINATES),
                 "n_shingles": np.repeat(np.array(batch.column(1)), COORDINATES), "token": token.ravel().view(np.int64)}
 
-    return classes.select("doc_id", "n_shingles", "signature").mapInArrow(mapped(columns, schema), "doc_id long, n_shingles long, token long")
+    return classes.select("doc_id", "n_shingles", "signature").transform(in_arrow, mapped(columns, schema), "doc_id long, n_shingles long, token long")
 
 
 def _meetings(postings: DataFrame) -> DataFrame:
@@ -104,8 +104,8 @@ def _meetings(postings: DataFrame) -> DataFrame:
     A document's pairs are ordered by list length (in powers of two), then by the list's first
     document, so that it meets its likes in few places.
     """
-    lists = postings.groupBy("token").agg(F.count("*").alias("n"), F.min("doc_id").alias("place")).where("n > 1")
-    shared = postings.join(lists, "token").groupBy("doc_id", "n_shingles").agg(
+    lists = stored(postings.groupBy("token").agg(F.count("*").alias("n"), F.min("doc_id").alias("place")).where("n > 1"), "lists")
+    shared = looked_up(postings, lists, ["token"], "n").groupBy("doc_id", "n_shingles").agg(
         F.sort_array(F.collect_list(F.struct(F.floor(F.log2("n")).alias("rank"), "place", "token"))).alias("pairs"))
     prefix = COORDINATES - LEAST_MATCHES + 1
     return (shared.withColumn("taken", prefix - COORDINATES + F.size("pairs")).where("taken > 0")
@@ -117,9 +117,10 @@ def _comparisons(meetings: DataFrame) -> DataFrame:
 
     Every two blocks of a place are compared once, and so is each block with itself.
     """
-    blocks = meetings.groupBy("place").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1").select(
-        "place", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = meetings.join(blocks, "place").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    meetings = stored(meetings, "meetings")
+    blocks = stored(meetings.groupBy("place").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1").select(
+        "place", "n", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks")), "places")
+    own = looked_up(meetings, blocks, ["place"], "n").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     return own.select("doc_id", "place", "block", other).select(
         "doc_id", "place", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))

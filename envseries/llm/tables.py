@@ -36,13 +36,16 @@ def in_arrow(df: DataFrame, run: Callable, schema: object) -> DataFrame:
     return df.mapInArrow(run, schema)
 
 
-def looked_up(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+def looked_up(rows: DataFrame, table: DataFrame, keys: list[str], counted: str | None = None) -> DataFrame:
     """Join ``rows`` to the row of ``table`` with the same ``keys``, of which ``table`` has at most one.
 
     Keys that more than one in ``HOT_KEYS`` of the rows share are looked up in a broadcast of their at
-    most ``HOT_KEYS`` rows of ``table``, so that no task gets all rows of such a key.
+    most ``HOT_KEYS`` rows of ``table``, so that no task gets all rows of such a key.  ``counted`` names
+    a column of ``table`` that already holds the number of rows for each key.
     """
-    hot = stored(rows.groupBy(*keys).count().where(F.col("count") * HOT_KEYS > rows.count()).select(*keys), "hot-keys")
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("n")) if counted is None else table.select(*keys, F.col(counted).alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    hot = stored(counts.where(F.col("n") * HOT_KEYS > total).select(*keys), "hot-keys")
     common = rows.join(F.broadcast(table.join(F.broadcast(hot), keys, "left_semi")), keys)
     return common.unionByName(rows.join(F.broadcast(hot), keys, "left_anti").join(table, keys))
 
