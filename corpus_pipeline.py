@@ -19,7 +19,7 @@ from envseries.llm.tokens import default_tokenizer
 from envseries.session import read_table
 
 
-def keep_one_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+def name_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop texts without letters, and name the language where it is missing."""
     return keep_identified(docs, fit_language(docs))
 
@@ -41,12 +41,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
-    return pack_texts(docs, default_tokenizer())
+    """Place every document's tokens in training sequences, beside its language and source."""
+    return pack_texts(docs, default_tokenizer(), ("lang", "source"))
 
 
 STAGES = [
-    ("language", keep_one_language),
+    ("language", name_languages),
     ("near_duplicates", drop_near_duplicates),
     ("private_data", remove_private_data),
     ("mix", mix_sources),
