@@ -313,7 +313,7 @@ def test_language_stage_keeps_every_text_with_letters(spark):
     got = {r.doc_id: r.lang for r in language.keep_identified(docs, field).collect()}
     assert set(got) == {1, 2, 5} and got[1] == "aa" and got[2] == "xx"
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
-    assert {r.doc_id for r in corpus_pipeline.keep_one_language(spark, unlabelled, "").collect()} == {1, 2, 5}
+    assert {r.doc_id for r in corpus_pipeline.name_languages(spark, unlabelled, "").collect()} == {1, 2, 5}
 
 
 def test_archives_return_every_page(spark):
