@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import json
 from collections.abc import Callable
 
@@ -11,9 +12,9 @@ from envseries.llm.text import Texts, hashes
 from envseries.llm.tokens import _ends_safely, _json_tokenizer, _pieces, _strings
 
 #: Pieces of text are remembered in so many places, a later one instead of an earlier one.
-PLACES = 1 << 19
+PLACES = 1 << 20
 #: Their token ids are kept in a row of so many; when it is full, all are forgotten.
-KEPT = 1 << 21
+KEPT = 1 << 22
 
 #: New pieces are encoded as texts of so many.
 TOGETHER = 100
@@ -64,12 +65,14 @@ def _gathered(ids: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarra
     return ids[np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)]
 
 
+@functools.lru_cache(maxsize=1)
 def encoder(content: bytes, is_model: bool) -> Callable[[Texts], tuple[np.ndarray, np.ndarray]]:
     """A function from a block of texts to all their token ids, and how many each row has.
 
     ``content`` is that of a ``.json`` file (tokenizers), or with ``is_model`` of a ``.model`` file
     (sentencepiece).  Where the tokenizer works byte by byte, texts are cut into pieces that it
-    never joins, and each is encoded once for as long as it is remembered.
+    never joins, and each is encoded once for as long as it is remembered, also by later tasks of the
+    same process.
     """
     if is_model:
         from sentencepiece import SentencePieceProcessor
