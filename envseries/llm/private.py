@@ -11,6 +11,7 @@ wherever it stands in the corpus.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -89,6 +90,16 @@ def _hash(text: str) -> int:
     return int(hashes(LOWER[raw], np.array([0]), np.array([len(raw)])).view(np.int64)[0])
 
 
+def _before(text: str, end: int) -> list[tuple[int, int]]:
+    """The last ``NEAR_WORDS`` words before ``end``, however long they are."""
+    reach = 40 * NEAR_WORDS
+    while True:
+        found = [m.span() for m in _WORD.finditer(text, max(0, end - reach), end)]
+        if reach >= end or len(found) > NEAR_WORDS:
+            return found[-NEAR_WORDS:]
+        reach *= 4
+
+
 def _neighbours(text: str, spans: list[tuple[int, int, str]]) -> list[dict]:
     """Terms near each entity; ``context`` stands for the words around the entity.
 
@@ -103,10 +114,7 @@ def _neighbours(text: str, spans: list[tuple[int, int, str]]) -> list[dict]:
         return len(seen) - before
 
     for a, b, kind in spans:
-        # Long enough for the words wanted, however long the text is.
-        left, right = max(0, a - 40 * NEAR_WORDS), min(len(text), b + 40 * NEAR_WORDS)
-        around = [(m.start() + o, m.end() + o) for part, o in ((text[left:a], left), (text[b:right], b)) for m in _WORD.finditer(part)]
-        around = [s for s in around if s[1] <= a][-NEAR_WORDS:] + [s for s in around if s[0] >= b][:NEAR_WORDS]
+        around = _before(text, a) + [m.span() for m in itertools.islice(_WORD.finditer(text, b), NEAR_WORDS)]
         context, entity = _hash(" ".join(text[x:y] for x, y in around)), _hash(text[a:b])
         for x, y in around:
             term = text[x:y].strip(_EDGE)
@@ -248,12 +256,19 @@ def telling_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     # A frequent term meets many entities, but in few different numbers.
     pairs = (near.groupBy("kind", "entity", "term").agg(F.count_distinct("context").alias("contexts"), F.sum("together").alias("together"))
              .join(entity, ["kind", "entity"]).select("kind", "term", "contexts", "together", "with_entity").distinct())
-    company = stored(near.groupBy("kind", "term").agg(F.count_distinct("context").alias("all_contexts"), F.sum("beside").alias("beside")), "company")
+    company = near.groupBy("kind", "term").agg(F.count_distinct("context").alias("all_contexts"), F.sum("beside").alias("beside"))
     with_kind = F.array(*(F.lit(n / total) for n in counts[1:]))[F.col("kind").cast("int")]
-    own = _told(F.col("together") / F.col("n"), F.col("with_entity") / total)
-    general = _weight("all_contexts") * _told(F.col("beside") / F.col("n"), with_kind)
-    return (pairs.join(company.join(term_frequencies(docs, company), "term"), ["kind", "term"])
-            .groupBy("term").agg(F.max(_weight("contexts") * own + (1 - _weight("contexts")) * general).alias("disclosure"))
+
+    def disclosure(n: Column) -> Column:
+        own = _told(F.col("together") / n, F.col("with_entity") / total)
+        general = _weight("all_contexts") * _told(F.col("beside") / n, with_kind)
+        return _weight("contexts") * own + (1 - _weight("contexts")) * general
+
+    # A term is in at least the documents that have it beside an entity.  Most would not tell enough
+    # even if it were in no others, so they needn't be counted.
+    possible = stored(pairs.join(company, ["kind", "term"]).where(disclosure(F.col("beside")) >= GENERALISE), "possible-terms")
+    return (possible.join(term_frequencies(docs, possible), "term")
+            .groupBy("term").agg(F.max(disclosure(F.greatest("n", "beside"))).alias("disclosure"))
             .where(F.col("disclosure") >= GENERALISE)
             .select("term", F.when(F.col("disclosure") >= REMOVE, "remove").otherwise("generalise").alias("kind")))
 
