@@ -1,18 +1,18 @@
 """Merge a batch into a stored table on a key, on plain partitioned Parquet.
 
 A merge is ``target`` minus the rows whose key is in the batch, plus the
-batch.  Written to a table, only the partitions that hold batch keys are read
-and rewritten, with dynamic partition overwrite: Spark writes the new
-partition files to a staging folder and swaps them in, partition by partition,
-when the whole job has succeeded.  A run that fails before that leaves the
-table as it was; one that is cut off during the swap can leave partitions
-missing, so keep the batch until the merge has returned.
+batch.  Only the partitions that hold batch keys are read, and their new files
+go to a folder of the merge.  The last step writes the list of every
+partition's current folder; readers take the newest complete list.  So a merge
+that stops at any point leaves the table as it was, readers see all of a merge
+or nothing, and earlier files stay for those who still read them.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from envseries.session import cut_lineage
 
 #: The folder value that Spark gives rows without a partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: Folders of merges; Parquet readers of the table's own folder pass over them.
+MERGE, FILES = "_merge-", "_files"
 
 
 class DuplicateKeyError(ValueError):
@@ -30,14 +32,18 @@ class DuplicateKeyError(ValueError):
 
 
 def one_per_key(batch: DataFrame, keys: Sequence[str], order: Sequence[Column] | None) -> DataFrame:
-    """Reduce the batch to one row per key by ``order``, or fail on a repeated key."""
+    """Reduce the batch to one row per key by ``order``, or fail on a repeated key.
+
+    A row with a NULL key part has no key: with ``order`` all different ones stay.
+    """
     keys = list(keys)
     if order is None:
         dup = batch.groupBy(*keys).count().filter("count > 1").limit(1).count()
         if dup:
             raise DuplicateKeyError(f"batch repeats a key of {keys}")
         return batch
-    return top_per_key(batch, keys, order, columns=batch.columns).select(*batch.columns)
+    full = top_per_key(batch.filter(~null_in(keys)), keys, order, columns=batch.columns).select(*batch.columns)
+    return full.unionByName(batch.filter(null_in(keys)).distinct())
 
 
 def null_in(keys: Sequence[str]) -> Column:
@@ -77,17 +83,13 @@ def write_layout(df: DataFrame, path: str, partition_col: str, cluster: Sequence
                  dynamic: bool = False) -> None:
     """Write partitioned by ``partition_col`` with files ordered by ``cluster``.
 
-    Range partitioning on (partition, cluster...) splits a large partition
-    over several tasks by sampled boundaries, so one heavy day or month does
-    not land in a single task.  The task count is the session's shuffle
-    partition count, so many small partitions are written in parallel rather
-    than by one coalesced task.
+    Adaptive execution rebalances the rows by partition: small partitions share
+    a task and large ones are split, so tasks and files keep their size however
+    much the table holds.
     """
-    order = [partition_col, *cluster]
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     writer = (
-        df.repartitionByRange(tasks, *order)
-        .sortWithinPartitions(*order)
+        df.hint("rebalance", partition_col)
+        .sortWithinPartitions(partition_col, *cluster)
         .write.mode(mode)
         .partitionBy(partition_col)
     )
@@ -120,25 +122,48 @@ def read_partitions(spark: SparkSession, path: str, partition_col: str, values,
     return spark.read.schema(schema).option("basePath", path).parquet(*dirs)
 
 
+def partition_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folder that holds each partition's current files, by the partition's name."""
+    root = path.rstrip("/")
+    children = child_dirs(spark, root)
+    for merge in sorted((c for c in children if c.startswith(MERGE)), reverse=True):
+        if path_exists(spark, f"{root}/{merge}/{FILES}/_SUCCESS"):
+            listed = spark.read.schema("name string, folder string").json(f"{root}/{merge}/{FILES}").collect()
+            return {r["name"]: f"{root}/{r['folder']}" for r in listed}
+    return {c: f"{root}/{c}" for c in children if "=" in c}
+
+
+def read_folders(spark: SparkSession, folders: Iterable[str], schema) -> DataFrame:
+    """The rows of some partitions, without a partition column; ``schema`` None takes that of the files."""
+    folders = sorted(folders)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(*folders)
+
+
 def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
                  partition_col: str, partition_expr: Column, cluster: Sequence[str],
                  columns: Sequence[str]) -> int:
     """Merge ``batch`` into the partitioned table at ``path``; return the partitions rewritten.
 
-    ``partition_expr`` derives the partition value from a row; a key always
-    maps to one partition, so rows never move between partitions.  An empty
-    batch touches nothing.  The batch is computed once and saved before the merge.
+    ``partition_expr`` derives the partition value from a row, in a column of
+    its own; a key always maps to one partition, so rows never move between
+    partitions.  An empty batch touches nothing.  The batch is computed once
+    and saved before the merge.  One merge at a time may run on a table.
     """
-    keys = list(keys)
-    columns = list(columns)
-    extra = [] if partition_col in columns else [partition_col]
+    keys, columns = list(keys), list(columns)
     staged_batch = cut_lineage(batch.select(*columns).withColumn(partition_col, partition_expr))
     touched = staged_batch.groupBy(partition_col).agg(F.bool_or(null_in(keys)).alias("null_keys")).collect()
-    parts = [r[0] for r in touched]
-    if not parts:
+    if not touched:
         return 0
-    target = read_partitions(spark, path, partition_col, parts, staged_batch.schema)
-    merged = merge_rows(target.select(*columns, *extra), staged_batch.select(*columns, *extra), keys,
-                        null_keys=any(r["null_keys"] for r in touched))
-    write_layout(merged, path, partition_col, cluster, "overwrite", dynamic=True)
-    return len(parts)
+    current, batch_rows = partition_folders(spark, path), staged_batch.select(*columns)
+    names = [f"{partition_col}={NULL_PARTITION if r[0] is None else r[0]}" for r in touched]
+    target = read_folders(spark, [current[n] for n in names if n in current], batch_rows.schema)
+    merged = merge_rows(target, batch_rows, keys, null_keys=any(r["null_keys"] for r in touched))
+    numbers = [int(c.split("-")[1]) for c in child_dirs(spark, path) if c.startswith(MERGE)]
+    merge = f"{MERGE}{max(numbers, default=0) + 1:06d}-{uuid.uuid4().hex[:8]}"
+    root = path.rstrip("/")
+    write_layout(merged.withColumn(partition_col, partition_expr), f"{root}/{merge}", partition_col, cluster, "errorifexists")
+    files = {n: f[len(root) + 1:] for n, f in current.items()} | {n: f"{merge}/{n}" for n in child_dirs(spark, f"{root}/{merge}")}
+    spark.createDataFrame(sorted(files.items()), "name string, folder string").coalesce(1).write.json(f"{root}/{merge}/{FILES}")
+    return len(touched)

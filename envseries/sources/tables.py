@@ -6,7 +6,8 @@ the cluster columns inside each file, and a small ``_layout`` folder (ignored
 by Parquet readers, as its name starts with ``_``) that records the partition
 and cluster columns.  The layout is written last, so the newest version that has
 one is the table; a version whose writer was stopped never counts.  Merges
-rewrite partitions inside the current version.  One job at a time may write a table.
+keep their files and the list of current partitions inside the current version
+(``operators.upsert``).  One job at a time may write a table.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from envseries.functions.calendar import parse_iso_utc, utc_date
-from envseries.operators.upsert import child_dirs, path_exists, write_layout
+from envseries.operators.upsert import child_dirs, partition_folders, path_exists, read_folders, write_layout
 
 _LAYOUT = "_layout"
 _VERSION = "version-"
@@ -89,7 +90,7 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, partition_va
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The stored rows of a partitioned table, without its partition column; none if it is still empty."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return read_folders(spark, partition_folders(spark, path).values(), schema)
 
 
 def schema_differences(existing: T.StructType, expected: T.StructType) -> list[tuple[str, str]]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from envseries.functions.calendar import utc_hour
-from envseries.operators.upsert import upsert_table
+from envseries.operators.upsert import partition_folders, read_folders, upsert_table
 from envseries.plans import flu as flu_plan
 from envseries.sources import replies as rp
 from envseries.sources.schemas import FLU_LANDED_SCHEMA, PM25_SCHEMA
@@ -42,7 +42,7 @@ def flu_release_stream_latest(spark: SparkSession, landing: str, work: str,
     def process(batch: DataFrame, epoch: int) -> None:
         budget.take()
         rows = batch.select("region", "epiweek", *[F.col(f"_top._p.{c}").alias(c) for c in payload])
-        upsert_table(spark, result, rows, ["region", "epiweek"], "week_start", F.col("week_start"),
+        upsert_table(spark, result, rows, ["region", "epiweek"], "week_monday", F.col("week_start"),
                      ["region", "epiweek"], list(FLU_LATEST_COLUMNS))
 
     run_until_done_or_stopped(best.writeStream.outputMode("update").foreachBatch(process), f"{work}/checkpoint")
@@ -50,7 +50,7 @@ def flu_release_stream_latest(spark: SparkSession, landing: str, work: str,
 
 
 def read_flu_latest(spark: SparkSession, result: str) -> DataFrame:
-    return spark.read.parquet(result).select(*FLU_LATEST_COLUMNS)
+    return read_folders(spark, partition_folders(spark, result).values(), None).select(*FLU_LATEST_COLUMNS)
 
 
 LATE_AFTER_HOURS = 72

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from envseries import settings
 from envseries.functions.calendar import utc_date
-from envseries.operators.latest import top_per_key
-from envseries.operators.upsert import path_exists, read_partitions, write_layout
+from envseries.operators.upsert import merge_rows, one_per_key, path_exists, read_partitions, write_layout
 from envseries.plans import coverage as cov
 from envseries.plans import ingest as ing
 from envseries.sources import replies as rp
@@ -34,8 +33,7 @@ def merge_batch_into(spark: SparkSession, batch: DataFrame, *, base_path: str, s
                      part_value: Column, cluster: Sequence[str], table_columns: Sequence[str] | None = None) -> None:
     """Fold one micro-batch into the winners state and recompute the touched live partitions.
 
-    A NULL key part equals another NULL when choosing winners, as a grouped
-    de-duplication does, but never matches a base row.  The state keeps
+    Rows without a full key are kept and merged as in a batch merge.  The state keeps
     ``columns``; the live table keeps ``table_columns`` (``columns`` by default).
     """
     keys, columns = list(keys), list(columns)
@@ -47,15 +45,12 @@ def merge_batch_into(spark: SparkSession, batch: DataFrame, *, base_path: str, s
     schema = batch.schema
     prior = read_partitions(spark, state_path, part_col, parts, schema).select(*columns, part_col) if path_exists(
         spark, state_path) else spark.createDataFrame([], schema)
-    winners = top_per_key(prior.unionByName(batch), keys, list(order), columns=[*columns, part_col]).select(
-        *columns, part_col)
+    winners = one_per_key(prior.unionByName(batch), keys, list(order)).select(*columns, part_col)
     write_layout(winners, state_path, part_col, cluster, "overwrite", dynamic=True)
     fresh = read_partitions(spark, state_path, part_col, parts, schema).select(*table_columns, part_col)
     base_schema = batch.select(*table_columns, part_col).schema
     base = read_partitions(spark, base_path, part_col, parts, base_schema).select(*table_columns, part_col)
-    wkeys = fresh.select(*keys).dropna().distinct()
-    kept = base.join(wkeys, keys, "left_anti")
-    write_layout(kept.unionByName(fresh), live_path, part_col, cluster, "overwrite", dynamic=True)
+    write_layout(merge_rows(base, fresh, keys), live_path, part_col, cluster, "overwrite", dynamic=True)
 
 
 def written_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:

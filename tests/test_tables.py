@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 import brute as B
 from helpers import _norm, rows_of
 from envseries import jobs
+from envseries.operators import upsert
 from envseries.plans import ingest as ing
 from envseries.session import new_work_dir, read_table
 from envseries.sources import tables as tb
-from envseries.sources.schemas import FLU_COLUMNS, PM25_COLUMNS, PM25_STAGING_SCHEMA, WEATHER_COLUMNS
+from envseries.sources.schemas import FLU_COLUMNS, PM25_COLUMNS, PM25_SCHEMA, PM25_STAGING_SCHEMA, WEATHER_COLUMNS
 
 RUN_TS = dt.datetime(2025, 1, 1)
 
@@ -133,16 +134,67 @@ def test_upsert_flu(spark, base):
 
 def test_upsert_pm25(spark, base):
     rows = jobs.pm25_cast_rename(spark, base).collect()
-    best = {}
+    best, loose = {}, set()
     for r in rows:
         k = (r.sensor_id, r.location_id, r.datetime_utc)
+        if None in k:
+            loose.add(norm([tuple(r)])[0])
+            continue
         rank = tuple((x is not None, x) for x in (r.value, r.unit, r.location_name, r.latitude, r.longitude))
         if k not in best or rank > best[k][0]:
             best[k] = (rank, tuple(r))
-    keys = {k for k in best if None not in k}
     keep = [row for row in stored(base, "pm25_stored", PM25_COLUMNS)
-            if (row[0], row[1], row[7].replace(tzinfo=None) if row[7] else None) not in keys]
-    assert rows_of(jobs.upsert_pm25(spark, base)) == norm(keep + [v for _, v in best.values()])
+            if (row[0], row[1], row[7].replace(tzinfo=None) if row[7] else None) not in best]
+    new = loose - set(norm(keep))
+    assert rows_of(jobs.upsert_pm25(spark, base)) == norm(keep + [v for _, v in best.values()] + list(new))
+
+
+def _readings(spark, *values):
+    """Made-up readings of a sensor without an id, at one time, and one of sensor 1."""
+    at = dt.datetime(2024, 5, 1, 12)
+    rows = [(None, 7, "Site", 1.0, 2.0, v, "µg/m³", at) for v in values] + [(1, 7, "Site", 1.0, 2.0, float(len(values)), "µg/m³", at)]
+    return spark.createDataFrame(rows, PM25_SCHEMA)
+
+
+def test_readings_without_a_full_key_merge_once(spark):
+    path = ing.create_pm25_table(_readings(spark, 1.0), new_work_dir(spark, "loose"))
+    for _ in range(2):
+        ing.upsert_pm25_table(spark, path, _readings(spark, 1.0, 3.0, 8.0, 8.0))
+        got = sorted(((r.sensor_id, r.value) for r in ing.read_pm25_table(spark, path).collect()), key=repr)
+        assert got == [(1, 4.0), (None, 1.0), (None, 3.0), (None, 8.0)]
+
+
+@pytest.mark.parametrize("step", ["write_layout", "merge_rows"])
+def test_a_stopped_merge_leaves_the_old_table(spark, monkeypatch, step):
+    """A merge that stops while it writes its files, or before it, changes nothing; the next one is whole."""
+    path = ing.create_pm25_table(_readings(spark, 1.0), new_work_dir(spark, "stopped"))
+    before, whole = rows_of(ing.read_pm25_table(spark, path)), getattr(upsert, step)
+
+    def stopped(*args, **kwargs):
+        whole(*args, **kwargs)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(upsert, step, stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            ing.upsert_pm25_table(spark, path, _readings(spark, 5.0))
+    assert rows_of(ing.read_pm25_table(spark, path)) == before
+    reader = ing.read_pm25_table(spark, path)
+    ing.upsert_pm25_table(spark, path, _readings(spark, 5.0))
+    assert rows_of(reader) == before and len(rows_of(ing.read_pm25_table(spark, path))) == 3
+
+
+def test_files_follow_the_size_of_a_partition(spark):
+    """A heavy day is split over several files, light days share a task, without a changed number of partitions."""
+    rows = spark.range(400_000).select(F.when(F.col("id") % 10 > 0, F.lit("2024-01-01")).otherwise(F.concat(F.lit("2024-02-1"), (F.col("id") % 7).cast("string"))).cast("date").alias("day"), F.rand(1).alias("x"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        path = new_work_dir(spark, "sizes")
+        upsert.write_layout(rows, path, "day", ["x"], "errorifexists")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = collections.Counter(f.split("/day=")[1].split("/")[0] for f in spark.read.parquet(path).inputFiles())
+    assert files["2024-01-01"] >= 3 and min(files.values()) == 1
 
 
 def _key_counts(df, keys):
