@@ -18,6 +18,7 @@ from envseries.plans import flu
 from envseries.plans import forecast as fc
 from envseries.plans import ingest as ing
 from envseries.operators import quality as qc
+from envseries.plans import clean, pm25_forecast as pf, refresh, sites
 from envseries.plans import models as m
 from envseries.plans import nightly
 from envseries.plans import reports as rep
@@ -454,6 +455,47 @@ def upsert_pm25(spark: SparkSession, base: str) -> DataFrame:
     return ing.read_pm25_table(spark, path)
 
 
+# PM2.5 sites: faults, weather, health, forecasts and clean tables.
+
+def pm25_neighbour_check(spark: SparkSession, base: str) -> DataFrame:
+    """Each PM2.5 site against the sites within 25 km in the same hours, month by month."""
+    use_utc(spark)
+    return sites.neighbour_check(read_table(spark, base, "pm25_stored"))
+
+
+def pm25_site_weather(spark: SparkSession, base: str) -> DataFrame:
+    """PM2.5 per site and local day with the temperature at its nearest weather point."""
+    use_utc(spark)
+    return sites.site_weather(*(read_table(spark, base, t) for t in ("pm25_stored", "weather_points", "weather_stored")))
+
+
+def pm25_ili_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Correlation of weekly flu rates with PM2.5 up to eight weeks earlier, per region."""
+    use_utc(spark)
+    return sites.ili_lags(*(read_table(spark, base, t) for t in ("flu_stored", "pm25_stored", "weather_stored")))
+
+
+def pm25_clean_table(spark: SparkSession, base: str) -> DataFrame:
+    """Stored readings written as a clean table and a quarantine, returned with the reason for each rejected row."""
+    use_utc(spark)
+    return clean.clean_table(spark, read_table(spark, base, "pm25_stored"), new_work_dir(spark, "pm25-clean"))
+
+
+def pm25_daily_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """A staged batch merged into the readings and the daily table; the site-days it touched, before and after."""
+    use_utc(spark)
+    stored = read_table(spark, base, "pm25_stored")
+    readings = ing.create_pm25_table(stored, new_work_dir(spark, "pm25-table"))
+    daily = refresh.create_daily_table(stored, new_work_dir(spark, "pm25-daily"))
+    return refresh.refresh_daily(spark, readings, daily, tb.pm25_cast_rename(_staging(spark, base)))
+
+
+def pm25_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Next-day forecasts per PM2.5 site for two months the saved model hasn't seen, and for the day after."""
+    use_utc(spark)
+    return pf.forecast(spark, read_table(spark, base, "pm25_stored"), new_work_dir(spark, "pm25-forecast"))
+
+
 # Ingestion runs and their reports.
 
 def _weather_inputs(spark: SparkSession, base: str):

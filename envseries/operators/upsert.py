@@ -23,6 +23,8 @@ from envseries.session import cut_lineage
 
 #: The folder value that Spark gives rows without a partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: What a task writes, and the number of tasks that Spark's driver still handles well.
+TASK_BYTES, MOST_TASKS = 128 << 20, 100_000
 #: Folders of merges; Parquet readers of the table's own folder pass over them.
 MERGE, FILES = "_merge-", "_files"
 
@@ -83,13 +85,17 @@ def write_layout(df: DataFrame, path: str, partition_col: str, cluster: Sequence
                  dynamic: bool = False) -> None:
     """Write partitioned by ``partition_col`` with files ordered by ``cluster``.
 
-    Adaptive execution rebalances the rows by partition: small partitions share
-    a task and large ones are split, so tasks and files keep their size however
-    much the table holds.
+    Range partitioning on (partition, cluster...) splits a large partition over
+    several tasks by sampled boundaries.  There is a task for each ``TASK_BYTES``
+    that Spark expects of ``df``, and at least the session's number of shuffle
+    partitions, so that many small partitions are written side by side.
     """
+    order = [partition_col, *cluster]
+    expected = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(MOST_TASKS, -(-expected // TASK_BYTES)))
     writer = (
-        df.hint("rebalance", partition_col)
-        .sortWithinPartitions(partition_col, *cluster)
+        df.repartitionByRange(tasks, *order)
+        .sortWithinPartitions(*order)
         .write.mode(mode)
         .partitionBy(partition_col)
     )
@@ -115,7 +121,7 @@ def read_partitions(spark: SparkSession, path: str, partition_col: str, values,
     touching many partitions costs one listing, not one call per partition.
     """
     present = child_dirs(spark, path)
-    names = [f"{partition_col}={NULL_PARTITION if v is None else v}" for v in values]
+    names = partition_names(partition_col, values)
     dirs = [f"{path.rstrip('/')}/{n}" for n in names if n in present]
     if not dirs:
         return spark.createDataFrame([], schema)
@@ -141,6 +147,22 @@ def read_folders(spark: SparkSession, folders: Iterable[str], schema) -> DataFra
     return (spark.read.schema(schema) if schema is not None else spark.read).parquet(*folders)
 
 
+def partition_names(partition_col: str, values: Iterable) -> list[str]:
+    """The names of the partitions that hold these values."""
+    return [f"{partition_col}={NULL_PARTITION if v is None else v}" for v in values]
+
+
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_col: str, partition_expr: Column,
+                       cluster: Sequence[str]) -> None:
+    """Make ``rows`` the whole content of the partitions they belong to, in one step; other partitions stay."""
+    root, current = path.rstrip("/"), partition_folders(spark, path)
+    numbers = [int(c.split("-")[1]) for c in child_dirs(spark, root) if c.startswith(MERGE)]
+    merge = f"{MERGE}{max(numbers, default=0) + 1:06d}-{uuid.uuid4().hex[:8]}"
+    write_layout(rows.withColumn(partition_col, partition_expr), f"{root}/{merge}", partition_col, cluster, "errorifexists")
+    files = {n: f[len(root) + 1:] for n, f in current.items()} | {n: f"{merge}/{n}" for n in child_dirs(spark, f"{root}/{merge}")}
+    spark.createDataFrame(sorted(files.items()), "name string, folder string").coalesce(1).write.json(f"{root}/{merge}/{FILES}")
+
+
 def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
                  partition_col: str, partition_expr: Column, cluster: Sequence[str],
                  columns: Sequence[str]) -> int:
@@ -157,13 +179,8 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     if not touched:
         return 0
     current, batch_rows = partition_folders(spark, path), staged_batch.select(*columns)
-    names = [f"{partition_col}={NULL_PARTITION if r[0] is None else r[0]}" for r in touched]
+    names = partition_names(partition_col, [r[0] for r in touched])
     target = read_folders(spark, [current[n] for n in names if n in current], batch_rows.schema)
     merged = merge_rows(target, batch_rows, keys, null_keys=any(r["null_keys"] for r in touched))
-    numbers = [int(c.split("-")[1]) for c in child_dirs(spark, path) if c.startswith(MERGE)]
-    merge = f"{MERGE}{max(numbers, default=0) + 1:06d}-{uuid.uuid4().hex[:8]}"
-    root = path.rstrip("/")
-    write_layout(merged.withColumn(partition_col, partition_expr), f"{root}/{merge}", partition_col, cluster, "errorifexists")
-    files = {n: f[len(root) + 1:] for n, f in current.items()} | {n: f"{merge}/{n}" for n in child_dirs(spark, f"{root}/{merge}")}
-    spark.createDataFrame(sorted(files.items()), "name string, folder string").coalesce(1).write.json(f"{root}/{merge}/{FILES}")
+    replace_partitions(spark, path, merged, partition_col, partition_expr, cluster)
     return len(touched)

@@ -184,17 +184,17 @@ def test_a_stopped_merge_leaves_the_old_table(spark, monkeypatch, step):
     assert rows_of(reader) == before and len(rows_of(ing.read_pm25_table(spark, path))) == 3
 
 
-def test_files_follow_the_size_of_a_partition(spark):
-    """A heavy day is split over several files, light days share a task, without a changed number of partitions."""
-    rows = spark.range(400_000).select(F.when(F.col("id") % 10 > 0, F.lit("2024-01-01")).otherwise(F.concat(F.lit("2024-02-1"), (F.col("id") % 7).cast("string"))).cast("date").alias("day"), F.rand(1).alias("x"))
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
-    try:
+def test_files_follow_the_size_of_a_partition(spark, monkeypatch):
+    """A heavy day is split over more files as the table grows, without a changed setting; light days stay whole."""
+    def files(rows: int) -> collections.Counter:
+        days = F.when(F.col("id") % 10 > 0, F.lit("2024-01-01")).otherwise(F.concat(F.lit("2024-02-1"), (F.col("id") % 70 / 10).cast("int").cast("string")))
         path = new_work_dir(spark, "sizes")
-        upsert.write_layout(rows, path, "day", ["x"], "errorifexists")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    files = collections.Counter(f.split("/day=")[1].split("/")[0] for f in spark.read.parquet(path).inputFiles())
-    assert files["2024-01-01"] >= 3 and min(files.values()) == 1
+        upsert.write_layout(spark.range(rows).select(days.cast("date").alias("day"), F.rand(1).alias("x")), path, "day", ["x"], "errorifexists")
+        return collections.Counter(f.split("/day=")[1].split("/")[0] for f in spark.read.parquet(path).inputFiles())
+
+    monkeypatch.setattr(upsert, "TASK_BYTES", 100_000)
+    small, large = files(10_000), files(200_000)
+    assert large["2024-01-01"] >= 2 * small["2024-01-01"] and max(n for d, n in large.items() if d != "2024-01-01") <= 4
 
 
 def _key_counts(df, keys):
