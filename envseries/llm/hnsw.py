@@ -118,6 +118,14 @@ def build(unit: np.ndarray, seed: int = 0) -> Graph:
     return Graph(unit, layers, entry)
 
 
+def search(graph: Graph, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``beam`` most similar vectors that each query reaches from the top layer down, with their similarity (-1: none)."""
+    here = np.full(len(queries), graph.entry)
+    for links in graph.layers[:0:-1]:
+        here = beam_search(graph.unit, links, queries, here, 1)[0][:, 0]
+    return beam_search(graph.unit, graph.layers[0], queries, here, beam)
+
+
 def within(graph: Graph, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a query and a vector at least ``least`` alike, as a beam of this width finds them.
 
@@ -128,10 +136,7 @@ def within(graph: Graph, queries: np.ndarray, least: float, beam: int) -> tuple[
     beam = min(beam, len(graph.unit))
     for a in range(0, len(queries), BATCH):
         block = queries[a:a + BATCH]
-        here = np.full(len(block), graph.entry)
-        for links in graph.layers[:0:-1]:
-            here = beam_search(graph.unit, links, block, here, 1)[0][:, 0]
-        ids, near = beam_search(graph.unit, graph.layers[0], block, here, beam)
+        ids, near = search(graph, block, beam)
         good = (near >= least) & (ids >= 0)
         full = good.all(1)
         asked, at = np.nonzero(good & ~full[:, None])

@@ -16,10 +16,10 @@ from envseries.session import read_table
 SIMILAR = 0.93
 #: A label's vectors are split into shards of about so many.
 SHARD_ROWS = 10_000
-#: Beams widen until at least this share of an exactly searched sample's partners is found.
-RECALL = 0.99
-#: The sample grows by so many vectors until they have so many partners besides themselves.
-AUDITED, AUDITED_PAIRS = 256, 200
+#: Beams widen until they hold this share of the ``NEAREST`` vectors nearest to each of ``AUDITED`` queries,
+#: as an exact search gives them.  Near duplicates are nearer than most of these, and found more surely.
+RECALL = 0.95
+AUDITED, NEAREST = 256, 10
 FIRST_BEAM = 32
 
 
@@ -66,23 +66,17 @@ def _graph(table: pa.Table, unit: np.ndarray) -> hnsw.Graph:
 def _search(graph: hnsw.Graph, queries: np.ndarray, least: float, own: bool) -> tuple[np.ndarray, np.ndarray]:
     """Search with ever wider beams until the audit passes; a beam as wide as the shard compares with all.
 
-    With ``own``, the queries are the graph's vectors, and none is its own partner.  If all queries
-    together have too few partners to judge a beam by, the audit has compared everything and is the answer.
+    With ``own``, the queries are the graph's vectors, and none is audited for finding itself.
     """
-    order = np.random.default_rng(len(queries)).permutation(len(queries))
-    size, audited, pairs = len(graph.unit), 0, np.zeros(0, np.int64)
-    while audited < len(queries) and len(pairs) < AUDITED_PAIRS:
-        part = order[audited:audited + AUDITED]
-        asked, found = hnsw.compared(graph.unit, queries[part], least)
-        other = (part[asked] != found) | (not own)
-        pairs = np.concatenate([pairs, part[asked[other]] * size + found[other]])
-        audited += len(part)
-    if audited >= len(queries):
-        return pairs // size, pairs % size
-    sample, beam = order[:audited], FIRST_BEAM
+    size, beam = len(graph.unit), FIRST_BEAM
+    sample = np.random.default_rng(len(queries)).permutation(len(queries))[:AUDITED]
+    exact = queries[sample] @ graph.unit.T
+    if own:
+        exact[np.arange(len(sample)), sample] = -np.inf
+    nearest = np.argpartition(-exact, min(NEAREST, size - 1), 1)[:, :NEAREST]
     while beam < size:
-        asked, found = hnsw.within(graph, queries[sample], least, beam)
-        if np.isin(pairs, sample[asked] * size + found).sum() >= RECALL * len(pairs):
+        found = hnsw.search(graph, queries[sample], beam)[0]
+        if (found[:, :, None] == nearest[:, None, :]).any(1).mean() >= RECALL:
             return hnsw.within(graph, queries, least, beam)
         beam *= 2
     return hnsw.compared(graph.unit, queries, least)

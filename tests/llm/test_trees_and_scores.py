@@ -147,3 +147,26 @@ def test_quality_score_on_held_out_documents(spark):
     assert quality_score.score(docs.drop("n_chars").limit(0), machine).collect() == []
     nothing = quality_score.fit_scorer(docs, labels.where(F.lit(False)))
     assert {r.predicted for r in quality_score.score(docs, nothing).collect()} == {1}
+
+
+def test_near_vectors_over_several_graphs(spark, monkeypatch):
+    """Links and components of made-up clusters equal a full comparison, also between graphs and where no vector has a partner."""
+    from envseries.llm import near_vectors
+
+    monkeypatch.setattr(near_vectors, "SHARD_ROWS", 150)
+    rng = np.random.default_rng(7)
+    centres = rng.normal(size=(60, 16))
+    rows = [(i, i % 2, (centres[rng.integers(60)] + 0.22 * rng.normal(size=16)).tolist()) for i in range(900)] + [(1_000 + i, 5, rng.normal(size=16).tolist()) for i in range(400)]
+    unit = {i: (label, np.array(v) / np.linalg.norm(v)) for i, label, v in rows}
+    linked = {i: [j for j, (other, w) in unit.items() if j != i and other == label and w @ v >= 0.93] for i, (label, v) in unit.items()}
+    component = {}
+    for i in sorted(unit):
+        todo = [] if i in component else [i]
+        while todo:
+            j = todo.pop()
+            if j not in component:
+                component[j] = i
+                todo += linked[j]
+    found = near_vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {i: (len(linked[i]), component[i], component[i] == i) for i in unit}
+    assert 0 < sum(map(len, linked.values())) and len(set(component.values())) < 1_200
