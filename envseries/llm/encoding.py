@@ -12,9 +12,9 @@ from envseries.llm.text import Texts, hashes
 from envseries.llm.tokens import _ends_safely, _json_tokenizer, _pieces, _strings
 
 #: Pieces of text are remembered in so many places, a later one instead of an earlier one.
-PLACES = 1 << 20
+PLACES = 1 << 19
 #: Their token ids are kept in a row of so many; when it is full, all are forgotten.
-KEPT = 1 << 22
+KEPT = 1 << 21
 
 #: New pieces are encoded as texts of so many.
 TOGETHER = 100
@@ -24,13 +24,13 @@ class _Memory:
     """Token ids by 64-bit hash."""
 
     def __init__(self) -> None:
-        self.key, self.start, self.size = np.zeros(PLACES, np.uint64), np.zeros(PLACES, np.int64), np.full(PLACES, -1)
+        self.key, self.start, self.size = np.zeros(PLACES, np.uint64), np.zeros(PLACES, np.int32), np.full(PLACES, -1, np.int32)
         self.ids, self.used = np.zeros(KEPT, np.int32), 0
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of each key start in ``ids``, and how many there are (-1: forgotten or new)."""
         place = (keys % np.uint64(PLACES)).astype(np.int64)
-        return self.start[place], np.where(self.key[place] == keys, self.size[place], -1)
+        return self.start[place].astype(np.int64), np.where(self.key[place] == keys, self.size[place], -1).astype(np.int64)
 
     def add(self, keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
         if self.used + len(ids) > KEPT:

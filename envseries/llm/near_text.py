@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envseries.llm.components import components
-from envseries.llm.tables import in_arrow, looked_up, split_by_ids, stored
+from envseries.llm.tables import give_back, in_arrow, looked_up, split_by_ids, stored
 from envseries.llm.text import LOWER, Texts, hashes, mapped, mix, shingles, texts, words
 from envseries.session import read_table
 
@@ -163,6 +163,8 @@ def _compare(table: pa.Table) -> pa.Table:
     key, first = shingle_sets(next(texts(column, 1 << 62)))
     ids = table["doc_id"].to_numpy()
     found = np.array(list(_linked(key, first, table["block"].to_numpy())), np.int64).reshape(-1, 2)
+    del column, key, first
+    give_back()
     return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
 
 

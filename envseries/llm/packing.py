@@ -21,7 +21,7 @@ CAPACITIES = (512, 1024, 2048, 4096, 8192)
 SEQUENCE_COST = 64
 ATTENTION_TOKENS = 32_768
 #: Documents are packed together until they have so many tokens.
-GROUP_TOKENS = 4_000_000
+GROUP_TOKENS = 2_000_000
 
 
 def _cost(capacity: int) -> float:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,8 +33,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def in_arrow(df: DataFrame, run: Callable, schema: object) -> DataFrame:
     """``df.mapInArrow(run, schema)`` with batches limited by bytes, so that long texts don't add up."""
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        give_back()
+
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(whole, schema)
+
+
+def give_back() -> None:
+    """Return freed memory to the system.  Spark keeps a task's Python process for later tasks, and the heap beside it needs the room."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
 
 
 def looked_up(rows: DataFrame, table: DataFrame, keys: list[str], counted: str | None = None) -> DataFrame:
