@@ -50,12 +50,14 @@ def pick_timestamp(v: Column, paths=settings.TIME_PATHS) -> Column:
 def is_json_object(body: Column) -> Column:
     """Whether the text is one complete JSON object with nothing after it; one with a repeated key isn't.
 
-    The parser stops after the first value, so the text is read as a member of another object, where
-    anything that follows it is an error.
+    The parser stops after the first value, so the text is read as the only element of an array, where
+    anything that follows it is an error or a second element.
     """
     t = F.trim(body, F.lit(" \t\n\r"))
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
     return (
-        F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
+        alone.isNotNull()
+        & F.try_variant_get(alone, "$[1]", "variant").isNull()
         & F.startswith(t, F.lit("{"))
         & F.endswith(t, F.lit("}"))
     )

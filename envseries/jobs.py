@@ -419,8 +419,9 @@ def ndjson_staging(spark: SparkSession, base: str) -> DataFrame:
     """The PM2.5 batch written as newline-delimited JSON and read back with an inferred schema."""
     use_utc(spark)
     staging = _staging(spark, base)
-    version = tb.stage_ndjson(staging, new_work_dir(spark, "pm25-staging"))
-    return tb.read_staged(spark, version, staging.schema)
+    root = new_work_dir(spark, "pm25-staging")
+    tb.stage_ndjson(staging, root)
+    return tb.read_staged(spark, tb.current_batch(spark, root), staging.schema)
 
 
 def write_partitioned(spark: SparkSession, base: str) -> DataFrame:

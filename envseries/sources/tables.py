@@ -24,6 +24,7 @@ from envseries.operators.upsert import child_dirs, partition_folders, path_exist
 
 _LAYOUT = "_layout"
 _VERSION = "version-"
+_BATCH = "batch-"
 
 
 def partition_expr(date_col: str, grain: str) -> Column:
@@ -137,15 +138,23 @@ def _type_conflict(existing: T.StructType, expected: T.StructType, name: str) ->
 def stage_ndjson(df: DataFrame, staging_root: str) -> str:
     """Write a load batch as UTF-8 newline-delimited JSON with NULL fields kept.
 
-    Each call writes a new version folder under ``staging_root`` and returns
-    it; the newest version replaces earlier ones for readers, and nothing
-    earlier is deleted.
+    Each call writes a new numbered folder under ``staging_root`` and returns it.  The newest complete
+    one is the staged batch (``current_batch``), so it replaces earlier ones and nothing is deleted.
     """
-    version = f"{staging_root.rstrip('/')}/batch-{uuid.uuid4().hex}"
+    root = staging_root.rstrip("/")
+    numbers = [int(c.split("-")[1]) for c in child_dirs(df.sparkSession, root) if c.startswith(_BATCH)]
+    version = f"{root}/{_BATCH}{max(numbers, default=0) + 1:06d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").option("ignoreNullFields", "false").option("encoding", "UTF-8").json(version)
     return version
 
 
+def current_batch(spark: SparkSession, staging_root: str) -> str | None:
+    """The folder of the newest batch that was staged to the end; none if there is none."""
+    root = staging_root.rstrip("/")
+    batches = sorted((c for c in child_dirs(spark, root) if c.startswith(_BATCH)), reverse=True)
+    return next((f"{root}/{c}" for c in batches if path_exists(spark, f"{root}/{c}/_SUCCESS")), None)
+
+
 def read_staged(spark: SparkSession, version: str, expected: T.StructType) -> DataFrame:
     """Read a staged batch back with an inferred schema, columns in the written order.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import brute as B
 from helpers import _norm, rows_of
 from envseries import jobs
+from envseries.functions import json_paths
 from envseries.operators import upsert
 from envseries.plans import ingest as ing
 from envseries.session import new_work_dir, read_table
@@ -55,6 +56,22 @@ def test_a_table_keeps_its_rows_when_its_layout_changes(spark, small_base):
     assert ing.read_weather_table(spark, first).count() == df.count()
 
 
+def test_the_newest_complete_batch_is_the_staged_one(spark):
+    root = new_work_dir(spark, "stage")
+    assert tb.current_batch(spark, root) is None
+    for n in (3, 2):
+        tb.stage_ndjson(spark.range(n), root)
+    os.makedirs(f"{root.removeprefix('file:')}/batch-000009-stopped")
+    assert spark.read.json(tb.current_batch(spark, root)).count() == 2
+
+
+def test_one_json_object_and_nothing_else(spark):
+    """Made-up replies; only the first two are one whole object."""
+    bodies = ['{"a": 1}', ' {"a": {"b": [1, 2]}}\n', '{"a":1},"b":{"c":2}', '{"a":1},{"b":2}', '{"a":1}{"b":2}', '[{"a":1}]', '{"a":1}]', '"{}"', '', None, '{"a":']
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [bool(r[0]) for r in rows.select(json_paths.is_json_object(F.col("body"))).collect()] == [True, True] + [False] * 9
+
+
 def test_staging_an_empty_batch(spark):
     empty = spark.createDataFrame([], PM25_STAGING_SCHEMA)
     version = tb.stage_ndjson(empty, new_work_dir(spark, "stage"))
