@@ -73,7 +73,7 @@ def test_week_chunks_over_a_long_year(spark):
 
 
 def test_week_chunks_rejects_size_below_one(spark):
-    df = spark.createDataFrame([(202401, 202408)], "a long, b long")
+    df = spark.createDataFrame([(202310, 202333)], "a long, b long")
     with pytest.raises(ValueError):
         S.week_chunks(df, "a", "b", 0)
 
@@ -107,8 +107,8 @@ def test_week_ranges_cross_year_end(spark):
 
 def test_dim_epiweeks_row_count(spark):
     from envseries.plans.models import dim_epiweeks
-    rows = dim_epiweeks(spark, D(2024, 1, 11), 312).collect()
+    rows = dim_epiweeks(spark, D(2023, 6, 15), 312).collect()
     assert len(rows) == 313
     ends = sorted(rows, key=lambda r: r.epiweek)
-    assert ends[0].epiweek == 201803 and ends[-1].epiweek == 202402
+    assert ends[0].epiweek == 201725 and ends[-1].epiweek == 202324
     assert (ends[0].end_date - ends[0].start_date).days == 3 and (ends[-1].end_date - ends[-1].start_date).days == 3

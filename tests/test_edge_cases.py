@@ -69,8 +69,8 @@ def test_flu_clip_rejects_weeks_that_do_not_exist_or_lie_outside(spark):
 
 
 def weather_reply(spark, daily, arrival=1, status=200, start=D(2024, 1, 1), end=D(2024, 1, 2)):
-    body = json.dumps({"latitude": 37.0, "longitude": -122.0, "daily": daily})
-    return spark.createDataFrame([("ap", "CA", 37.0, -122.0, start, end, status, body, "u", arrival)],
+    body = json.dumps({"latitude": 41.25, "longitude": -119.5, "daily": daily})
+    return spark.createDataFrame([("ap", "CA", 41.25, -119.5, start, end, status, body, "u", arrival)],
                                  WEATHER_LANDED_SCHEMA)
 
 
