@@ -18,7 +18,7 @@ from envseries.plans import flu
 from envseries.plans import forecast as fc
 from envseries.plans import ingest as ing
 from envseries.operators import quality as qc
-from envseries.plans import clean, pm25_forecast as pf, refresh, sites
+from envseries.plans import air_quality, clean, ili, pm25_forecast as pf, refresh, sites
 from envseries.plans import models as m
 from envseries.plans import nightly
 from envseries.plans import reports as rep
@@ -26,7 +26,13 @@ from envseries.plans import sensors as sn
 from envseries.sources import replies as rp
 from envseries.sources import tables as tb
 from envseries.sources.schemas import FLU_SCHEMA, LANDED_SCHEMAS
-from envseries.session import cut_lineage, new_work_dir, read_table, use_utc
+from envseries.session import cut_lineage, new_work_dir, read_table, table_path, use_utc
+from envseries.streaming import rollups, upserts
+
+
+def _replies(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Landed replies with their declared schema, whatever types the files would suggest."""
+    return spark.read.schema(LANDED_SCHEMAS[name]).parquet(table_path(base, name))
 
 
 def _models(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -156,7 +162,7 @@ def align_monday(spark: SparkSession, base: str) -> DataFrame:
 # Coverage of the weekly flu series.
 
 def _flu_regions(spark: SparkSession, base: str) -> DataFrame:
-    return cov.flu_regions(read_table(spark, base, "flu_stored"), read_table(spark, base, "flu_landed"))
+    return cov.flu_regions(read_table(spark, base, "flu_stored"), _replies(spark, base, "flu_landed"))
 
 
 def missing_weeks(spark: SparkSession, base: str) -> DataFrame:
@@ -207,7 +213,7 @@ def epiweek_add(spark: SparkSession, base: str) -> DataFrame:
 # Landed replies.
 
 def _landed(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, base, name) for name in LANDED_SCHEMAS}
+    return {name: _replies(spark, base, name) for name in LANDED_SCHEMAS}
 
 
 def scan_payloads(spark: SparkSession, base: str) -> DataFrame:
@@ -219,42 +225,42 @@ def scan_payloads(spark: SparkSession, base: str) -> DataFrame:
 def weather_payload_rows(spark: SparkSession, base: str) -> DataFrame:
     """One row per day of each usable, non-ragged weather reply."""
     use_utc(spark)
-    return rp.weather_payload_rows(read_table(spark, base, "weather_landed"))
+    return rp.weather_payload_rows(_replies(spark, base, "weather_landed"))
 
 
 def flu_payload_rows(spark: SparkSession, base: str) -> DataFrame:
     """One row per record of each usable flu reply, fields kept as text."""
     use_utc(spark)
-    return rp.flu_payload_rows(read_table(spark, base, "flu_landed"))
+    return rp.flu_payload_rows(_replies(spark, base, "flu_landed"))
 
 
 def location_rows(spark: SparkSession, base: str) -> DataFrame:
     """One row per listed site of each usable location page."""
     use_utc(spark)
-    return rp.location_rows(read_table(spark, base, "aq_location_pages"))
+    return rp.location_rows(_replies(spark, base, "aq_location_pages"))
 
 
 def sensor_rows(spark: SparkSession, base: str) -> DataFrame:
     """One row per sensor of each usable sensor page, parameter spellings resolved."""
     use_utc(spark)
-    return rp.sensor_rows(read_table(spark, base, "aq_sensor_pages"))
+    return rp.sensor_rows(_replies(spark, base, "aq_sensor_pages"))
 
 
 def measurement_rows(spark: SparkSession, base: str) -> DataFrame:
     """One row per measurement of each usable reading page: value, unit and time."""
     use_utc(spark)
-    return rp.measurement_rows(read_table(spark, base, "aq_reading_pages"))
+    return rp.measurement_rows(_replies(spark, base, "aq_reading_pages"))
 
 
 def pick_timestamp(spark: SparkSession, base: str) -> DataFrame:
     """The picked time text of every element of usable reading and latest pages."""
     use_utc(spark)
-    return rp.measurement_time_texts(read_table(spark, base, "aq_reading_pages")).unionByName(
-        rp.measurement_time_texts(read_table(spark, base, "aq_latest_pages")))
+    return rp.measurement_time_texts(_replies(spark, base, "aq_reading_pages")).unionByName(
+        rp.measurement_time_texts(_replies(spark, base, "aq_latest_pages")))
 
 
 def _flu_typed(spark: SparkSession, base: str) -> DataFrame:
-    return flu.flu_coerce_types(rp.flu_payload_rows(read_table(spark, base, "flu_landed")))
+    return flu.flu_coerce_types(rp.flu_payload_rows(_replies(spark, base, "flu_landed")))
 
 
 def flu_coerce_types(spark: SparkSession, base: str) -> DataFrame:
@@ -296,15 +302,15 @@ def flu_release_lag(spark: SparkSession, base: str) -> DataFrame:
 # The PM2.5 sensor sweep.
 
 def _sites(spark: SparkSession, base: str) -> DataFrame:
-    return rp.location_rows(read_table(spark, base, "aq_location_pages"))
+    return rp.location_rows(_replies(spark, base, "aq_location_pages"))
 
 
 def _sensors(spark: SparkSession, base: str) -> DataFrame:
-    return rp.sensor_rows(read_table(spark, base, "aq_sensor_pages"))
+    return rp.sensor_rows(_replies(spark, base, "aq_sensor_pages"))
 
 
 def _readings(spark: SparkSession, base: str) -> DataFrame:
-    return rp.measurement_rows(read_table(spark, base, "aq_reading_pages"))
+    return rp.measurement_rows(_replies(spark, base, "aq_reading_pages"))
 
 
 def _pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -362,14 +368,14 @@ def latest_reading_asof(spark: SparkSession, base: str) -> DataFrame:
 def location_latest(spark: SparkSession, base: str) -> DataFrame:
     """Each site's latest value when its first latest item is PM2.5."""
     use_utc(spark)
-    return sn.location_latest(rp.latest_first_items(read_table(spark, base, "aq_latest_pages")))
+    return sn.location_latest(rp.latest_first_items(_replies(spark, base, "aq_latest_pages")))
 
 
 def reading_with_fallback(spark: SparkSession, base: str) -> DataFrame:
     """Each picked sensor's reading from the first tier with a value and a time."""
     use_utc(spark)
     return sn.reading_with_fallback(
-        _pairs(spark, base), _readings(spark, base), rp.latest_first_items(read_table(spark, base, "aq_latest_pages")))
+        _pairs(spark, base), _readings(spark, base), rp.latest_first_items(_replies(spark, base, "aq_latest_pages")))
 
 
 def resolve_unit(spark: SparkSession, base: str) -> DataFrame:
@@ -389,13 +395,13 @@ def readings_newest_first(spark: SparkSession, base: str) -> DataFrame:
 def stamp_lineage(spark: SparkSession, base: str) -> DataFrame:
     """Weather day rows with the request's lineage and the load time."""
     use_utc(spark)
-    return ing.stamp_lineage(rp.weather_payload_rows(read_table(spark, base, "weather_landed")))
+    return ing.stamp_lineage(rp.weather_payload_rows(_replies(spark, base, "weather_landed")))
 
 
 def union_batches(spark: SparkSession, base: str) -> DataFrame:
     """Stored weather rows followed by all stamped reply rows, duplicates kept."""
     use_utc(spark)
-    stamped = ing.stamp_lineage(rp.weather_payload_rows(read_table(spark, base, "weather_landed")))
+    stamped = ing.stamp_lineage(rp.weather_payload_rows(_replies(spark, base, "weather_landed")))
     return ing.union_batches(read_table(spark, base, "weather_stored"), stamped)
 
 
@@ -435,7 +441,7 @@ def upsert_weather(spark: SparkSession, base: str) -> DataFrame:
     """All usable weather reply rows merged into the stored table on (date, point_id)."""
     use_utc(spark)
     path = ing.create_weather_table(read_table(spark, base, "weather_stored"), new_work_dir(spark, "weather-table"))
-    stamped = ing.stamp_lineage(rp.weather_payload_rows(read_table(spark, base, "weather_landed")))
+    stamped = ing.stamp_lineage(rp.weather_payload_rows(_replies(spark, base, "weather_landed")))
     ing.upsert_weather_table(spark, path, stamped)
     return ing.read_weather_table(spark, path)
 
@@ -444,7 +450,7 @@ def upsert_flu(spark: SparkSession, base: str) -> DataFrame:
     """All usable flu records, latest release per key, merged into the stored table on (region, epiweek)."""
     use_utc(spark)
     path = ing.create_flu_table(read_table(spark, base, "flu_stored"), new_work_dir(spark, "flu-table"))
-    ing.upsert_flu_table(spark, path, ing.flu_batch(read_table(spark, base, "flu_landed")))
+    ing.upsert_flu_table(spark, path, ing.flu_batch(_replies(spark, base, "flu_landed")))
     return ing.read_flu_table(spark, path)
 
 
@@ -497,11 +503,39 @@ def pm25_forecast(spark: SparkSession, base: str) -> DataFrame:
     return pf.forecast(spark, read_table(spark, base, "pm25_stored"), new_work_dir(spark, "pm25-forecast"))
 
 
+def pm25_aqi(spark: SparkSession, base: str) -> DataFrame:
+    """Each PM2.5 site's air quality index hour by hour, from its last twelve hours."""
+    use_utc(spark)
+    return air_quality.hourly_index(read_table(spark, base, "pm25_stored"))
+
+
+def pm25_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Smoke and pollution episodes across neighbouring sites, each with its start, end, reach and peak."""
+    use_utc(spark)
+    return air_quality.episodes(read_table(spark, base, "pm25_stored"))
+
+
+def ili_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Regions and weeks with more influenza-like illness than the same season brought in earlier years."""
+    use_utc(spark)
+    return ili.alerts(read_table(spark, base, "flu_stored"))
+
+
+def ili_training_set(spark: SparkSession, base: str) -> DataFrame:
+    """What was known on each week's Monday beside the figure finally reported, written as a table."""
+    use_utc(spark)
+    rows = ili.training_set(read_table(spark, base, "flu_stored"), _replies(spark, base, "flu_landed"),
+                            read_table(spark, base, "weather_stored"), read_table(spark, base, "pm25_stored"))
+    path = new_work_dir(spark, "ili-training-set")
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Ingestion runs and their reports.
 
 def _weather_inputs(spark: SparkSession, base: str):
     return (read_table(spark, base, "weather_points"), read_table(spark, base, "weather_stored"),
-            read_table(spark, base, "weather_landed"))
+            _replies(spark, base, "weather_landed"))
 
 
 def ingest_weather(spark: SparkSession, base: str, tables: str | None = None) -> DataFrame:
@@ -522,13 +556,13 @@ def ingest_flu(spark: SparkSession, base: str, tables: str | None = None) -> Dat
     ``tables`` as in :func:`ingest_weather`.
     """
     use_utc(spark)
-    path, _fill = ing.ingest_flu(spark, read_table(spark, base, "flu_stored"), read_table(spark, base, "flu_landed"),
+    path, _fill = ing.ingest_flu(spark, read_table(spark, base, "flu_stored"), _replies(spark, base, "flu_landed"),
                                  f"{tables or new_work_dir(spark, 'tables')}/flu")
     return ing.read_flu_table(spark, path)
 
 
 def _sweep_rows(spark: SparkSession, base: str) -> tuple[DataFrame, ...]:
-    return ing.pm25_sweep_rows(*[read_table(spark, base, t) for t in (
+    return ing.pm25_sweep_rows(*[_replies(spark, base, t) for t in (
         "aq_location_pages", "aq_sensor_pages", "aq_reading_pages", "aq_latest_pages")])
 
 
@@ -552,7 +586,7 @@ def nightly_runs_from_empty(spark: SparkSession, base: str, tables: str | None =
     use_utc(spark)
     parsed = [cut_lineage(rows) for rows in _sweep_rows(spark, base)]
     return nightly.nightly_runs(
-        spark, read_table(spark, base, "weather_landed"), read_table(spark, base, "flu_landed"),
+        spark, _replies(spark, base, "weather_landed"), _replies(spark, base, "flu_landed"),
         lambda as_of: ing.pm25_sweep_batch(*parsed, as_of), tables or new_work_dir(spark, "tables"))
 
 
@@ -561,7 +595,7 @@ def failed_windows(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     points, stored, landed = _weather_inputs(spark, base)
     wfill = ing.weather_fill(points, stored, landed)
-    ffill = ing.flu_fill(read_table(spark, base, "flu_stored"), read_table(spark, base, "flu_landed"))
+    ffill = ing.flu_fill(read_table(spark, base, "flu_stored"), _replies(spark, base, "flu_landed"))
     return ing.failed_windows(ing.weather_failed_windows(wfill), ing.flu_failed_chunks(ffill))
 
 
@@ -630,7 +664,7 @@ def publish_models(spark: SparkSession, base: str) -> DataFrame:
 def normalize_text(spark: SparkSession, base: str) -> DataFrame:
     """Raw site names, flu regions and weather labels with their normalised forms."""
     use_utc(spark)
-    return rep.normalize_text(_sites(spark, base), read_table(spark, base, "flu_landed"),
+    return rep.normalize_text(_sites(spark, base), _replies(spark, base, "flu_landed"),
                               read_table(spark, base, "weather_points"))
 
 
@@ -661,7 +695,7 @@ def sensors_per_day_approx_distinct(spark: SparkSession, base: str) -> DataFrame
 def weather_revision_drift(spark: SparkSession, base: str) -> DataFrame:
     """Stored weather days compared with the newest landed reply for the same day."""
     use_utc(spark)
-    return rep.weather_revision_drift(read_table(spark, base, "weather_stored"), read_table(spark, base, "weather_landed"))
+    return rep.weather_revision_drift(read_table(spark, base, "weather_stored"), _replies(spark, base, "weather_landed"))
 
 
 def weekly_env_health_panel(spark: SparkSession, base: str) -> DataFrame:
@@ -719,3 +753,35 @@ def evolve_schema(spark: SparkSession, base: str) -> DataFrame:
     """The stored flu table aligned to the job's schema: missing columns added, extras kept, conflicts fail."""
     use_utc(spark)
     return tb.evolve_schema(read_table(spark, base, "flu_stored"), FLU_SCHEMA)
+
+
+# Streams: the landed files are read as they are, from where the last run stopped.
+
+def pm25_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Staged PM2.5 rows merged into the stored readings as a stream; the same table as :func:`upsert_pm25`."""
+    use_utc(spark)
+    live = upserts.pm25_stream_upsert(spark, read_table(spark, base, "pm25_stored"), table_path(base, "pm25_staging"),
+                                      new_work_dir(spark, "pm25-stream"))
+    return upserts.read_pm25_live(spark, live)
+
+
+def weather_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Weather gaps filled from replies as they land; the same table as :func:`ingest_weather`."""
+    use_utc(spark)
+    live = upserts.weather_stream_ingest(spark, read_table(spark, base, "weather_points"), read_table(spark, base, "weather_stored"),
+                                         table_path(base, "weather_landed"), new_work_dir(spark, "weather-stream"))
+    return upserts.read_weather_live(spark, live)
+
+
+def flu_release_stream_latest(spark: SparkSession, base: str) -> DataFrame:
+    """The latest release per region and week, kept up to date as flu replies land."""
+    use_utc(spark)
+    return rollups.read_flu_latest(spark, rollups.flu_release_stream_latest(
+        spark, table_path(base, "flu_landed"), new_work_dir(spark, "flu-stream")))
+
+
+def pm25_hourly_stream_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly PM2.5 per site from readings in order of arrival, with the number that came late."""
+    use_utc(spark)
+    return rollups.read_hourly_rollup(spark, rollups.pm25_hourly_stream_rollup(
+        spark, table_path(base, "pm25_stored"), new_work_dir(spark, "hourly-stream")))

@@ -114,20 +114,6 @@ def child_dirs(spark: SparkSession, path: str) -> set[str]:
     return {st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()}
 
 
-def read_partitions(spark: SparkSession, path: str, partition_col: str, values, schema) -> DataFrame:
-    """Rows of the listed partitions only; the rest of the table is never read.
-
-    The table root is listed once to learn which partitions exist, so a batch
-    touching many partitions costs one listing, not one call per partition.
-    """
-    present = child_dirs(spark, path)
-    names = partition_names(partition_col, values)
-    dirs = [f"{path.rstrip('/')}/{n}" for n in names if n in present]
-    if not dirs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*dirs)
-
-
 def partition_folders(spark: SparkSession, path: str) -> dict[str, str]:
     """The folder that holds each partition's current files, by the partition's name."""
     root = path.rstrip("/")

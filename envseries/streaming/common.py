@@ -1,13 +1,41 @@
-"""Helpers shared by the streaming jobs: running a stream to the end, write-once epoch outputs."""
+"""Helpers shared by the streaming jobs: reading landed files, running to the end, write-once epoch outputs."""
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
+def landed_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet rows that land in the folder ``path``, as a stream; ``path`` may also be a single file.
+
+    Spark splits large files over tasks, so one file's rows are shared out like those of many.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    fs, jvm = _fs(spark, path)
+    if fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(path)).isFile():
+        path, name = path.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name).option("recursiveFileLookup", "true")
+    return reader.parquet(path)
+
+
+@contextlib.contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch's rows while several steps read them."""
+    rows = rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def run_available(writer, checkpoint: str) -> StreamingQuery:
     """Process everything available now, then stop; progress is kept in ``checkpoint``."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -62,28 +90,3 @@ def read_epochs(spark: SparkSession, root: str, schema, below: int | None = None
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
-
-
-class StopAfterBatches(Exception):
-    """Raised inside a micro-batch to stop a stream between batches, as a crash would."""
-
-
-class BatchBudget:
-    """Counts processed micro-batches and stops the stream after ``limit`` of them."""
-
-    def __init__(self, limit: int | None):
-        self.limit, self.seen = limit, 0
-
-    def take(self) -> None:
-        if self.limit is not None and self.seen >= self.limit:
-            raise StopAfterBatches()
-        self.seen += 1
-
-
-def run_until_done_or_stopped(writer, checkpoint: str) -> None:
-    """Run to the end of the available input; a deliberate stop leaves the checkpoint to resume from."""
-    try:
-        run_available(writer, checkpoint)
-    except Exception as e:
-        if "StopAfterBatches" not in str(e) and not isinstance(e, StopAfterBatches):
-            raise

@@ -11,25 +11,22 @@ from envseries.operators.upsert import partition_folders, read_folders, upsert_t
 from envseries.plans import flu as flu_plan
 from envseries.sources import replies as rp
 from envseries.sources.schemas import FLU_LANDED_SCHEMA, PM25_SCHEMA
-from envseries.streaming.common import BatchBudget, read_epochs, run_until_done_or_stopped, write_epoch_once
+from envseries.streaming.common import held, landed_stream, read_epochs, run_available, write_epoch_once
 
 FLU_LATEST_COLUMNS = ("region", "epiweek", "week_start", "wili", "ili", "num_ili", "num_patients",
                       "release_date", "arrival")
 
 
 def flu_release_stream_latest(spark: SparkSession, landing: str, work: str,
-                              max_files_per_trigger: int | None = None,
-                              stop_after_batches: int | None = None) -> str:
+                              max_files_per_trigger: int | None = None) -> str:
     """Keep the latest release per (region, epiweek) as flu replies land; returns the result folder.
 
     The per-key maximum in release order is a streaming aggregation whose
     state lives in Spark's state store under the checkpoint; each trigger's
     updated keys are merged into the result table.
     """
-    reader = spark.readStream.schema(FLU_LANDED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    records = flu_plan.flu_clip_to_chunk(flu_plan.flu_coerce_types(rp.flu_payload_rows(reader.parquet(landing))))
+    landed = landed_stream(spark, landing, FLU_LANDED_SCHEMA, max_files_per_trigger)
+    records = flu_plan.flu_clip_to_chunk(flu_plan.flu_coerce_types(rp.flu_payload_rows(landed)))
     payload = [c for c in FLU_LATEST_COLUMNS if c not in ("region", "epiweek")]
     rd = F.col("release_date")
     best = records.groupBy("region", "epiweek").agg(F.max(F.struct(
@@ -37,15 +34,12 @@ def flu_release_stream_latest(spark: SparkSession, landing: str, work: str,
         F.struct(*payload).alias("_p"))).alias("_top"))
     result = f"{work}/latest"
 
-    budget = BatchBudget(stop_after_batches)
-
     def process(batch: DataFrame, epoch: int) -> None:
-        budget.take()
         rows = batch.select("region", "epiweek", *[F.col(f"_top._p.{c}").alias(c) for c in payload])
         upsert_table(spark, result, rows, ["region", "epiweek"], "week_monday", F.col("week_start"),
                      ["region", "epiweek"], list(FLU_LATEST_COLUMNS))
 
-    run_until_done_or_stopped(best.writeStream.outputMode("update").foreachBatch(process), f"{work}/checkpoint")
+    run_available(best.writeStream.outputMode("update").foreachBatch(process), f"{work}/checkpoint")
     return result
 
 
@@ -68,7 +62,7 @@ def flag_late(rows: DataFrame, before_max: F.Column | None, late_after_hours: in
               block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Flag rows more than ``late_after_hours`` before the greatest earlier time in arrival order.
 
-    ``rows`` carry ``_file`` (a sortable file rank) and ``_row`` (row index in
+    ``rows`` carry ``_file`` (sortable, in order of arrival) and ``_row`` (row index in
     the file).  The running maximum is exact and distributed: rows are cut
     into blocks of ``block_rows``; each block's maximum is combined over the
     earlier blocks (one row per block) and each row's maximum over earlier
@@ -79,8 +73,7 @@ def flag_late(rows: DataFrame, before_max: F.Column | None, late_after_hours: in
     earlier_blocks = Window.orderBy("_file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.withColumn("_pmax", F.max("_bmax").over(earlier_blocks)).select("_file", "_blk", "_pmax")
     in_block = Window.partitionBy("_file", "_blk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    with_prior = blocked.withColumn("_wmax", F.max("datetime_utc").over(in_block)).join(
-        F.broadcast(prefix), ["_file", "_blk"], "left")
+    with_prior = blocked.withColumn("_wmax", F.max("datetime_utc").over(in_block)).join(prefix, ["_file", "_blk"], "left")
     prior = F.greatest(F.col("_wmax"), F.col("_pmax"), before_max) if before_max is not None else F.greatest(
         F.col("_wmax"), F.col("_pmax"))
     late = F.coalesce(F.col("datetime_utc") < prior - F.expr(f"INTERVAL {late_after_hours} HOURS"), F.lit(False))
@@ -88,38 +81,30 @@ def flag_late(rows: DataFrame, before_max: F.Column | None, late_after_hours: in
 
 
 def pm25_hourly_stream_rollup(spark: SparkSession, landing: str, work: str,
-                              max_files_per_trigger: int | None = None,
-                              stop_after_batches: int | None = None) -> str:
+                              max_files_per_trigger: int | None = None) -> str:
     """Hourly PM2.5 per site from readings landing in arrival order, counting late rows.
 
     Each micro-batch writes its partial sums and its greatest time once per
     epoch; the greatest time of all earlier epochs carries the running
     maximum across batches.  Returns the folder of partials.
     """
-    reader = spark.readStream.schema(PM25_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing).select(
-        "location_id", "value", "datetime_utc", F.col("_metadata.file_modification_time").alias("_mtime"),
-        F.col("_metadata.file_name").alias("_fname"), F.col("_metadata.row_index").alias("_row"))
+    stream = landed_stream(spark, landing, PM25_SCHEMA, max_files_per_trigger).select(
+        "location_id", "value", "datetime_utc",
+        F.struct("_metadata.file_modification_time", "_metadata.file_name").alias("_file"),
+        F.col("_metadata.row_index").alias("_row")).filter(F.col("datetime_utc").isNotNull())
     partials, maxima = f"{work}/partials", f"{work}/maxima"
 
-    budget = BatchBudget(stop_after_batches)
-
     def process(batch: DataFrame, epoch: int) -> None:
-        budget.take()
-        files = sorted(tuple(r) for r in batch.select("_mtime", "_fname").distinct().collect())
-        rank = spark.createDataFrame([(m, f, i) for i, (m, f) in enumerate(files)], "_mtime timestamp, _fname string, _file int")
-        rows = batch.join(F.broadcast(rank), ["_mtime", "_fname"]).filter(F.col("datetime_utc").isNotNull())
         earlier = read_epochs(spark, maxima, _MAX_SCHEMA, below=epoch).agg(F.max("max_ts")).first()[0]
-        flagged = flag_late(rows, F.lit(earlier).cast("timestamp") if earlier is not None else None)
-        part = flagged.groupBy("location_id", utc_hour("datetime_utc").alias("hour")).agg(
-            F.count("*").alias("readings"), F.sum("value").alias("value_sum"), F.count("value").alias("value_n"),
-            F.count_if("late").alias("late_rows"))
-        write_epoch_once(part, partials, epoch)
-        write_epoch_once(rows.agg(F.max("datetime_utc").alias("max_ts")), maxima, epoch)
-
-    run_until_done_or_stopped(stream.writeStream.foreachBatch(process), f"{work}/checkpoint")
+        with held(batch) as rows:
+            flagged = flag_late(rows, F.lit(earlier).cast("timestamp") if earlier is not None else None)
+            part = flagged.groupBy("location_id", utc_hour("datetime_utc").alias("hour")).agg(
+                F.count("*").alias("readings"), F.sum("value").alias("value_sum"), F.count("value").alias("value_n"),
+                F.count_if("late").alias("late_rows"))
+            write_epoch_once(part, partials, epoch)
+            write_epoch_once(rows.agg(F.max("datetime_utc").alias("max_ts")), maxima, epoch)
+
+    run_available(stream.writeStream.foreachBatch(process), f"{work}/checkpoint")
     return partials
 
 

@@ -3,9 +3,10 @@
 The stored table as it was when the stream started is kept as the base.
 The stream maintains, per merge key, the winning row of everything it has
 seen (its state, a partitioned table), and each micro-batch recomputes only
-the partitions it touches as ``base minus winner keys plus winners``.  The
-result is the same however the input is split into batches, and replaying a
-batch after a restart recomputes the same partitions.
+the partitions it touches as ``base minus winner keys plus winners``.  State
+and table each switch to a batch's files in one step.  The result is the same
+however the input is split into batches, and replaying a batch after a restart
+recomputes the same partitions.
 """
 
 from __future__ import annotations
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 
 from envseries import settings
 from envseries.functions.calendar import utc_date
-from envseries.operators.upsert import merge_rows, one_per_key, path_exists, read_partitions, write_layout
+from envseries.operators.upsert import (
+    merge_rows, one_per_key, partition_folders, partition_names, path_exists, read_folders, replace_partitions,
+)
 from envseries.plans import coverage as cov
 from envseries.plans import ingest as ing
 from envseries.sources import replies as rp
 from envseries.sources import tables as tb
 from envseries.sources.schemas import PM25_COLUMNS, PM25_KEY, PM25_STAGING_SCHEMA, WEATHER_COLUMNS, WEATHER_KEY, WEATHER_LANDED_SCHEMA
-from envseries.streaming.common import BatchBudget, read_epochs, run_until_done_or_stopped, write_epoch_once
+from envseries.streaming.common import held, landed_stream, read_epochs, run_available, write_epoch_once
 
 
 def merge_batch_into(spark: SparkSession, batch: DataFrame, *, base_path: str, state_path: str, live_path: str,
@@ -38,19 +41,19 @@ def merge_batch_into(spark: SparkSession, batch: DataFrame, *, base_path: str, s
     """
     keys, columns = list(keys), list(columns)
     table_columns = list(table_columns or columns)
-    batch = batch.select(*columns).withColumn(part_col, part_value)
-    parts = [r[0] for r in batch.select(part_col).distinct().collect()]
-    if not parts:
+    batch = batch.select(*columns)
+    names = partition_names(part_col, [r[0] for r in batch.select(part_value.alias("part")).distinct().collect()])
+    if not names:
         return
-    schema = batch.schema
-    prior = read_partitions(spark, state_path, part_col, parts, schema).select(*columns, part_col) if path_exists(
-        spark, state_path) else spark.createDataFrame([], schema)
-    winners = one_per_key(prior.unionByName(batch), keys, list(order)).select(*columns, part_col)
-    write_layout(winners, state_path, part_col, cluster, "overwrite", dynamic=True)
-    fresh = read_partitions(spark, state_path, part_col, parts, schema).select(*table_columns, part_col)
-    base_schema = batch.select(*table_columns, part_col).schema
-    base = read_partitions(spark, base_path, part_col, parts, base_schema).select(*table_columns, part_col)
-    write_layout(merge_rows(base, fresh, keys), live_path, part_col, cluster, "overwrite", dynamic=True)
+
+    def rows_in(path: str, names_of: Sequence[str]) -> DataFrame:
+        folders = partition_folders(spark, path)
+        return read_folders(spark, [folders[n] for n in names if n in folders], batch.select(*names_of).schema)
+
+    winners = one_per_key(rows_in(state_path, columns).unionByName(batch), keys, list(order))
+    replace_partitions(spark, state_path, winners, part_col, part_value, cluster)
+    merged = merge_rows(rows_in(base_path, table_columns), rows_in(state_path, table_columns), keys)
+    replace_partitions(spark, live_path, merged, part_col, part_value, cluster)
 
 
 def written_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
@@ -78,7 +81,7 @@ def copy_base(stored: DataFrame, base_path: str, live_path: str, part_col: str,
 
 
 def pm25_stream_upsert(spark: SparkSession, stored: DataFrame, landing: str, work: str,
-                       max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> str:
+                       max_files_per_trigger: int | None = None) -> str:
     """Merge staging files landing in ``landing`` into the stored readings; returns the live table folder.
 
     ``work`` holds the base, state, live table and stream checkpoint, so a
@@ -87,19 +90,15 @@ def pm25_stream_upsert(spark: SparkSession, stored: DataFrame, landing: str, wor
     part_col, part_value = ing.PM25_PART, utc_date("datetime_utc")
     base, state, live = f"{work}/base", f"{work}/state", f"{work}/live"
     base, live = copy_base(stored.select(*PM25_COLUMNS), base, live, part_col, part_value, ing.PM25_CLUSTER)
-    reader = spark.readStream.schema(PM25_STAGING_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing)
-    budget = BatchBudget(stop_after_batches)
+    stream = landed_stream(spark, landing, PM25_STAGING_SCHEMA, max_files_per_trigger)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        budget.take()
-        merge_batch_into(spark, tb.pm25_cast_rename(batch), base_path=base, state_path=state, live_path=live,
-                         keys=PM25_KEY, order=ing.pm25_batch_order(), columns=PM25_COLUMNS, part_col=part_col,
-                         part_value=part_value, cluster=ing.PM25_CLUSTER)
+        with held(tb.pm25_cast_rename(batch)) as rows:
+            merge_batch_into(spark, rows, base_path=base, state_path=state, live_path=live, keys=PM25_KEY,
+                             order=ing.pm25_batch_order(), columns=PM25_COLUMNS, part_col=part_col,
+                             part_value=part_value, cluster=ing.PM25_CLUSTER)
 
-    run_until_done_or_stopped(stream.writeStream.foreachBatch(process), f"{work}/checkpoint")
+    run_available(stream.writeStream.foreachBatch(process), f"{work}/checkpoint")
     return live
 
 
@@ -108,8 +107,7 @@ def pm25_stream_upsert(spark: SparkSession, stored: DataFrame, landing: str, wor
 
 def weather_stream_ingest(spark: SparkSession, points: DataFrame, stored: DataFrame, landing: str, work: str,
                           lo: _dt.date = settings.DAY_RANGE[0], hi: _dt.date = settings.DAY_RANGE[1],
-                          run_ts: _dt.datetime = settings.RUN_TS, max_files_per_trigger: int | None = None,
-                          stop_after_batches: int | None = None) -> str:
+                          run_ts: _dt.datetime = settings.RUN_TS, max_files_per_trigger: int | None = None) -> str:
     """Fill weather gaps from replies landing in ``landing``; returns the live table folder.
 
     Gap windows are fixed from ``stored`` when the stream first starts and
@@ -121,40 +119,33 @@ def weather_stream_ingest(spark: SparkSession, points: DataFrame, stored: DataFr
     gaps_path = written_once(spark, f"{work}/gaps", cov.gap_windows(points, stored, lo, hi).write.parquet)
     gaps = spark.read.parquet(gaps_path)
     base, live = copy_base(stored.select(*WEATHER_COLUMNS), base, live, part_col, part_value, ing.WEATHER_CLUSTER)
-    reader = spark.readStream.schema(WEATHER_LANDED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing)
-    budget = BatchBudget(stop_after_batches)
+    stream = landed_stream(spark, landing, WEATHER_LANDED_SCHEMA, max_files_per_trigger)
     cols = [*WEATHER_COLUMNS, "arrival", "pos"]
 
-    def process(batch: DataFrame, epoch: int) -> None:
-        budget.take()
-        replies = rp.weather_replies(batch)
-        bad = rp.with_usable(batch, "weather_landed").join(
-            replies.filter(~F.col("ragged")).select("arrival"), "arrival", "left_anti")
-        write_epoch_once(bad.select("point_id", "chunk_start", "chunk_end", "status", "arrival"),
-                         f"{work}/quarantine", epoch)
-        used = replies.filter(~F.col("ragged")).select(*ing.WEATHER_WINDOW, "arrival").join(
-            gaps, ing.WEATHER_WINDOW, "left_semi")
-        write_epoch_once(used.select(*ing.WEATHER_WINDOW).distinct(), f"{work}/answered", epoch)
-        days = rp.weather_payload_rows(batch).join(used.select("arrival"), "arrival", "left_semi").filter(
-            F.col("date").between(F.col("chunk_start"), F.col("chunk_end")))
-        rows = ing.stamp_lineage(days, run_ts).select(*cols)
-        merge_batch_into(spark, rows, base_path=base, state_path=state, live_path=live, keys=WEATHER_KEY,
-                         order=[F.col("arrival"), F.col("pos")], columns=cols, part_col=part_col,
-                         part_value=part_value, cluster=ing.WEATHER_CLUSTER, table_columns=WEATHER_COLUMNS)
-
-    run_until_done_or_stopped(stream.writeStream.foreachBatch(process), f"{work}/checkpoint")
+    def process(landed: DataFrame, epoch: int) -> None:
+        with held(landed) as batch:
+            replies = rp.weather_replies(batch)
+            good = replies.filter(~F.col("ragged"))
+            bad = batch.join(good.select("arrival"), "arrival", "left_anti")
+            write_epoch_once(bad.select("point_id", "chunk_start", "chunk_end", "status", "arrival"), f"{work}/quarantine", epoch)
+            used = good.join(gaps, ing.WEATHER_WINDOW, "left_semi")
+            write_epoch_once(used.select(*ing.WEATHER_WINDOW).distinct(), f"{work}/answered", epoch)
+            days = rp.weather_days(used).filter(F.col("date").between(F.col("chunk_start"), F.col("chunk_end")))
+            with held(ing.stamp_lineage(days, run_ts).select(*cols)) as rows:
+                merge_batch_into(spark, rows, base_path=base, state_path=state, live_path=live, keys=WEATHER_KEY,
+                                 order=[F.col("arrival"), F.col("pos")], columns=cols, part_col=part_col,
+                                 part_value=part_value, cluster=ing.WEATHER_CLUSTER, table_columns=WEATHER_COLUMNS)
+
+    run_available(stream.writeStream.foreachBatch(process), f"{work}/checkpoint")
     return live
 
 
 def read_weather_live(spark: SparkSession, live: str) -> DataFrame:
-    return spark.read.parquet(live).select(*WEATHER_COLUMNS)
+    return ing.read_weather_table(spark, live)
 
 
 def read_pm25_live(spark: SparkSession, live: str) -> DataFrame:
-    return spark.read.parquet(live).select(*PM25_COLUMNS)
+    return ing.read_pm25_table(spark, live)
 
 
 def stream_failed_windows(spark: SparkSession, work: str) -> DataFrame:
