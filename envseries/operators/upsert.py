@@ -16,6 +16,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from envseries.operators.latest import top_per_key
 from envseries.session import cut_lineage
@@ -125,11 +126,16 @@ def partition_folders(spark: SparkSession, path: str) -> dict[str, str]:
     return {c: f"{root}/{c}" for c in children if "=" in c}
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame whose size Spark knows, so that a write sized by what it expects stays small."""
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+
+
 def read_folders(spark: SparkSession, folders: Iterable[str], schema) -> DataFrame:
     """The rows of some partitions, without a partition column; ``schema`` None takes that of the files."""
     folders = sorted(folders)
     if not folders:
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     return (spark.read.schema(schema) if schema is not None else spark.read).parquet(*folders)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from envseries import settings
 from envseries.functions.text import region_code
 from envseries.operators.ranking import global_rank
+from envseries.operators.upsert import no_rows
 from envseries.plans import ingest as ing
 from envseries.session import cut_lineage
 from envseries.sources import replies as rp
@@ -99,7 +100,7 @@ PM25 = Feed("pm25", PM25_SCHEMA, PM25_KEY, "sensor_id",
 
 def load(spark: SparkSession, feed: Feed, rows: DataFrame, replies: DataFrame | None, path: str) -> DataFrame:
     """Merge ``rows`` into the feed's table, created empty if missing; returns the load report, saved."""
-    version = feed.create(spark.createDataFrame([], feed.schema), path)
+    version = feed.create(no_rows(spark, feed.schema), path)
     batch = cut_lineage(rows)
     changes = cut_lineage(new_and_known_keys(batch, feed.read(spark, version), feed.keys, feed.series))
     feed.upsert(spark, version, batch)
