@@ -21,9 +21,9 @@ def base():
     return data_dir("odd")
 
 
-def land(spark, df, order, files=3):
-    """A new folder with the rows as ``files`` files, written one after another in ``order``."""
-    rows, landing = df.orderBy(order).collect(), new_work_dir(spark, "landing")
+def land(spark, df, order=None, files=3):
+    """A new folder with the rows as ``files`` files, written one after another in ``order`` (by default their own)."""
+    rows, landing = (df if order is None else df.orderBy(order)).collect(), new_work_dir(spark, "landing")
     size = -(-len(rows) // files)
     for k in range(files):
         spark.createDataFrame(rows[k * size:(k + 1) * size], df.schema).coalesce(1).write.mode("append").parquet(landing)
@@ -31,7 +31,7 @@ def land(spark, df, order, files=3):
 
 
 def in_file_order(spark, base, name):
-    return read_table(spark, base, name).withColumn("row", F.monotonically_increasing_id()).orderBy("row").drop("row")
+    return read_table(spark, base, name).orderBy("_metadata.row_index")
 
 
 def stopped_then_resumed(monkeypatch, module, step, after, run):
@@ -58,7 +58,7 @@ def test_pm25_stream_upsert_matches_batch_across_restart(spark, base, monkeypatc
     staging = staging.where("DateTimeUTC is null or DateTimeUTC like '%-07T%'")
     table = ing.create_pm25_table(stored, new_work_dir(spark, "pm25-table"))
     ing.upsert_pm25_table(spark, table, tb.pm25_cast_rename(staging))
-    landing = land(spark, staging, F.lit(1))
+    landing = land(spark, staging)
     for after in (1, 2):
         work = new_work_dir(spark, "pm25-stream")
         live = stopped_then_resumed(monkeypatch, upserts, "replace_partitions", after, lambda: upserts.pm25_stream_upsert(
@@ -111,7 +111,7 @@ def test_hourly_rollup_matches_brute_force(spark, base, monkeypatch):
         if running is not None and ts < running - dt.timedelta(hours=72):
             a[3] += 1
         running = ts if running is None else max(running, ts)
-    landing, work = land(spark, in_file_order(spark, base, "pm25_stored"), F.lit(1), files=4), new_work_dir(spark, "hourly-stream")
+    landing, work = land(spark, in_file_order(spark, base, "pm25_stored"), files=4), new_work_dir(spark, "hourly-stream")
     partials = stopped_then_resumed(monkeypatch, rollups, "write_epoch_once", 3, lambda: rollups.pm25_hourly_stream_rollup(
         spark, landing, work, max_files_per_trigger=1))
     got = {(r.location_id, r.hour): r for r in rollups.read_hourly_rollup(spark, partials).collect()}
