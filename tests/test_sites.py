@@ -46,6 +46,28 @@ def _readings(spark, rows):
     return spark.createDataFrame([(1, site, "Site", lat, lon, v, "µg/m³", at) for site, lat, lon, v, at in rows], PM25_SCHEMA)
 
 
+def test_a_crowd_of_sites_is_compared_in_small_areas(spark, monkeypatch):
+    """Made-up sites in one town, at one place or another: each lies in few areas, however many neighbours it has."""
+    rng, at = random.Random(2), dt.datetime(2024, 1, 31, 20)
+    spots = {i: (37 + 0.6 * rng.random() * (i % 3), -120 + 0.6 * rng.random()) for i in range(60)}
+    points = spark.createDataFrame([(i, *p) for i, p in spots.items()], "id long, lat double, lon double")
+    placed = geo.areas(points, sites.NEIGHBOUR_KM).groupBy("id").agg(F.count("*").alias("n"), F.count_if("own").alias("own")).collect()
+    assert len(placed) == len(spots) and all(r.own == 1 and r.n <= 8 for r in placed)
+    means = {(i, h): float(rng.randrange(50)) for i in spots for h in range(8) if rng.random() < 0.4}
+    monkeypatch.setattr(sites, "MET", 500)  # several blocks of sites in an area
+    got = sites.neighbour_check(_readings(spark, [(i, *spots[i], v, at + dt.timedelta(hours=h)) for (i, h), v in means.items()])).collect()
+    want = {}
+    for (i, h), v in means.items():
+        near = {j: means[j, h] for j in spots if j != i and (j, h) in means and km(spots[i], spots[j]) <= 25}
+        if near:
+            want.setdefault((i, 1 if h < 4 else 2), []).append((v, np.median(list(near.values())), set(near)))
+    assert {(r.location_id, r.month.month) for r in got} == set(want) and len(got) == len(want)
+    for r in got:
+        own, others, met = zip(*want[r.location_id, r.month.month])
+        assert (r.hours, r.neighbours) == (len(own), len(set().union(*met)))
+        assert (r.site_avg, r.neighbour_avg) == pytest.approx((np.mean(own), np.mean(others)))
+
+
 def test_local_days_over_a_clock_change(spark):
     """Two points equally far from the site: the lesser id counts, in its own zone.  An unknown zone gets the default."""
     at = [dt.datetime(2024, 3, 10, 7, 59), dt.datetime(2024, 3, 10, 8), dt.datetime(2024, 3, 11, 6, 59), dt.datetime(2024, 3, 11, 7), dt.datetime(2024, 3, 11, 7, 59)]
