@@ -46,6 +46,14 @@ def _readings(spark, rows):
     return spark.createDataFrame([(1, site, "Site", lat, lon, v, "µg/m³", at) for site, lat, lon, v, at in rows], PM25_SCHEMA)
 
 
+def test_neighbours_on_the_same_day(spark):
+    """A point seen on many days meets others on days that they share only."""
+    rows = [(i * 100 + d, 10.0, 20.0 + 0.1 * i, d) for i in range(5) for d in range(i, 9)]
+    found = geo.neighbours(spark.createDataFrame(rows, "id long, lat double, lon double, day int"), 25.0, ("day",)).collect()
+    want = {(a[0], b[0]) for a in rows for b in rows if a[0] != b[0] and a[3] == b[3] and km(a[1:3], b[1:3]) <= 25}
+    assert {tuple(r) for r in found} == want and len(found) == len(want) > 0
+
+
 def test_a_crowd_of_sites_is_compared_in_small_areas(spark, monkeypatch):
     """Made-up sites in one town, at one place or another: each lies in few areas, however many neighbours it has."""
     rng, at = random.Random(2), dt.datetime(2024, 1, 31, 20)
