@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from envseries.session import new_work_dir
+from envseries.session import stored
 
 ARROW_BYTES = 8 << 20
 #: Bits of the bitmap that stands for a set of ids (4 MB), and of each part that Spark builds.
@@ -20,17 +20,6 @@ MARKS, PART_MARKS = 1 << 25, 1 << 15
 HOT_KEYS = 1_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new shared folder and read it back.
-
-    Later steps start from the files, whoever ran the tasks, and Spark knows the table's true size
-    when it picks a join.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def in_arrow(df: DataFrame, run: Callable, schema: object) -> DataFrame:
     """``df.mapInArrow(run, schema)`` with batches limited by bytes, so that long texts don't add up."""
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

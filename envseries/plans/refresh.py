@@ -9,7 +9,7 @@ from envseries.functions.calendar import utc_date
 from envseries.operators import upsert
 from envseries.plans import ingest as ing
 from envseries.plans import models
-from envseries.session import cut_lineage
+from envseries.session import cut_lineage, stored
 from envseries.sources import tables as tb
 from envseries.sources.schemas import PM25_SCHEMA
 
@@ -38,7 +38,7 @@ def refresh_daily(spark: SparkSession, readings_path: str, daily_path: str, batc
     ing.upsert_pm25_table(spark, readings_path, batch)
     folders = upsert.partition_folders(spark, readings_path)
     readings = upsert.read_folders(spark, [folders[n] for n in upsert.partition_names(ing.PM25_PART, days) if n in folders], PM25_SCHEMA)
-    after = cut_lineage(models.pm25_daily(models.pm25_measurements(readings)))
+    after = stored(models.pm25_daily(models.pm25_measurements(readings)), "daily")
     if days:
         upsert.replace_partitions(spark, daily_path, after, DAILY_PART, F.col("measurement_date"), DAILY_CLUSTER)
 

@@ -141,6 +141,15 @@ def test_cleaning_again_rejects_nothing(spark):
     assert rows_of(clean.with_reason(kept)) == rows_of(kept)
 
 
+def test_small_tables_are_written_by_few_tasks(spark, monkeypatch):
+    tasks, split = [], type(spark.range(1)).repartitionByRange
+    monkeypatch.setattr(type(spark.range(1)), "repartitionByRange", lambda df, n, *cols: tasks.append(n) or split(df, n, *cols))
+    rows = _readings(spark, [(1, 1.0, 1.0, v, dt.datetime(2024, 1, 1)) for v in (1.0, 1.0, None)])
+    found = clean.clean_table(spark, rows, new_work_dir(spark, "clean"))
+    assert sorted(str(r.reason) for r in found.collect()) == ["None", "null_value", "repeat"]
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
 def test_daily_refresh(spark, small_base):
     """Both tables are as if computed anew, only touched days are written, and a second refresh changes nothing."""
     stored = read_table(spark, small_base, "pm25_stored")
