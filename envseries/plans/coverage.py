@@ -65,6 +65,17 @@ def gap_windows(keys: DataFrame, stored: DataFrame, lo: _dt.date, hi: _dt.date,
         key, "chunk_start", "chunk_end")
 
 
+def gaps_left(windows: DataFrame, filled: DataFrame, window: list[str]) -> DataFrame:
+    """The runs of days that are still missing in ``windows`` after some days (``date``) of each were ``filled``.
+
+    ``window`` names a window's key, first and last day, in both tables; other columns of ``windows`` are kept.
+    """
+    key, first, last = window
+    present = filled.select(*window, R.day_index("date").alias("_i"))
+    left = R.missing_index_runs(windows, present, window, "_i", R.day_index(first), R.day_index(last))
+    return left.join(windows, window).withColumns({first: R.day_of_index("gap_lo"), last: R.day_of_index("gap_hi")}).drop("gap_lo", "gap_hi")
+
+
 def month_windows(keys: DataFrame, lo: _dt.date, hi: _dt.date, key: str = "point_id") -> DataFrame:
     """Each key's range ``[lo, hi]`` cut at month boundaries: ``window_start``, ``window_end``."""
     ranged = keys.select(key).distinct().select(key, lit_date(lo).alias("_lo"), lit_date(hi).alias("_hi"))

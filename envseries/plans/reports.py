@@ -162,32 +162,36 @@ def weather_backfill_rounds(spark: SparkSession, points: DataFrame, stored: Data
     """Repeat the weather fill, offering replies a thousand arrivals at a time.
 
     Round ``k`` offers the replies among the ``k``-th block of the smallest
-    arrivals together with all earlier blocks, recomputes the gaps from the
-    table as it stands and adds the filled rows with ``rounds_used = k``.  It
-    stops once every reply has been offered and a round adds nothing.  The
-    stored rows stay where they are; only each round's added rows are saved, so
-    lineage does not grow with the rounds, and the replies are parsed once,
-    before the first round.
+    arrivals together with all earlier blocks, and fills the gaps that are open
+    then; the rows it adds have ``rounds_used = k``.  The rounds end once every
+    reply has been offered and one adds nothing.
+
+    A gap window fills in the first round that offers a day of it, whatever
+    happens to other windows, so all windows are filled together, each as in its
+    own round.  What they leave open is filled by the next pass.  There are as many passes
+    as the longest chain of windows inside windows, not as many as rounds.
     """
     from envseries.operators.ranking import global_rank
 
     ranked = global_rank(landed.select("arrival").distinct(), [F.col("arrival").asc()])
     offer = ranked.select("arrival", (F.floor((F.col("rnk") - 1) / block) + 1).cast("int").alias("offer_round"))
-    last_offer = offer.agg(F.max("offer_round")).first()[0] or 0
-    parsed = ing.good_weather_replies(landed).join(offer, "arrival")
-    parsed = cut_lineage(parsed)
+    parsed = ing.good_weather_replies(landed)
+    holding = rp.weather_days(parsed).filter(F.col("date").between(F.col("chunk_start"), F.col("chunk_end"))).select("arrival").distinct()
+    replies = cut_lineage(parsed.join(holding, "arrival", "left_semi").join(offer, "arrival"))
+    window = ing.WEATHER_WINDOW
+    gaps = cut_lineage(cov.gap_windows(points, stored, lo, hi).withColumn("since", F.lit(0)))
     table = stored.select(*WEATHER_COLUMNS).withColumn("rounds_used", F.lit(0))
-    k = 1
     while True:
-        offered = parsed.filter(F.col("offer_round") <= k).drop("offer_round")
-        fill = ing.weather_fill(points, table.select(*WEATHER_COLUMNS), None, lo, hi, run_ts, parsed=offered)
-        added = cut_lineage(fill.batch.select(*WEATHER_COLUMNS).withColumn("rounds_used", F.lit(k)))
-        idle = added.isEmpty()
-        if not idle:
-            table = table.unionByName(added)
-        if (idle and k >= last_offer) or (max_rounds is not None and k >= max_rounds):
+        due = replies.join(gaps, window).groupBy(*window).agg(
+            F.min(F.greatest("offer_round", F.col("since") + 1)).alias("rounds_used"))
+        due = cut_lineage(due if max_rounds is None else due.filter(F.col("rounds_used") <= max_rounds))
+        if due.isEmpty():
             return table
-        k += 1
+        offered = replies.join(due, window).filter("offer_round <= rounds_used").drop("offer_round", "rounds_used")
+        fill = ing.weather_fill(points, stored, None, lo, hi, run_ts, parsed=offered, gaps=gaps.select(*window))
+        added = cut_lineage(fill.batch.join(due, window).select(*WEATHER_COLUMNS, "rounds_used"))
+        table = table.unionByName(added)
+        gaps = cut_lineage(cov.gaps_left(due, added, window).withColumnRenamed("rounds_used", "since"))
 
 
 # Reference SQL (DuckDB) over views named after the stored tables.

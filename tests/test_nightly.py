@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 from envseries.plans import ingest as ing
-from envseries.plans import nightly
+from envseries.plans import nightly, reports
 from envseries.session import new_work_dir
 from envseries.sources.schemas import FLU_LANDED_SCHEMA, PM25_SCHEMA, WEATHER_LANDED_SCHEMA, WEATHER_SCHEMA
 
@@ -92,3 +92,20 @@ def test_a_second_fill_builds_on_the_first_and_reports(spark):
     assert sorted((r.run_ts.day, r.chunk_start, r.chunk_end) for r in failed) == [(1, *may), (2, *may)]
     loaded = spark.read.parquet(f"{path}-reports/load_summary").filter("point_id IS NULL").collect()
     assert sorted((r.run_ts.day, r.chunks, r.rows_loaded) for r in loaded) == [(1, 1, 30), (2, 0, 0)]
+
+
+def test_backfill_takes_no_pass_for_each_round(spark, monkeypatch):
+    """With one reply a round: a window is filled in its own round, and what that leaves open in a later one."""
+    def reply(arrival, point, first, last, *days):
+        return (*weather_reply(arrival, point, [f"2023-04-{d:02d}" for d in days], [1.0] * len(days))[:4], D(2023, 4, first), D(2023, 4, last),
+                *weather_reply(arrival, point, [f"2023-04-{d:02d}" for d in days], [1.0] * len(days))[6:])
+
+    landed = [reply(1, "p", 1, 30, 10), reply(2, "p", 1, 9, *range(1, 10)), reply(3, "p", 11, 30, 5), reply(4, "p", 12, 30, 30), reply(21, "p", 11, 30, 11)]
+    landed += [reply(n, "other", 1, 30, 1) for n in range(5, 21)]
+    passes, fill = [], ing.weather_fill
+    monkeypatch.setattr(ing, "weather_fill", lambda *a, **k: passes.append(1) or fill(*a, **k))
+    found = reports.weather_backfill_rounds(
+        spark, spark.createDataFrame([("p",)], "point_id string"), spark.createDataFrame([], WEATHER_SCHEMA),
+        spark.createDataFrame(landed, WEATHER_LANDED_SCHEMA), D(2023, 4, 1), D(2023, 4, 30), block=1).collect()
+    assert {r.date.day: r.rounds_used for r in found} == {10: 1, **dict.fromkeys(range(1, 10), 2), 11: 21, 30: 22}
+    assert len(found) == 12 and len(passes) == 3
