@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from envseries.session import shares
+
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is NULL."""
@@ -27,7 +29,8 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence) -> DataF
 def check_unique_combination(df: DataFrame, columns: str | Sequence[str]) -> DataFrame:
     """Key tuples occurring in more than one row, with ``n``; NULLs group together."""
     cols = [c.strip() for c in columns.split(",")] if isinstance(columns, str) else list(columns)
-    return df.groupBy(*cols).agg(F.count("*").alias("n")).filter("n > 1")
+    # Most tuples occur once, so they are shared out before they are counted, in tables of a bounded size.
+    return df.select(*cols).repartition(shares(df), *cols).groupBy(*cols).agg(F.count("*").alias("n")).filter("n > 1")
 
 
 def failure_counts(model_name: str, df: DataFrame, checks: Sequence[tuple]) -> DataFrame:

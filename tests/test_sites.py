@@ -14,7 +14,9 @@ from helpers import rows_of
 from envseries import jobs
 from envseries.operators import geo
 from envseries.plans import clean, ingest as ing, models, pm25_forecast, refresh, sites
-from envseries.session import new_work_dir, read_table
+from envseries import session
+from envseries.operators.quality import check_unique_combination
+from envseries.session import new_work_dir, read_table, stored
 from envseries.sources import tables as tb
 from envseries.sources.schemas import PM25_SCHEMA
 
@@ -141,6 +143,16 @@ def test_cleaning_again_rejects_nothing(spark):
     assert rows_of(clean.with_reason(kept)) == rows_of(kept)
 
 
+def test_larger_tables_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "SHARE_BYTES", 200)
+    tasks, split = [], type(spark.range(1)).repartition
+    monkeypatch.setattr(type(spark.range(1)), "repartition", lambda df, n, *cols: tasks.append(n) or split(df, n, *cols))
+    for rows in (1000, 4000):
+        found = check_unique_combination(stored(spark.range(rows).selectExpr("if(id < 3, null, id) as a", "id % 2 as b"), "rows"), "a,b")
+        assert sorted(map(tuple, found.collect())) == [(None, 0, 2)]
+    assert 8 < tasks[0] < tasks[1]
+
+
 def test_small_tables_are_written_by_few_tasks(spark, monkeypatch):
     tasks, split = [], type(spark.range(1)).repartitionByRange
     monkeypatch.setattr(type(spark.range(1)), "repartitionByRange", lambda df, n, *cols: tasks.append(n) or split(df, n, *cols))
