@@ -1,7 +1,7 @@
 """Next-week weighted ILI forecast from lagged rates and weekly temperature.
 
-Features are built with joins on calendar-shifted weeks (not row lags), so a
-missing week never shifts a lag onto the wrong week.  The model is a Spark ML
+Features are looked up by calendar week (not by row lags), so a missing week
+never shifts a lag onto the wrong week.  The model is a Spark ML
 linear regression trained on all regions at once; the latest weeks of each
 region are scored.
 """
@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from envseries.functions.calendar import epiweek_add
+from envseries.functions.calendar import epiweek_add, epiweek_start
 
 FEATURES = ("wili", "wili_lag1", "wili_lag2", "temp_mean_epiwk")
 
@@ -22,17 +22,17 @@ FEATURES = ("wili", "wili_lag1", "wili_lag2", "temp_mean_epiwk")
 def ili_features(flu_stored: DataFrame, weekly_temps: DataFrame, region_label: str = "ca") -> DataFrame:
     """Per (region, epiweek): the rate, its two previous calendar weeks, the week's temperature and next week's rate."""
     rates = flu_stored.filter(F.col("wili").isNotNull()).groupBy("region", "epiweek").agg(F.avg("wili").alias("wili"))
+    monday = F.unix_date(epiweek_start("epiweek"))
+    weeks = Window.partitionBy("region").orderBy(monday)  # a region has one row for each calendar week
 
-    def shifted(n: int, name: str) -> DataFrame:
-        return rates.select("region", epiweek_add("epiweek", n).alias("epiweek"), F.col("wili").alias(name))
+    def rate_after(n: int) -> Column:
+        """The region's rate ``n`` calendar weeks later; rows without a region or with a week that does not exist have none."""
+        return F.when(F.col("region").isNotNull() & monday.isNotNull(), F.max("wili").over(weeks.rangeBetween(7 * n, 7 * n)))
 
     temps = weekly_temps.filter(F.col("region") == region_label).select("epiweek", "temp_mean_epiwk")
-    return (
-        rates.join(shifted(1, "wili_lag1"), ["region", "epiweek"], "left")
-        .join(shifted(2, "wili_lag2"), ["region", "epiweek"], "left")
-        .join(shifted(-1, "wili_next"), ["region", "epiweek"], "left")
-        .join(F.broadcast(temps), "epiweek", "left")
-    )
+    return rates.select(
+        "region", "epiweek", "wili", rate_after(-1).alias("wili_lag1"), rate_after(-2).alias("wili_lag2"), rate_after(1).alias("wili_next"),
+    ).join(F.broadcast(temps), "epiweek", "left")
 
 
 def _filled(df: DataFrame, temp_mean: float) -> DataFrame:

@@ -9,6 +9,7 @@ import math
 import brute as B
 from helpers import _norm, rows_of
 from envseries import jobs
+from envseries.plans import forecast
 
 UTC = dt.timezone.utc
 
@@ -198,3 +199,19 @@ def test_ili_forecast_scores_latest_weeks(spark, base):
     regions = {r["region"] for r in B.table(base, "flu_stored") if r["wili"] is not None}
     assert {r.region for r in out} == regions
     assert all(r.wili_forecast is not None and math.isfinite(r.wili_forecast) for r in out)
+
+
+def test_ili_features_go_by_calendar_week_and_send_only_temperatures_to_every_task(spark):
+    """Regions are many and calendar weeks are few; the rates are made up."""
+    flu = spark.createDataFrame(
+        [("ca", 202052, 1.0), ("ca", 202053, 2.0), ("ca", 202053, 4.0), ("ca", 202101, 5.0), ("ca", 202103, 6.0), ("ca", 202153, 7.0),
+         ("ca", None, 8.0), ("nv", 202101, 9.0), ("nv", 202102, None), (None, 202101, 10.0), (None, 202102, 11.0)],
+        "region string, epiweek long, wili double")
+    temps = spark.createDataFrame([("ca", 202101, 12.5), ("nv", 202102, 20.0)], "region string, epiweek long, temp_mean_epiwk double")
+    features = forecast.ili_features(flu, temps)
+    got = features.select("region", "epiweek", "wili", "wili_lag1", "wili_lag2", "wili_next", "temp_mean_epiwk")
+    assert {tuple(r) for r in got.collect()} == {
+        ("ca", 202052, 1.0, None, None, 3.0, None), ("ca", 202053, 3.0, 1.0, None, 5.0, None), ("ca", 202101, 5.0, 3.0, 1.0, None, 12.5),
+        ("ca", 202103, 6.0, None, 5.0, None, None), ("ca", 202153, 7.0, None, None, None, None), ("ca", None, 8.0, None, None, None, None),
+        ("nv", 202101, 9.0, None, None, None, 12.5), (None, 202101, 10.0, None, None, None, 12.5), (None, 202102, 11.0, None, None, None, None)}
+    assert features._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
