@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import contextlib
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -15,6 +13,8 @@ def landed_stream(spark: SparkSession, path: str, schema: T.StructType, max_file
     """The Parquet rows that land in the folder ``path``, as a stream; ``path`` may also be a single file.
 
     Spark splits large files over tasks, so one file's rows are shared out like those of many.
+    Steps over a batch each read its files: a copy in memory would be many times their size,
+    and as large in one task as its part of a file.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -26,16 +26,6 @@ def landed_stream(spark: SparkSession, path: str, schema: T.StructType, max_file
     return reader.parquet(path)
 
 
-@contextlib.contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch's rows while several steps read them."""
-    rows = rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_available(writer, checkpoint: str) -> StreamingQuery:
     """Process everything available now, then stop; progress is kept in ``checkpoint``."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

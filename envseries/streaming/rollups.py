@@ -9,9 +9,10 @@ from pyspark.sql import types as T
 from envseries.functions.calendar import utc_hour
 from envseries.operators.upsert import partition_folders, read_folders, upsert_table
 from envseries.plans import flu as flu_plan
+from envseries.session import shares
 from envseries.sources import replies as rp
 from envseries.sources.schemas import FLU_LANDED_SCHEMA, PM25_SCHEMA
-from envseries.streaming.common import held, landed_stream, read_epochs, run_available, write_epoch_once
+from envseries.streaming.common import landed_stream, read_epochs, run_available, write_epoch_once
 
 FLU_LATEST_COLUMNS = ("region", "epiweek", "week_start", "wili", "ili", "num_ili", "num_patients",
                       "release_date", "arrival")
@@ -48,7 +49,7 @@ def read_flu_latest(spark: SparkSession, result: str) -> DataFrame:
 
 
 LATE_AFTER_HOURS = 72
-BLOCK_ROWS = 1 << 20
+BLOCK_ROWS = 1 << 18
 
 _PARTIAL_SCHEMA = T.StructType([
     T.StructField("location_id", T.LongType()), T.StructField("hour", T.TimestampType()),
@@ -59,21 +60,23 @@ _MAX_SCHEMA = T.StructType([T.StructField("max_ts", T.TimestampType())])
 
 
 def flag_late(rows: DataFrame, before_max: F.Column | None, late_after_hours: int = LATE_AFTER_HOURS,
-              block_rows: int = BLOCK_ROWS) -> DataFrame:
+              block_rows: int = BLOCK_ROWS, tasks: int | None = None) -> DataFrame:
     """Flag rows more than ``late_after_hours`` before the greatest earlier time in arrival order.
 
     ``rows`` carry ``_file`` (sortable, in order of arrival) and ``_row`` (row index in
     the file).  The running maximum is exact and distributed: rows are cut
     into blocks of ``block_rows``; each block's maximum is combined over the
     earlier blocks (one row per block) and each row's maximum over earlier
-    rows is taken inside its own block only.
+    rows is taken inside its own block only.  The blocks are shared out among
+    ``tasks`` (by default as many as Spark shuffles with).
     """
     blocked = rows.withColumn("_blk", F.floor(F.col("_row") / block_rows))
     block_max = blocked.groupBy("_file", "_blk").agg(F.max("datetime_utc").alias("_bmax"))
     earlier_blocks = Window.orderBy("_file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.withColumn("_pmax", F.max("_bmax").over(earlier_blocks)).select("_file", "_blk", "_pmax")
     in_block = Window.partitionBy("_file", "_blk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    with_prior = blocked.withColumn("_wmax", F.max("datetime_utc").over(in_block)).join(prefix, ["_file", "_blk"], "left")
+    dealt = blocked.repartition(tasks, "_file", "_blk") if tasks else blocked
+    with_prior = dealt.withColumn("_wmax", F.max("datetime_utc").over(in_block)).join(prefix, ["_file", "_blk"], "left")
     prior = F.greatest(F.col("_wmax"), F.col("_pmax"), before_max) if before_max is not None else F.greatest(
         F.col("_wmax"), F.col("_pmax"))
     late = F.coalesce(F.col("datetime_utc") < prior - F.expr(f"INTERVAL {late_after_hours} HOURS"), F.lit(False))
@@ -96,13 +99,14 @@ def pm25_hourly_stream_rollup(spark: SparkSession, landing: str, work: str,
 
     def process(batch: DataFrame, epoch: int) -> None:
         earlier = read_epochs(spark, maxima, _MAX_SCHEMA, below=epoch).agg(F.max("max_ts")).first()[0]
-        with held(batch) as rows:
-            flagged = flag_late(rows, F.lit(earlier).cast("timestamp") if earlier is not None else None)
-            part = flagged.groupBy("location_id", utc_hour("datetime_utc").alias("hour")).agg(
-                F.count("*").alias("readings"), F.sum("value").alias("value_sum"), F.count("value").alias("value_n"),
-                F.count_if("late").alias("late_rows"))
-            write_epoch_once(part, partials, epoch)
-            write_epoch_once(rows.agg(F.max("datetime_utc").alias("max_ts")), maxima, epoch)
+        tasks = shares(batch)
+        flagged = flag_late(batch, F.lit(earlier).cast("timestamp") if earlier is not None else None, tasks=tasks)
+        hours = flagged.select("location_id", utc_hour("datetime_utc").alias("hour"), "value", "late")
+        part = hours.repartition(tasks, "location_id", "hour").groupBy("location_id", "hour").agg(
+            F.count("*").alias("readings"), F.sum("value").alias("value_sum"), F.count("value").alias("value_n"),
+            F.count_if("late").alias("late_rows"))
+        write_epoch_once(part, partials, epoch)
+        write_epoch_once(batch.agg(F.max("datetime_utc").alias("max_ts")), maxima, epoch)
 
     run_available(stream.writeStream.foreachBatch(process), f"{work}/checkpoint")
     return partials
@@ -111,7 +115,7 @@ def pm25_hourly_stream_rollup(spark: SparkSession, landing: str, work: str,
 def read_hourly_rollup(spark: SparkSession, partials: str) -> DataFrame:
     """Final hourly table: partial sums of every committed epoch added up."""
     p = read_epochs(spark, partials, _PARTIAL_SCHEMA)
-    return p.groupBy("location_id", "hour").agg(
+    return p.repartition(shares(p), "location_id", "hour").groupBy("location_id", "hour").agg(
         F.sum("readings").alias("readings"),
         F.try_divide(F.sum("value_sum"), F.sum("value_n")).alias("pm25_avg"),
         F.sum("late_rows").alias("late_rows"))

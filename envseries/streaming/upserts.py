@@ -25,10 +25,11 @@ from envseries.operators.upsert import (
 )
 from envseries.plans import coverage as cov
 from envseries.plans import ingest as ing
+from envseries.session import stored as written
 from envseries.sources import replies as rp
 from envseries.sources import tables as tb
 from envseries.sources.schemas import PM25_COLUMNS, PM25_KEY, PM25_STAGING_SCHEMA, WEATHER_COLUMNS, WEATHER_KEY, WEATHER_LANDED_SCHEMA
-from envseries.streaming.common import held, landed_stream, read_epochs, run_available, write_epoch_once
+from envseries.streaming.common import landed_stream, read_epochs, run_available, write_epoch_once
 
 
 def merge_batch_into(spark: SparkSession, batch: DataFrame, *, base_path: str, state_path: str, live_path: str,
@@ -93,10 +94,9 @@ def pm25_stream_upsert(spark: SparkSession, stored: DataFrame, landing: str, wor
     stream = landed_stream(spark, landing, PM25_STAGING_SCHEMA, max_files_per_trigger)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        with held(tb.pm25_cast_rename(batch)) as rows:
-            merge_batch_into(spark, rows, base_path=base, state_path=state, live_path=live, keys=PM25_KEY,
-                             order=ing.pm25_batch_order(), columns=PM25_COLUMNS, part_col=part_col,
-                             part_value=part_value, cluster=ing.PM25_CLUSTER)
+        merge_batch_into(spark, tb.pm25_cast_rename(batch), base_path=base, state_path=state, live_path=live, keys=PM25_KEY,
+                         order=ing.pm25_batch_order(), columns=PM25_COLUMNS, part_col=part_col,
+                         part_value=part_value, cluster=ing.PM25_CLUSTER)
 
     run_available(stream.writeStream.foreachBatch(process), f"{work}/checkpoint")
     return live
@@ -122,19 +122,18 @@ def weather_stream_ingest(spark: SparkSession, points: DataFrame, stored: DataFr
     stream = landed_stream(spark, landing, WEATHER_LANDED_SCHEMA, max_files_per_trigger)
     cols = [*WEATHER_COLUMNS, "arrival", "pos"]
 
-    def process(landed: DataFrame, epoch: int) -> None:
-        with held(landed) as batch:
-            replies = rp.weather_replies(batch)
-            good = replies.filter(~F.col("ragged"))
-            bad = batch.join(good.select("arrival"), "arrival", "left_anti")
-            write_epoch_once(bad.select("point_id", "chunk_start", "chunk_end", "status", "arrival"), f"{work}/quarantine", epoch)
-            used = good.join(gaps, ing.WEATHER_WINDOW, "left_semi")
-            write_epoch_once(used.select(*ing.WEATHER_WINDOW).distinct(), f"{work}/answered", epoch)
-            days = rp.weather_days(used).filter(F.col("date").between(F.col("chunk_start"), F.col("chunk_end")))
-            with held(ing.stamp_lineage(days, run_ts).select(*cols)) as rows:
-                merge_batch_into(spark, rows, base_path=base, state_path=state, live_path=live, keys=WEATHER_KEY,
-                                 order=[F.col("arrival"), F.col("pos")], columns=cols, part_col=part_col,
-                                 part_value=part_value, cluster=ing.WEATHER_CLUSTER, table_columns=WEATHER_COLUMNS)
+    def process(batch: DataFrame, epoch: int) -> None:
+        replies = rp.weather_replies(batch)
+        good = replies.filter(~F.col("ragged"))
+        bad = batch.join(good.select("arrival"), "arrival", "left_anti")
+        write_epoch_once(bad.select("point_id", "chunk_start", "chunk_end", "status", "arrival"), f"{work}/quarantine", epoch)
+        used = good.join(gaps, ing.WEATHER_WINDOW, "left_semi")
+        write_epoch_once(used.select(*ing.WEATHER_WINDOW).distinct(), f"{work}/answered", epoch)
+        days = rp.weather_days(used).filter(F.col("date").between(F.col("chunk_start"), F.col("chunk_end")))
+        rows = written(ing.stamp_lineage(days, run_ts).select(*cols), "weather-days")
+        merge_batch_into(spark, rows, base_path=base, state_path=state, live_path=live, keys=WEATHER_KEY,
+                         order=[F.col("arrival"), F.col("pos")], columns=cols, part_col=part_col,
+                         part_value=part_value, cluster=ing.WEATHER_CLUSTER, table_columns=WEATHER_COLUMNS)
 
     run_available(stream.writeStream.foreachBatch(process), f"{work}/checkpoint")
     return live

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from helpers import rows_of
-from envseries import jobs
+from envseries import jobs, session
 from envseries.plans import ingest as ing
 from envseries.session import new_work_dir, read_table
 from envseries.sources import tables as tb
@@ -121,3 +121,22 @@ def test_hourly_rollup_matches_brute_force(spark, base, monkeypatch):
         g = got[k]
         assert g.readings == n and g.late_rows == late
         assert (g.pm25_avg is None) if c == 0 else abs(g.pm25_avg - s / c) < 1e-9
+
+
+def test_larger_batches_are_shared_among_more_tasks(spark, monkeypatch):
+    """One reading a minute; every hundredth is made up to be from long before, so it comes late."""
+    monkeypatch.setattr(session, "SHARE_BYTES", 400)
+    tasks, split = [], type(spark.range(1)).repartition
+    monkeypatch.setattr(type(spark.range(1)), "repartition", lambda df, n, *cols: tasks.append(n) or split(df, n, *cols))
+    most = []
+    for rows in (1000, 4000):
+        landing = new_work_dir(spark, "landing")
+        spark.range(0, rows, 1, 1).selectExpr(
+            "id as sensor_id", "id % 3 as location_id", "'a' as location_name", "1D as latitude", "1D as longitude", "double(id) as value",
+            "'ppm' as unit", "timestamp_seconds(1700000000 + id * 60 - if(id % 100 = 99, 90000000, 0)) as datetime_utc").write.parquet(landing)
+        partials = rollups.pm25_hourly_stream_rollup(spark, landing, new_work_dir(spark, "hourly-stream"))
+        total = rollups.read_hourly_rollup(spark, partials).agg(F.sum("readings"), F.sum("late_rows")).first()
+        assert tuple(total) == (rows, rows // 100)
+        most.append(min(tasks))
+        tasks.clear()
+    assert 8 < most[0] < most[1]
